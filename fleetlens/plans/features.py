@@ -92,3 +92,139 @@ def repair_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def sorted_repair_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The repair roll-up in ascending ``car_id`` order (a range-partitioned sort)."""
     return repair_rollup(read_repairs(spark, base_dir)).orderBy("car_id")
+
+
+def ride_outlier_filter_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The plausible rides, all columns unchanged."""
+    return ride_outlier_filter(read_rides(spark, base_dir))
+
+
+def impossible_distance(batch):
+    """Rides whose distance exceeds what their top speed allows in their duration."""
+    return batch["distance"] > batch["speed_max"] * batch["ride_duration"] / 60.0
+
+
+def ride_predicate_filter(spark: SparkSession, base_dir: str, predicate=None) -> DataFrame:
+    """Rides kept by a row predicate; by default those with an impossible distance.
+
+    The default predicate is a Column, so it stays in the JVM; a Python
+    callable over a pandas batch is accepted too.
+    """
+    from fleetlens.functions.columns import present
+    from fleetlens.operators.filters import row_predicate_filter
+
+    rides = read_rides(spark, base_dir)
+    if predicate is None:
+        d, s, t = F.col("distance"), F.col("speed_max"), F.col("ride_duration")
+        predicate = present(d) & present(s) & t.isNotNull() & (d > s * t / 60.0)
+    return row_predicate_filter(rides, predicate, ["distance", "speed_max", "ride_duration"])
+
+
+def ride_extra_reducers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Further named reducers per car over all rides: size, min, max, std, var, nunique."""
+    spec = {
+        "ride_id": ["size"],
+        "ride_cost": ["min", "max", "std", "var"],
+        "speed_max": ["max"],
+        "user_id": ["nunique"],
+    }
+    out = group_aggregate(read_rides(spark, base_dir), ["car_id"], spec)
+    return out.withColumnRenamed("ride_id_size", "ride_rows").select(
+        "car_id", F.col("ride_rows").cast("long").alias("ride_rows"), "ride_cost_min", "ride_cost_max",
+        "ride_cost_std", "ride_cost_var", "speed_max_max", F.col("user_id_nunique").cast("long").alias("user_id_nunique"),
+    )
+
+
+def _refuelled(c):
+    return F.count(F.when(c == 1, 1))
+
+
+def _refuel_share(c):
+    return F.try_divide(F.count(F.when(c == 1, 1)), F.count(c)).cast("double")
+
+
+def ride_custom_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A user-written reducer in the spec: each car's share of kept rides with refuelling."""
+    from fleetlens.functions.reducers import Reducer
+
+    spec = {"refueling": [Reducer("rides", _refuelled), Reducer("share", _refuel_share)]}
+    return group_aggregate(ride_outlier_filter(read_rides(spark, base_dir)), ["car_id"], spec)
+
+
+APPROX_RIDE_SPEC = {c: [("approx_median" if r == "median" else r) for r in rs] for c, rs in RIDE_SPEC.items()}
+
+
+def approx_ride_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ride roll-up with sketch medians (mergeable, bounded state per car)."""
+    out = group_aggregate(ride_outlier_filter(read_rides(spark, base_dir)), ["car_id"], APPROX_RIDE_SPEC)
+    return out.select("car_id", *[F.col(n).alias(n.replace("_approx_median", "_median")) for n in out.columns[1:]])
+
+
+def approx_distinct_riders_per_car(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and an estimate of distinct riders per car, over all rides."""
+    spec = {"ride_id": ["size"], "user_id": ["approx_nunique"]}
+    out = group_aggregate(read_rides(spark, base_dir), ["car_id"], spec)
+    return out.select(
+        "car_id",
+        F.col("ride_id_size").cast("long").alias("ride_rows"),
+        F.col("user_id_approx_nunique").cast("long").alias("riders_estimate"),
+    )
+
+
+def cars_without_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cars of the three car tables with no repair or no kept ride."""
+    from fleetlens.operators.checks import activity_flags
+
+    cars = union_car_sets(read_cars(spark, base_dir)).select("car_set", "car_id")
+    flags = activity_flags(cars, read_repairs(spark, base_dir), ride_outlier_filter(read_rides(spark, base_dir)))
+    return flags.filter(~F.col("has_repairs") | ~F.col("has_kept_rides")).select(
+        "car_set", "car_id", "has_repairs", "has_kept_rides"
+    )
+
+
+def _train_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    cars = read_cars(spark, base_dir, ("train",))
+    return feature_frame(cars, read_rides(spark, base_dir), read_repairs(spark, base_dir))
+
+
+def class_feature_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of every training feature per class, with the number of cars having a value."""
+    from fleetlens.operators.profiling import to_long
+
+    feats = _train_features(spark, base_dir).filter(F.col("target_class").isNotNull())
+    long = to_long(feats.select("target_class", *FEATURES), FEATURES, name="feature")
+    return long.groupBy("target_class", "feature").agg(
+        F.count("value").alias("cars"), F.avg("value").alias("mean")
+    )
+
+
+def feature_table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, nulls, mean, deviation, min and max of each training feature."""
+    from fleetlens.operators.profiling import to_long
+
+    long = to_long(_train_features(spark, base_dir).select(*FEATURES), FEATURES, name="feature")
+    return long.groupBy("feature").agg(
+        F.count("value").alias("count"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+
+
+SEGMENT_FEATURES = [
+    "destroy_degree_mean", "destroy_degree_count", "work_duration_sum",
+    "ride_duration_mean", "ride_cost_mean", "speed_max_mean", "distance_mean",
+]
+
+
+def segment_feature_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elite against common cars: mean of selected ride and repair features."""
+    from fleetlens.operators.filters import with_segment
+    from fleetlens.operators.profiling import to_long
+
+    feats = feature_frame(read_cars(spark, base_dir), read_rides(spark, base_dir), read_repairs(spark, base_dir))
+    seg = with_segment(feats).select("segment", *SEGMENT_FEATURES)
+    long = to_long(seg, SEGMENT_FEATURES, name="feature")
+    return long.groupBy("segment", "feature").agg(F.count("value").alias("cars"), F.avg("value").alias("mean"))
