@@ -41,6 +41,9 @@ def ride_rollup(rides: DataFrame) -> DataFrame:
 def feature_frame(cars: dict[str, DataFrame], rides: DataFrame, repairs: DataFrame) -> DataFrame:
     """Every car of ``cars`` with its 23 features, tagged by ``car_set``."""
     stacked = union_car_sets(cars)
+    for name, dtype in TARGET_COLUMNS:
+        if name not in stacked.columns:
+            stacked = stacked.withColumn(name, F.lit(None).cast(dtype))
     joined = attach_features(stacked, [repair_rollup(repairs), ride_rollup(rides)])
     extra = [c for c in stacked.columns if c not in CAR_OUTPUT_COLUMNS]
     return joined.select(*CAR_OUTPUT_COLUMNS, *extra, *FEATURES)
