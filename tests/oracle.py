@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -27,6 +28,8 @@ def _same(a, b, rel: float, abs_: float) -> bool:
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT or (not isinstance(b, (list, tuple)) and pd.isna(b))
     if a_null or b_null:
         return a_null and b_null
+    if isinstance(a, (datetime.date, pd.Timestamp)) and isinstance(b, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (float, int)) and isinstance(b, (float, int)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     return a == b
