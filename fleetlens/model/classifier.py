@@ -77,27 +77,44 @@ def feature_columns(df: DataFrame, exclude=NOT_FEATURES) -> tuple[list[str], lis
     return strings, numbers
 
 
-def fit_feature_stages(df: DataFrame, strings: list[str], numbers: list[str]) -> PipelineModel:
-    """Fit the feature preparation: indexers, missing-number fill and the assembler."""
+def fit_feature_stages(
+    df: DataFrame, strings: list[str], numbers: list[str], max_categories: int = 64
+) -> PipelineModel:
+    """Fit the feature preparation: indexers, missing-number fill and the assembler.
+
+    A string column is a categorical feature when its values (plus the
+    unseen bucket) number at most ``min(max_categories, rows / 2)``; a column
+    with more values enters as its frequency-ordered index, since a tree's
+    categorical split cannot have more bins than there are rows.
+    """
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{INTERNAL}idx_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
         for c in strings
     ]
-    fills = ", ".join(
+    fitted = list(Pipeline(stages=indexers).fit(df).stages) if indexers else []
+    limit = max(2, min(max_categories, df.count() // 2))
+    categorical = [c for c, m in zip(strings, fitted) if len(m.labels) + 1 <= limit]
+    ordinal = [c for c in strings if c not in categorical]
+    exprs = [
         f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {MISSING_NUMBER}) AS `{INTERNAL}num_{c}`"
         for c in numbers
+    ] + [f"`{INTERNAL}idx_{c}` * 1.0 AS `{INTERNAL}ord_{c}`" for c in ordinal]
+    stages = list(fitted)
+    if exprs:
+        stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__"))
+    inputs = (
+        [f"{INTERNAL}num_{c}" for c in numbers]
+        + [f"{INTERNAL}ord_{c}" for c in ordinal]
+        + [f"{INTERNAL}idx_{c}" for c in categorical]
     )
-    stages = list(indexers)
-    if numbers:
-        stages.append(SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"))
-    inputs = [f"{INTERNAL}num_{c}" for c in numbers] + [f"{INTERNAL}idx_{c}" for c in strings]
     stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL, handleInvalid="keep"))
-    return Pipeline(stages=stages).fit(df)
+    return PipelineModel(stages=stages)
 
 
 def category_counts(prep: PipelineModel) -> int:
     """The largest number of values of a categorical feature, unseen bucket included."""
-    sizes = [len(s.labels) + 1 for s in prep.stages if hasattr(s, "labels")]
+    inputs = set(prep.stages[-1].getInputCols())
+    sizes = [len(s.labels) + 1 for s in prep.stages if hasattr(s, "labels") and s.getOutputCol() in inputs]
     return max(sizes, default=2)
 
 

@@ -1,0 +1,126 @@
+"""Per-iteration (staged) multiclass loss of a fitted classifier.
+
+Each class's boosted trees are read back from the model's saved tables (one
+row per tree node; their number is set by the settings, not the data) and
+broadcast. Every partition then evaluates all trees on its rows with NumPy,
+accumulates each class's margin tree by tree, normalises the class
+probabilities as the classifier does, and emits one loss sum per iteration;
+Spark adds the partial sums up.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fleetlens.model.classifier import FEATURES_COL, model_classes
+
+EPS = 1e-15
+
+
+def tree_tables(spark: SparkSession, model: PipelineModel, scratch: str) -> list[dict]:
+    """For each class, its trees as NumPy node arrays, read from the saved booster."""
+    boosters = [s for s in model.stages if isinstance(s, GBTClassificationModel)]
+    out = []
+    for i, b in enumerate(boosters):
+        path = f"{scratch}/booster-{i}"
+        b.write().overwrite().save(path)
+        nodes = spark.read.parquet(f"{path}/data").select(
+            "treeID",
+            F.col("nodeData.id").alias("id"),
+            F.col("nodeData.prediction").alias("prediction"),
+            F.col("nodeData.leftChild").alias("left"),
+            F.col("nodeData.rightChild").alias("right"),
+            F.col("nodeData.split.featureIndex").alias("feature"),
+            F.col("nodeData.split.leftCategoriesOrThreshold").alias("split"),
+            F.col("nodeData.split.numCategories").alias("categories"),
+        ).toPandas()
+        meta = spark.read.parquet(f"{path}/treesMetadata")
+        if "treeID" in meta.columns:
+            weights = meta.select("treeID", "weights").toPandas()
+        else:
+            # Stored as (tree id, metadata, weight) tuples.
+            weights = meta.select(F.col("_1").alias("treeID"), F.col("_3").alias("weights")).toPandas()
+        trees = []
+        for tid in sorted(weights["treeID"]):
+            t = nodes[nodes["treeID"] == tid].sort_values("id")
+            n = len(t)
+            max_cat = int(max(t["categories"].max(), 1))
+            cat_left = np.zeros((n, max_cat + 1), dtype=bool)
+            thr = np.zeros(n)
+            for j, (split, ncat) in enumerate(zip(t["split"], t["categories"])):
+                if ncat is not None and ncat > 0:
+                    for c in split:
+                        cat_left[j, int(c)] = True
+                elif split is not None and len(split):
+                    thr[j] = split[0]
+            trees.append(
+                {
+                    "left": t["left"].to_numpy(), "right": t["right"].to_numpy(),
+                    "feature": t["feature"].to_numpy(), "threshold": thr,
+                    "categorical": (t["categories"].fillna(-1).to_numpy() > 0), "cat_left": cat_left,
+                    "value": t["prediction"].to_numpy(),
+                    "weight": float(weights.loc[weights["treeID"] == tid, "weights"].iloc[0]),
+                }
+            )
+        out.append(trees)
+    return out
+
+
+def staged_losses(
+    model: PipelineModel, df: DataFrame, label: str, set_column: str, scratch: str
+) -> DataFrame:
+    """Mean multiclass cross-entropy per boosting iteration (1..N) and per value of ``set_column``."""
+    spark = df.sparkSession
+    classes = model_classes(model)
+    tables = spark.sparkContext.broadcast(tree_tables(spark, model, scratch))
+    code = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
+    prep = PipelineModel(stages=[s for s in model.stages if not isinstance(s, GBTClassificationModel)][:-1])
+    rows = prep.transform(df).select(
+        F.col(set_column).alias("set"), code[F.col(label)].alias("y"), vector_to_array(F.col(FEATURES_COL)).alias("x")
+    )
+
+    def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        while True:
+            inner = tree["left"][node] >= 0
+            if not inner.any():
+                return tree["value"][node]
+            f = np.where(inner, tree["feature"][node], 0)
+            v = x[np.arange(len(x)), f]
+            cat = tree["categorical"][node]
+            cols = np.clip(v.astype(np.int64), 0, tree["cat_left"].shape[1] - 1)
+            go_left = np.where(cat, tree["cat_left"][node, cols], v <= tree["threshold"][node])
+            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
+            node = np.where(inner, nxt, node)
+
+    def losses(batches):
+        all_trees = tables.value
+        n_iter = min(len(t) for t in all_trees)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            y = pdf["y"].to_numpy().astype(np.int64)
+            total = np.zeros((len(x), n_iter))
+            p_true = np.zeros((len(x), n_iter))
+            for k, trees in enumerate(all_trees):
+                contrib = np.stack([t["weight"] * tree_values(t, x) for t in trees[:n_iter]], axis=1)
+                p = 1.0 / (1.0 + np.exp(-2.0 * np.cumsum(contrib, axis=1)))
+                total += p
+                p_true += np.where((y == k)[:, None], p, 0.0)
+            loss = -np.log(np.maximum(p_true / total, EPS))
+            for s in pdf["set"].unique():
+                m = (pdf["set"] == s).to_numpy()
+                yield pd.DataFrame(
+                    {"set": s, "iteration": np.arange(1, n_iter + 1, dtype=np.int32),
+                     "loss_sum": loss[m].sum(axis=0), "n": np.full(n_iter, int(m.sum()), dtype=np.int64)}
+                )
+
+    partial = rows.mapInPandas(losses, "set string, iteration int, loss_sum double, n bigint")
+    return partial.groupBy("set", "iteration").agg((F.sum("loss_sum") / F.sum("n")).alias("loss"))

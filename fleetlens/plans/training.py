@@ -239,3 +239,40 @@ def stratified_split_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def stratified_folds_query(spark: SparkSession, base_dir: str) -> DataFrame:
     cars = read_table(spark, base_dir, "car_train")
     return stratified_folds(cars, seed=42).select("car_id", "target_class", "fold")
+
+
+def validation_curve(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Training and validation loss per boosting iteration; the model is kept at the best one.
+
+    A stratified 20% of the labelled cars is the validation set and the rest
+    train the default candidate. The loss is the mean multiclass
+    cross-entropy of the normalised class probabilities after each
+    iteration. The model refit with the best iteration count (boosting is
+    deterministic, so it equals the full model truncated there) is saved
+    under ``out_dir``.
+    """
+    from dataclasses import replace
+
+    from fleetlens.model.staged import staged_losses
+
+    out_dir = out_dir or run_dir(spark, "validation-curve")
+    params = default_params(spark, base_dir)
+    feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
+    split = stratified_split(feats, seed=42).withColumn(
+        "set", F.when(F.col("split") == "holdout", F.lit("valid")).otherwise(F.lit("train"))
+    )
+    train = split.filter(F.col("set") == "train").drop("split", "set")
+    model = fit_classifier(train, params)
+    curve = staged_losses(model, split.drop("split"), "target_class", "set", f"{out_dir}/boosters")
+    wide = curve.groupBy("iteration").agg(
+        F.max(F.when(F.col("set") == "train", F.col("loss"))).alias("train_loss"),
+        F.max(F.when(F.col("set") == "valid", F.col("loss"))).alias("valid_loss"),
+    )
+    rows = wide.collect()
+    best = min(rows, key=lambda r: (r["valid_loss"], r["iteration"]))["iteration"]
+    truncated = fit_classifier(train, replace(params, iterations=int(best))) if best < params.iterations else model
+    save_model(truncated, f"{out_dir}/model")
+    return wide.select(
+        F.col("iteration").cast("int").alias("iteration"), "train_loss", "valid_loss",
+        (F.col("iteration") == F.lit(int(best))).alias("best"),
+    )
