@@ -34,6 +34,9 @@ log = logging.getLogger(__name__)
 INTERNAL = "_fl_"
 FEATURES_COL = f"{INTERNAL}features"
 MISSING_NUMBER = -1e30
+# Rows of assembled features per partition when fitting; small training sets
+# then run each boosting job as one task instead of many near-empty ones.
+ROWS_PER_PARTITION = 200_000
 NOT_FEATURES = {"car_id", "car_set", "target_reg", "target_class", "split", "fold", "segment", "prediction"}
 
 
@@ -77,6 +80,10 @@ def feature_columns(df: DataFrame, exclude=NOT_FEATURES) -> tuple[list[str], lis
     return strings, numbers
 
 
+def training_partitions(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
 def fit_feature_stages(
     df: DataFrame, strings: list[str], numbers: list[str], max_categories: int = 64
 ) -> PipelineModel:
@@ -223,7 +230,8 @@ def fit_classifier(
     if len(classes) < 2:
         raise ValueError(f"need at least two classes to train, found {classes}")
     extra = [validation_col] if validation_col else []
-    data = with_class_targets(prep.transform(labelled).select(FEATURES_COL, label, *extra), label, classes).persist()
+    data = with_class_targets(prep.transform(labelled).select(FEATURES_COL, label, *extra), label, classes)
+    data = data.repartition(training_partitions(labelled.count())).persist()
     try:
         boosters = fit_boosters(data, params, classes, max_bins_for(params, prep), parallelism, validation_col)
     finally:

@@ -23,6 +23,7 @@ from fleetlens.model.classifier import (
     feature_columns,
     fit_feature_stages,
     max_bins_for,
+    training_partitions,
     with_class_targets,
 )
 from fleetlens.operators.evaluation import label_metrics
@@ -54,7 +55,7 @@ def cross_validate(
     prep = fit_feature_stages(labelled, strings, numbers)
     classes = distinct_classes(labelled, label)
     data = with_class_targets(prep.transform(labelled).select(key, label, "fold", FEATURES_COL), label, classes)
-    data = data.persist()
+    data = data.repartition(training_partitions(labelled.count())).persist()
     try:
         fold_train = {f: data.filter(F.col("fold") != f) for f in range(folds)}
         fold_test = {f: data.filter(F.col("fold") == f) for f in range(folds)}

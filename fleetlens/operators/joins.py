@@ -45,18 +45,24 @@ def align_predictions(
     """Pair each prediction with its true label by key, failing on bad keys.
 
     A key on one side only, or repeated on either side, raises
-    ``AlignmentError``. The check is one aggregate over the full outer join.
+    ``AlignmentError``. One aggregate over both sides' keys finds either case.
     """
-    t = truth.select(key, label).withColumn("_t", F.lit(1))
-    p = predictions.select(key, prediction).withColumn("_p", F.lit(1))
-    t_rep = t.groupBy(key).count().filter("count > 1").limit(1).count()
-    p_rep = p.groupBy(key).count().filter("count > 1").limit(1).count()
-    if t_rep or p_rep:
-        raise AlignmentError(f"repeated {key} among {'truth' if t_rep else 'predictions'}")
-    joined = t.join(p, on=key, how="full")
-    bad = joined.filter(F.col("_t").isNull() | F.col("_p").isNull()).limit(1).count()
+    t = truth.select(key, label)
+    p = predictions.select(key, prediction)
+    sides = t.select(key, F.lit(1).alias("_t"), F.lit(0).alias("_p")).unionByName(
+        p.select(key, F.lit(0).alias("_t"), F.lit(1).alias("_p"))
+    )
+    bad = (
+        sides.groupBy(key)
+        .agg(F.sum("_t").alias("_t"), F.sum("_p").alias("_p"))
+        .filter((F.col("_t") != 1) | (F.col("_p") != 1))
+        .limit(1)
+        .collect()
+    )
     if bad:
-        raise AlignmentError(f"some {key} values are present on one side only")
-    return joined.select(
+        r = bad[0]
+        what = "repeated" if max(r["_t"], r["_p"]) > 1 else "present on one side only"
+        raise AlignmentError(f"{key} {r[key]!r} is {what}")
+    return t.join(p, on=key, how="inner").select(
         key, label, prediction, (F.col(label) == F.col(prediction)).alias("correct")
     )

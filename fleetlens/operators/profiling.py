@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.functions.columns import col, nan_to_null, present
+from fleetlens.operators.quantiles import exact_quantiles
 
 QUANTILES = [0.25, 0.5, 0.75]
 
@@ -74,20 +75,26 @@ def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True, accu
     Exact quartiles interpolate linearly at position p*(count-1); the
     approximate mode returns present values within ``1/accuracy`` of the rank.
     """
+    spark = df.sparkSession
     long = to_long(df.select(*[col(c) for c in columns]), columns).filter(F.col("value").isNotNull())
-    if exact:
-        q = F.percentile(F.col("value"), F.array(*[F.lit(p) for p in QUANTILES]))
-    else:
-        q = F.percentile_approx(F.col("value"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
-    stats = long.groupBy("column_name").agg(
+    moments = [
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    )
-    all_columns = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    ]
+    if exact:
+        stats = long.groupBy("column_name").agg(*moments)
+        qs = exact_quantiles(long, "column_name", "value", QUANTILES)
+        quartiles = spark.createDataFrame(
+            [(c, [float(x) for x in q]) for c, q in qs.items()], "column_name string, _q array<double>"
+        )
+        stats = stats.join(quartiles, "column_name", "left")
+    else:
+        q = F.percentile_approx(F.col("value"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
+        stats = long.groupBy("column_name").agg(*moments, q.alias("_q"))
+    all_columns = spark.createDataFrame([(c,) for c in columns], "column_name string")
     out = all_columns.join(stats, "column_name", "left").select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
@@ -174,12 +181,6 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     return histograms(long, "_series", "_v", {column: bins}).drop("_series")
 
 
-def exact_quantiles(values: DataFrame, value: str, probs: list[float]) -> list[float | None]:
-    """Linear-interpolation quantiles of a column (one row reaches the driver)."""
-    row = values.agg(F.percentile(F.col(value), F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-    return list(row["q"]) if row["q"] is not None else [None] * len(probs)
-
-
 def auto_width_histogram(df: DataFrame, column: str) -> DataFrame:
     """Histogram whose bin width is the smaller of the Sturges and Freedman-Diaconis widths.
 
@@ -189,12 +190,7 @@ def auto_width_histogram(df: DataFrame, column: str) -> DataFrame:
     """
     v = nan_to_null(col(column).cast("double"))
     values = df.select(v.alias("_v")).filter(F.col("_v").isNotNull())
-    stats = values.agg(
-        F.count("_v").alias("n"),
-        F.min("_v").alias("lo"),
-        F.max("_v").alias("hi"),
-        F.percentile("_v", F.array(F.lit(0.25), F.lit(0.75))).alias("q"),
-    ).first()
+    stats = values.agg(F.count("_v").alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
     n = stats["n"]
     if not n:
         return df.sparkSession.createDataFrame([], "bin int, bin_lo double, bin_hi double, count bigint")
@@ -203,7 +199,8 @@ def auto_width_histogram(df: DataFrame, column: str) -> DataFrame:
     if r == 0:
         edges = {"v": (lo - 0.5, 1.0, 1)}
     else:
-        iqr = float(stats["q"][1] - stats["q"][0])
+        q1, q3 = exact_quantiles(values.withColumn("_g", F.lit("v")), "_g", "_v", [0.25, 0.75])["v"]
+        iqr = float(q3 - q1)
         w = r / (math.log2(n) + 1)
         if iqr > 0:
             w = min(w, 2 * iqr / n ** (1 / 3))
@@ -261,15 +258,14 @@ def density_curves(long: DataFrame, series: str, value: str, bins: dict[str, int
 
 def box_fences(df: DataFrame, column: str, whisker: float = 1.5) -> dict:
     """Quartiles and fences of a column, read on the driver (one row)."""
-    values = df.select(nan_to_null(col(column).cast("double")).alias("_v")).filter(F.col("_v").isNotNull())
-    row = values.agg(
-        F.count("_v").alias("n"), F.percentile("_v", F.array(*[F.lit(p) for p in QUANTILES])).alias("q")
-    ).first()
-    if not row["n"]:
+    values = df.select(F.lit("v").alias("_g"), nan_to_null(col(column).cast("double")).alias("_v"))
+    values = values.filter(F.col("_v").isNotNull())
+    n = values.count()
+    if not n:
         return {"n": 0, "q1": None, "median": None, "q3": None, "low": None, "high": None}
-    q1, med, q3 = (float(x) for x in row["q"])
+    q1, med, q3 = (float(x) for x in exact_quantiles(values, "_g", "_v", QUANTILES)["v"])
     iqr = q3 - q1
-    return {"n": row["n"], "q1": q1, "median": med, "q3": q3, "low": q1 - whisker * iqr, "high": q3 + whisker * iqr}
+    return {"n": n, "q1": q1, "median": med, "q3": q3, "low": q1 - whisker * iqr, "high": q3 + whisker * iqr}
 
 
 def box_stats(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:

@@ -239,3 +239,19 @@ def test_auto_width_histogram_rule(spark):
     w = min(r / (math.log2(n) + 1), 2 * (q3 - q1) / n ** (1 / 3))
     assert len(out) == max(1, math.ceil(r / w)) and sum(x["count"] for x in out) == n
     assert out[0]["bin_lo"] == min(vals) and out[0]["bin_hi"] == pytest.approx(min(vals) + w)
+
+
+def test_exact_quantiles_by_refinement_match_numpy(spark):
+    import numpy as np
+
+    from fleetlens.operators.quantiles import exact_quantiles
+
+    rng = np.random.default_rng(5)
+    a = np.concatenate([rng.normal(0, 1, 3000), np.full(500, 0.25), rng.exponential(50, 200)])
+    rows = [("a", float(v)) for v in a] + [("b", 3.0)] * 7 + [("c", float(v)) for v in rng.integers(0, 5, 101)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = exact_quantiles(df, "g", "v", probs, buckets=4, collect_limit=50)
+    for g in ("a", "b", "c"):
+        vals = np.array([v for k, v in rows if k == g])
+        assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=0, abs=1e-12)
