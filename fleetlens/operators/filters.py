@@ -71,3 +71,23 @@ def row_predicate_filter(
         return predicate(batch).fillna(False).astype(bool)
 
     return df.filter(keep(F.struct(*[col(c) for c in columns])))
+
+
+def select_columns(df: DataFrame, columns: list[str] | None = None, positions: slice | None = None) -> DataFrame:
+    """Keep columns by name (all when none are given) or by a slice of positions."""
+    if positions is not None:
+        return df.select(*[col(c) for c in df.columns[positions]])
+    if columns is None:
+        return df
+    absent = [c for c in columns if c not in df.columns]
+    if absent:
+        raise ValueError(f"columns {absent} are not in the table")
+    return df.select(*[col(c) for c in columns])
+
+
+def drop_columns(df: DataFrame, columns: list[str], missing_ok: bool = False) -> DataFrame:
+    """Drop ``columns``; an absent column is an error unless ``missing_ok``."""
+    absent = [c for c in columns if c not in df.columns]
+    if absent and not missing_ok:
+        raise ValueError(f"columns {absent} are not in the table")
+    return df.drop(*[c for c in columns if c in df.columns])

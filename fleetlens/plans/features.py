@@ -69,17 +69,25 @@ def build_features(
     base_dir: str,
     out_dir: str | None = None,
     outputs=("train", "test", "model_test"),
+    csv_dir: str | None = None,
 ) -> DataFrame:
     """Read the raw tables in ``base_dir``, write the requested feature tables, return them.
 
     ``outputs`` names the car sets to write; a set left out is skipped. The
-    car key stays in every table.
+    car key stays in every table. With ``csv_dir`` each table is also written
+    as UTF-8 CSV with a header to ``csv_dir/<set>``, from the stored Parquet.
     """
     out_dir = out_dir or run_dir(spark, "features")
     cars = read_cars(spark, base_dir, outputs)
     features = feature_frame(cars, read_rides(spark, base_dir), read_repairs(spark, base_dir))
     write_feature_tables(features, out_dir)
-    return read_feature_tables(spark, out_dir, outputs)
+    stored = read_feature_tables(spark, out_dir, outputs)
+    if csv_dir:
+        from fleetlens.sources.sinks import write_csv
+
+        for s in outputs:
+            write_csv(stored.filter(F.col("car_set") == s).drop("car_set"), f"{csv_dir}/{s}")
+    return stored
 
 
 def ride_features(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -255,3 +255,28 @@ def test_exact_quantiles_by_refinement_match_numpy(spark):
     for g in ("a", "b", "c"):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=0, abs=1e-12)
+
+
+def test_select_and_strict_drop(spark):
+    from fleetlens.operators.filters import drop_columns, select_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], "a long, b long, c long")
+    assert select_columns(df, positions=slice(1, 3)).columns == ["b", "c"]
+    assert select_columns(df, ["c", "a"]).columns == ["c", "a"]
+    assert drop_columns(df, ["b"]).columns == ["a", "c"]
+    with pytest.raises(ValueError):
+        drop_columns(df, ["zz"])
+    assert drop_columns(df, ["zz"], missing_ok=True).columns == ["a", "b", "c"]
+
+
+def test_feature_tables_round_trip_through_csv(spark, sf_small, tmp_path):
+    from fleetlens.plans.features import build_features
+    from fleetlens.sources.tables import read_csv
+
+    out = build_features(spark, sf_small, outputs=("test",), csv_dir=str(tmp_path / "csv"))
+    back = read_csv(spark, str(tmp_path / "csv" / "test"))
+    assert back.count() == out.count()
+    assert set(back.columns) == set(out.columns) - {"car_set"}
+    a = {r["car_id"]: r["ride_cost_mean"] for r in out.collect()}
+    b = {r["car_id"]: r["ride_cost_mean"] for r in back.collect()}
+    assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
