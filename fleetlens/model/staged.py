@@ -124,3 +124,62 @@ def staged_losses(
 
     partial = rows.mapInPandas(losses, "set string, iteration int, loss_sum double, n bigint")
     return partial.groupBy("set", "iteration").agg((F.sum("loss_sum") / F.sum("n")).alias("loss"))
+
+
+def staged_predictions(
+    model: PipelineModel, df: DataFrame, key: str, label: str, iterations: list[int], scratch: str
+) -> DataFrame:
+    """(key, label, iterations, prediction): the class predicted by the first N trees of every class.
+
+    Probabilities are normalised across classes as the classifier does, and
+    ties go to the first class, so N equal to the full count reproduces the
+    model's own predictions.
+    """
+    spark = df.sparkSession
+    classes = model_classes(model)
+    tables = spark.sparkContext.broadcast(tree_tables(spark, model, scratch))
+    prep = PipelineModel(stages=[s for s in model.stages if not isinstance(s, GBTClassificationModel)][:-1])
+    prepared = df if FEATURES_COL in df.columns else prep.transform(df)
+    rows = prepared.select(
+        F.col(key).alias("key"), F.col(label).alias("label"), vector_to_array(F.col(FEATURES_COL)).alias("x")
+    )
+    wanted = sorted(set(int(i) for i in iterations))
+    names = list(classes)
+
+
+    def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(x), dtype=np.int64)
+        while True:
+            inner = tree["left"][node] >= 0
+            if not inner.any():
+                return tree["value"][node]
+            f = np.where(inner, tree["feature"][node], 0)
+            v = x[np.arange(len(x)), f]
+            cat = tree["categorical"][node]
+            cols = np.clip(v.astype(np.int64), 0, tree["cat_left"].shape[1] - 1)
+            go_left = np.where(cat, tree["cat_left"][node, cols], v <= tree["threshold"][node])
+            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
+            node = np.where(inner, nxt, node)
+
+    def predict(batches):
+        all_trees = tables.value
+        top = max(wanted)
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.stack(pdf["x"].to_numpy())
+            probs = np.zeros((len(wanted), len(x), len(all_trees)))
+            for k, trees in enumerate(all_trees):
+                contrib = np.stack([t["weight"] * tree_values(t, x) for t in trees[:top]], axis=1)
+                margins = np.cumsum(contrib, axis=1)
+                for j, n in enumerate(wanted):
+                    probs[j, :, k] = 1.0 / (1.0 + np.exp(-2.0 * margins[:, n - 1]))
+            for j, n in enumerate(wanted):
+                p = probs[j] / probs[j].sum(axis=1, keepdims=True)
+                best = np.argmax(p, axis=1)
+                yield pd.DataFrame(
+                    {"key": pdf["key"], "label": pdf["label"], "iterations": n, "prediction": [names[b] for b in best]}
+                )
+
+    out = rows.mapInPandas(predict, "key string, label string, iterations int, prediction string")
+    return out.select(F.col("key").alias(key), F.col("label").alias(label), "iterations", "prediction")

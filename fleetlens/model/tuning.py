@@ -8,6 +8,7 @@ fits at once. The feature vector is prepared once and shared by all fits.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,10 @@ from fleetlens.model.classifier import (
     training_partitions,
     with_class_targets,
 )
+from fleetlens.model.staged import staged_predictions
 from fleetlens.operators.evaluation import label_metrics
 from fleetlens.operators.sampling import stratified_folds
+from fleetlens.session import run_dir
 
 
 def candidate_grid(param_grid: DataFrame) -> list[tuple[int, BoostParams]]:
@@ -48,6 +51,10 @@ def cross_validate(
     """Macro recall of every candidate on each held-out fold, their mean and rank.
 
     Rank 1 is the largest mean; ties go to the lower candidate id.
+    Candidates that differ only in their number of iterations share one fit
+    per fold at the largest number: boosting is sequential and deterministic,
+    so the first N trees of that fit are the N-iteration model, and each
+    candidate is scored from its prefix.
     """
     spark = train.sparkSession
     labelled = stratified_folds(train.filter(F.col(label).isNotNull()), label, key, folds, seed)
@@ -59,23 +66,42 @@ def cross_validate(
     try:
         fold_train = {f: data.filter(F.col("fold") != f) for f in range(folds)}
         fold_test = {f: data.filter(F.col("fold") == f) for f in range(folds)}
-        jobs = [(cid, p, f, i) for cid, p in candidates for f in range(folds) for i in range(len(classes))]
+        families: dict[BoostParams, list[tuple[int, BoostParams]]] = {}
+        for cid, p in candidates:
+            families.setdefault(replace(p, iterations=0), []).append((cid, p))
+        longest = {fam: replace(fam, iterations=max(p.iterations for _, p in members)) for fam, members in families.items()}
+        jobs = [(fam, f, i) for fam in families for f in range(folds) for i in range(len(classes))]
 
         def fit(job):
-            cid, p, f, i = job
+            fam, f, i = job
+            p = longest[fam]
             return job, _binary_booster(p, i, max_bins_for(p, prep), None).fit(fold_train[f])
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             fitted = dict(pool.map(fit, jobs))
-
-        def evaluate(cf):
-            cid, p, f = cf
-            stages = [fitted[(cid, p, f, i)] for i in range(len(classes))] + [ClassProbabilities(classes)]
-            scored = PipelineModel(stages=stages).transform(fold_test[f])
-            return (cid, f), label_metrics(scored, label, "prediction").first()["recall"]
-
+        scratch = run_dir(spark, "cv-boosters")
+
+        def evaluate(ff):
+            n, (fam, f) = ff
+            members = families[fam]
+            stages = list(prep.stages) + [fitted[(fam, f, i)] for i in range(len(classes))] + [ClassProbabilities(classes)]
+            preds = staged_predictions(
+                PipelineModel(stages=stages), fold_test[f], key, label, [p.iterations for _, p in members], f"{scratch}/{n}"
+            ).persist()
+            try:
+                out = {}
+                for cid, p in members:
+                    at = preds.filter(F.col("iterations") == p.iterations)
+                    out[(cid, f)] = label_metrics(at, label, "prediction").first()["recall"]
+                return out
+            finally:
+                preds.unpersist()
+
+        recalls = {}
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            recalls = dict(pool.map(evaluate, [(cid, p, f) for cid, p in candidates for f in range(folds)]))
+            pairs = list(enumerate((fam, f) for fam in families for f in range(folds)))
+            for part in pool.map(evaluate, pairs):
+                recalls.update(part)
     finally:
         data.unpersist()
     rows = []

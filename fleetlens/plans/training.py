@@ -87,6 +87,10 @@ class ModelStore:
 
 MODELS = ModelStore()
 
+# Tuning runs finished in this session, by raw-table folder: the folder holding
+# their params, metrics and model records.
+TUNED: dict[str, str] = {}
+
 
 def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
     """Tune over the candidate grid, refit the winner, report holdout metrics, save everything.
@@ -113,6 +117,7 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, p
     write_record(metrics, f"{out_dir}/metrics")
     write_record(as_records(spark, best, cid), f"{out_dir}/params")
     m = read_record(spark, f"{out_dir}/metrics").first()
+    TUNED[base_dir] = out_dir
     is_best = F.col("candidate_id") == F.lit(cid)
     return cv.select(
         "candidate_id", "iterations", "depth", "learning_rate", "l2_leaf_reg", "border_count", "mean_cv_recall",
@@ -213,11 +218,20 @@ def segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def end_to_end_model_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features, tuning, refit, scoring of the gate cars and the acceptance gate, in one run.
 
-    The gate is reported as rows, not raised; ``enforce_quality_gate`` raises.
+    A tuning run already finished in this session for the same tables is
+    reused: its settings, metrics and model are copied into this run's
+    folder. The gate is reported as rows, not raised; ``enforce_quality_gate``
+    raises.
     """
     out_dir = out_dir or run_dir(spark, "workflow")
     feats = build_features(spark, base_dir, f"{out_dir}/features")
-    tune_model(spark, base_dir, f"{out_dir}/tuning")
+    tuned = TUNED.get(base_dir)
+    if tuned is None:
+        tune_model(spark, base_dir, f"{out_dir}/tuning")
+    else:
+        for record in ("params", "metrics"):
+            write_record(read_record(spark, f"{tuned}/{record}"), f"{out_dir}/tuning/{record}")
+        save_model(load_model(f"{tuned}/model"), f"{out_dir}/tuning/model")
     params = read_params_record(spark, f"{out_dir}/tuning/params")
     train = feats.filter((F.col("car_set") == "train") & F.col("target_class").isNotNull()).drop("car_set")
     model = fit_classifier(train, params)

@@ -108,3 +108,34 @@ def test_odd_tables_run_through_the_feature_job(spark, odd_dir):
     out = features.build_features(spark, odd_dir)
     cars = sum(spark.read.parquet(os.path.join(odd_dir, f"{t}.parquet")).count() for t in ("car_train", "car_test", "model_test"))
     assert out.count() == cars
+
+
+def test_prefix_predictions_equal_shorter_and_full_models(spark, small_model):
+    from fleetlens.model.staged import staged_predictions
+
+    feats, model = small_model
+    staged = staged_predictions(model, feats, "car_id", "target_class", [2, 4], run_dir(spark, "test-prefix"))
+    full = {r["car_id"]: r["prediction"] for r in score(model, feats).collect()}
+    at4 = {r["car_id"]: r["prediction"] for r in staged.filter("iterations = 4").collect()}
+    assert at4 == full
+    short = fit_classifier(feats, BoostParams(iterations=2, depth=2, learning_rate=0.3))
+    at2 = {r["car_id"]: r["prediction"] for r in staged.filter("iterations = 2").collect()}
+    assert at2 == {r["car_id"]: r["prediction"] for r in score(short, feats).collect()}
+
+
+def test_cross_validation_with_shared_prefixes(spark, small_model):
+    from fleetlens.model.tuning import cross_validate
+
+    feats, _ = small_model
+    grid = [
+        (1, BoostParams(iterations=2, depth=2, learning_rate=0.3)),
+        (2, BoostParams(iterations=4, depth=2, learning_rate=0.3)),
+        (3, BoostParams(iterations=2, depth=3, learning_rate=0.3)),
+    ]
+    shared = {r["candidate_id"]: r for r in cross_validate(feats, grid).collect()}
+    alone = cross_validate(feats, grid[:1]).first()
+    assert sorted(r["rank"] for r in shared.values()) == [1, 2, 3]
+    assert all(0 <= r[f"fold_{f}"] <= 1 for r in shared.values() for f in range(3))
+    assert [shared[1][f"fold_{f}"] for f in range(3)] == [alone[f"fold_{f}"] for f in range(3)]
+    best = min(shared.values(), key=lambda r: r["rank"])
+    assert best["mean_cv_recall"] == max(r["mean_cv_recall"] for r in shared.values())
