@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import nan_to_null, parse_ride_date, segment_of
 from fleetlens.operators import profiling as prof
-from fleetlens.operators.filters import ride_outlier_filter, tail_filter, with_segment
+from fleetlens.operators.filters import RIDE_BOUNDS, below_bounds, tail_filter, with_segment
 from fleetlens.sources.schemas import RAW_TABLES
 from fleetlens.sources.tables import read_table
 
@@ -67,17 +67,21 @@ def segment_target_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ride_column_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
-    """30-bin histograms of the nine ride measures, raw and after the outlier filter."""
+    """30-bin histograms of the nine ride measures, raw and after the outlier filter.
+
+    One scan per pass feeds both stages: every value is emitted for 'raw' and,
+    when its ride is plausible, again for 'filtered'.
+    """
     rides = read_table(spark, base_dir, "rides_info")
-    stages = {"raw": rides, "filtered": ride_outlier_filter(rides)}
-    longs = [
-        prof.to_long(df.select(*RIDE_HISTOGRAM_COLUMNS), RIDE_HISTOGRAM_COLUMNS).select(
-            F.concat_ws("|", F.lit(stage), "column_name").alias("series"), "value"
-        )
-        for stage, df in stages.items()
-    ]
-    long = longs[0].unionByName(longs[1])
-    bins = {f"{s}|{c}": 30 for s in stages for c in RIDE_HISTOGRAM_COLUMNS}
+    kept = below_bounds(RIDE_BOUNDS)
+    entries = []
+    for c in RIDE_HISTOGRAM_COLUMNS:
+        v = nan_to_null(F.col(c).cast("double"))
+        entries.append(F.struct(F.lit(f"raw|{c}").alias("series"), v.alias("value")))
+        entries.append(F.struct(F.when(kept, F.lit(f"filtered|{c}")).alias("series"), v.alias("value")))
+    long = rides.select(F.explode(F.array(*entries)).alias("e")).select("e.series", "e.value")
+    long = long.filter(F.col("series").isNotNull())
+    bins = {f"{s}|{c}": 30 for s in ("raw", "filtered") for c in RIDE_HISTOGRAM_COLUMNS}
     out = prof.histograms(long, "series", "value", bins)
     parts = F.split(F.col("series"), r"\|")
     return out.select(

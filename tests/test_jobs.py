@@ -139,3 +139,17 @@ def test_cross_validation_with_shared_prefixes(spark, small_model):
     assert [shared[1][f"fold_{f}"] for f in range(3)] == [alone[f"fold_{f}"] for f in range(3)]
     best = min(shared.values(), key=lambda r: r["rank"])
     assert best["mean_cv_recall"] == max(r["mean_cv_recall"] for r in shared.values())
+
+
+def test_raw_table_profile_matches_pandas(spark, odd_dir):
+    import pandas as pd
+
+    out = {(r["table_name"], r["column_name"]): r for r in reports.raw_table_profile(spark, odd_dir).collect()}
+    for table in ("car_train", "rides_info", "fix_info", "driver_info", "param_grid"):
+        pdf = pd.read_parquet(os.path.join(odd_dir, f"{table}.parquet"))
+        for i, c in enumerate(pdf.columns):
+            r = out[(table, c)]
+            assert r["position"] == i and r["row_count"] == len(pdf) and r["column_count"] == len(pdf.columns)
+            assert r["non_null_count"] == int(pdf[c].notna().sum())
+    assert out[("rides_info", "ingested_at")]["data_type"] == "timestamp_ntz"
+    assert out[("rides_info", "ride_duration")]["data_type"] == "bigint"
