@@ -42,14 +42,6 @@ def clean_nans(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.select(*out)
 
 
-def is_numeric(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType))
-
-
-def numeric_columns(df: DataFrame) -> list[str]:
-    return [f.name for f in df.schema.fields if is_numeric(f.dataType)]
-
-
 def segment_of(car_type: Column) -> Column:
     """'elite' or 'common' by exact car type; NULL for any other spelling."""
     return (

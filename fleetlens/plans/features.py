@@ -110,11 +110,6 @@ def ride_outlier_filter_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return ride_outlier_filter(read_rides(spark, base_dir))
 
 
-def impossible_distance(batch):
-    """Rides whose distance exceeds what their top speed allows in their duration."""
-    return batch["distance"] > batch["speed_max"] * batch["ride_duration"] / 60.0
-
-
 def ride_predicate_filter(spark: SparkSession, base_dir: str, predicate=None) -> DataFrame:
     """Rides kept by a row predicate; by default those with an impossible distance.
 
