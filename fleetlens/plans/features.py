@@ -234,3 +234,55 @@ def segment_feature_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     seg = with_segment(feats).select("segment", *SEGMENT_FEATURES)
     long = to_long(seg, SEGMENT_FEATURES, name="feature")
     return long.groupBy("segment", "feature").agg(F.count("value").alias("cars"), F.avg("value").alias("mean"))
+
+
+DRIFT_BINS = 10
+DRIFT_FLOOR = 1e-4
+
+
+def feature_drift_report(spark: SparkSession, base_dir: str, bins: int = DRIFT_BINS) -> DataFrame:
+    """Per feature: how the cars to score (car_test) differ from the training cars.
+
+    Means and missing shares of both sets, and the population stability index
+    over bins cut at the training cars' deciles (missing values form their own
+    bin); shares below 1e-4 are raised to it. Edges are exact quantiles of the
+    training values, found without gathering a feature in one task.
+    """
+    from fleetlens.operators.profiling import to_long
+    from fleetlens.operators.quantiles import exact_quantiles
+
+    feats = build_features(spark, base_dir, outputs=("train", "test"))
+    long = to_long(feats.select("car_set", *FEATURES), FEATURES, name="feature")
+    train = long.filter(F.col("car_set") == "train")
+    probs = [i / bins for i in range(1, bins)]
+    edges = exact_quantiles(train, "feature", "value", probs)
+    edge_map = F.create_map(*[x for f, e in edges.items() for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in e]))])
+    cut = edge_map[F.col("feature")]
+    bin_of = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
+        F.coalesce(F.size(F.filter(cut, lambda e: e < F.col("value"))), F.lit(0))
+    )
+    counts = long.groupBy("feature", "car_set", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("feature", "car_set").agg(F.sum("n").alias("total"))
+    shares = counts.join(totals, ["feature", "car_set"]).withColumn(
+        "share", F.greatest(F.col("n") / F.col("total"), F.lit(DRIFT_FLOOR))
+    )
+    wide = shares.groupBy("feature", "bin").agg(
+        F.coalesce(F.max(F.when(F.col("car_set") == "train", F.col("share"))), F.lit(DRIFT_FLOOR)).alias("p"),
+        F.coalesce(F.max(F.when(F.col("car_set") == "test", F.col("share"))), F.lit(DRIFT_FLOOR)).alias("q"),
+    )
+    psi = wide.groupBy("feature").agg(F.sum((F.col("q") - F.col("p")) * F.log(F.col("q") / F.col("p"))).alias("psi"))
+    moments = long.groupBy("feature").agg(
+        F.avg(F.when(F.col("car_set") == "train", F.col("value"))).alias("train_mean"),
+        F.avg(F.when(F.col("car_set") == "test", F.col("value"))).alias("test_mean"),
+        F.try_divide(
+            F.count(F.when((F.col("car_set") == "train") & F.col("value").isNull(), 1)),
+            F.count(F.when(F.col("car_set") == "train", 1)),
+        ).cast("double").alias("train_missing_share"),
+        F.try_divide(
+            F.count(F.when((F.col("car_set") == "test") & F.col("value").isNull(), 1)),
+            F.count(F.when(F.col("car_set") == "test", 1)),
+        ).cast("double").alias("test_missing_share"),
+    )
+    return moments.join(psi, "feature").select(
+        "feature", "train_mean", "test_mean", "train_missing_share", "test_missing_share", "psi"
+    )

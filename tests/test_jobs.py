@@ -153,3 +153,25 @@ def test_raw_table_profile_matches_pandas(spark, odd_dir):
             assert r["non_null_count"] == int(pdf[c].notna().sum())
     assert out[("rides_info", "ingested_at")]["data_type"] == "timestamp_ntz"
     assert out[("rides_info", "ride_duration")]["data_type"] == "bigint"
+
+
+def test_feature_drift_report_matches_numpy(spark, sf_mid):
+    import numpy as np
+
+    out = {r["feature"]: r for r in features.feature_drift_report(spark, sf_mid).collect()}
+    feats = features.build_features(spark, sf_mid, outputs=("train", "test")).toPandas()
+    assert set(out) == set(features.FEATURES)
+    for f in ("ride_cost_mean", "destroy_degree_count", "speed_max_median"):
+        tr = feats.loc[feats.car_set == "train", f].astype(float).to_numpy()
+        te = feats.loc[feats.car_set == "test", f].astype(float).to_numpy()
+        present = tr[~np.isnan(tr)]
+        edges = np.quantile(present, [i / 10 for i in range(1, 10)]) if len(present) else np.array([])
+
+        def shares(x):
+            b = np.where(np.isnan(x), -1, np.searchsorted(edges, x, side="left"))
+            return {k: max(np.mean(b == k), 1e-4) for k in set(b.tolist())}
+
+        p, q = shares(tr), shares(te)
+        psi = sum((q.get(k, 1e-4) - p.get(k, 1e-4)) * np.log(q.get(k, 1e-4) / p.get(k, 1e-4)) for k in set(p) | set(q))
+        assert out[f]["psi"] == pytest.approx(psi, abs=1e-9)
+        assert out[f]["train_missing_share"] == pytest.approx(np.mean(np.isnan(tr)))
