@@ -57,14 +57,15 @@ def clean_car_type(car_type: Column) -> Column:
 
 
 # Ride times come in three layouts; anything else, or white space around the
-# text, does not parse. Each layout is a regular expression whose groups are
-# (year, month, day, hour, minute, second); absent parts are zero.
+# text, does not parse. Each layout is a pattern for the whole text and the
+# 1-based positions of (year, month, day, hour, minute, second) in it; absent
+# parts are zero.
 RIDE_DATE_LAYOUTS = [
-    (r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", ("y", "M", "d", "h", "m", "s")),
-    (r"^(\d{4})-(\d{2})-(\d{2})$", ("y", "M", "d")),
-    (r"^(\d{2})\.(\d{2})\.(\d{4}) (\d{2}):(\d{2})$", ("d", "M", "y", "h", "m")),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2), "s": (18, 2)}),
+    (r"^\d{4}-\d{2}-\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2)}),
+    (r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$", {"d": (1, 2), "M": (4, 2), "y": (7, 4), "h": (12, 2), "m": (15, 2)}),
 ]
-REPAIR_DATE_LAYOUTS = [(r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2})$", ("y", "M", "d", "h", "m"))]
+REPAIR_DATE_LAYOUTS = [(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2)})]
 # Ride times that carry a clock time (the date-only layout is left out).
 TIMED_RIDE_DATE_LAYOUTS = [RIDE_DATE_LAYOUTS[0], RIDE_DATE_LAYOUTS[2]]
 
@@ -72,14 +73,14 @@ TIMED_RIDE_DATE_LAYOUTS = [RIDE_DATE_LAYOUTS[0], RIDE_DATE_LAYOUTS[2]]
 def parse_timestamp(text: Column, layouts=RIDE_DATE_LAYOUTS) -> Column:
     """Parse ``text`` into a timestamp without time zone, or NULL.
 
-    The parts are cut out by the layout's pattern and assembled with
-    ``try_make_timestamp_ntz``, which gives NULL for impossible dates (month
-    13, 30 February) instead of rolling them over; hours above 23, minutes
-    or seconds above 59 are rejected as well.
+    One pattern match picks the layout, whose parts then sit at fixed
+    positions; ``try_make_timestamp_ntz`` gives NULL for impossible dates
+    (month 13, 30 February) instead of rolling them over, and hours above
+    23, minutes or seconds above 59 are rejected as well.
     """
     out = F.lit(None).cast("timestamp_ntz")
     for pattern, parts in reversed(layouts):
-        got = {p: F.regexp_extract(text, pattern, i + 1).try_cast("int") for i, p in enumerate(parts)}
+        got = {p: F.substring(text, pos, n).try_cast("int") for p, (pos, n) in parts.items()}
         zero = F.lit(0)
         hour, minute, second = got.get("h", zero), got.get("m", zero), got.get("s", zero)
         ts = F.try_make_timestamp_ntz(got["y"], got["M"], got["d"], hour, minute, second)

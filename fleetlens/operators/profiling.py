@@ -85,8 +85,11 @@ def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True, accu
         F.max("value").alias("max"),
     ]
     if exact:
-        stats = long.groupBy("column_name").agg(*moments)
-        qs = exact_quantiles(long, "column_name", "value", QUANTILES)
+        stats = long.groupBy("column_name").agg(*moments).collect()
+        qs = exact_quantiles(
+            long, "column_name", "value", QUANTILES, stats=[(r["column_name"], r["count"], r["min"], r["max"]) for r in stats]
+        )
+        stats = spark.createDataFrame(stats, "column_name string, count bigint, mean double, std double, min double, max double")
         quartiles = spark.createDataFrame(
             [(c, [float(x) for x in q]) for c, q in qs.items()], "column_name string, _q array<double>"
         )

@@ -31,17 +31,28 @@ def _pick(values: list[float], rank: int) -> float:
 
 
 def exact_quantiles(
-    long: DataFrame, group: str, value: str, probs: list[float], buckets: int = BUCKETS, collect_limit: int = COLLECT_LIMIT
+    long: DataFrame,
+    group: str,
+    value: str,
+    probs: list[float],
+    buckets: int = BUCKETS,
+    collect_limit: int = COLLECT_LIMIT,
+    stats: list[tuple] | None = None,
 ) -> dict:
     """{group value: [quantile per prob]} over the non-NULL ``value`` of each group.
 
-    Groups without values get NULLs. Meant for few groups (columns, series);
-    above ``MAX_GROUPS`` groups Spark's exact percentile aggregate is used.
+    Groups without values are left out. Meant for few groups (columns,
+    series); above ``MAX_GROUPS`` groups Spark's exact percentile aggregate is
+    used. ``stats``, when the caller has them, are (group, count, min, max)
+    of the present values and save one pass.
     """
     spark = long.sparkSession
     vals = long.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
     vals = vals.filter(F.col("v").isNotNull())
-    stats = vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    if stats is None:
+        rows = vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        stats = [(r["g"], r["n"], r["lo"], r["hi"]) for r in rows]
+    stats = [dict(g=str(g), n=n, lo=lo, hi=hi) for g, n, lo, hi in stats if n]
     if len(stats) > MAX_GROUPS:
         rows = vals.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
         return {r["g"]: list(r["q"]) for r in rows}
@@ -61,21 +72,24 @@ def exact_quantiles(
             else:
                 state[(r["g"], k)] = (r["lo"], r["hi"], 0)
     while state:
+        # Ranks whose intervals coincide (all of them, in the first pass) share one count.
+        distinct = sorted({(g, lo, hi) for (g, _), (lo, hi, _) in state.items()})
+        ids = {iv: i for i, iv in enumerate(distinct)}
         intervals = spark.createDataFrame(
-            [(g, k, lo, hi) for (g, k), (lo, hi, _) in state.items()],
-            "g string, k long, lo double, hi double",
+            [(i, g, lo, hi) for (g, lo, hi), i in ids.items()], "iv long, g string, lo double, hi double"
         )
         inside = vals.join(F.broadcast(intervals), "g").filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
         width = (F.col("hi") - F.col("lo")) / buckets
         b = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
         counts = (
-            inside.groupBy("g", "k", b.alias("b"))
+            inside.groupBy("iv", b.alias("b"))
             .agg(F.count("v").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
             .collect()
         )
-        per_target: dict[tuple, list] = {}
+        per_interval: dict[int, list] = {}
         for r in counts:
-            per_target.setdefault((r["g"], r["k"]), []).append((r["b"], r["c"], r["bmin"], r["bmax"]))
+            per_interval.setdefault(r["iv"], []).append((r["b"], r["c"], r["bmin"], r["bmax"]))
+        per_target = {t: per_interval.get(ids[(t[0], lo, hi)], []) for t, (lo, hi, _) in state.items()}
         to_collect = []
         nxt = {}
         for t, (lo, hi, below) in state.items():

@@ -124,7 +124,7 @@ def read_current_features(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def incremental_feature_upsert(
-    spark: SparkSession, base_dir: str, state_dir: str | None = None, batches_per_run: int = 64
+    spark: SparkSession, base_dir: str, state_dir: str | None = None, batches_per_run: int = 128
 ) -> DataFrame:
     """Bring the feature tables up to date from the raw tables, a run at a time, then read them.
 

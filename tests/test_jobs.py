@@ -175,3 +175,23 @@ def test_feature_drift_report_matches_numpy(spark, sf_mid):
         psi = sum((q.get(k, 1e-4) - p.get(k, 1e-4)) * np.log(q.get(k, 1e-4) / p.get(k, 1e-4)) for k in set(p) | set(q))
         assert out[f]["psi"] == pytest.approx(psi, abs=1e-9)
         assert out[f]["train_missing_share"] == pytest.approx(np.mean(np.isnan(tr)))
+
+
+def test_incremental_upsert_resumes_and_ignores_repeats(spark, sf_small):
+    from fleetlens.plans import incremental
+    from fleetlens.sources.tables import read_cars, read_repairs, read_rides
+
+    cars, rides, repairs = read_cars(spark, sf_small), read_rides(spark, sf_small), read_repairs(spark, sf_small)
+    state = run_dir(spark, "test-incremental")
+    first = incremental.apply_pending_batches(spark, cars, rides, repairs, state, max_batches=5)
+    assert len(first) == 5 and first[0] == incremental.REPAIR_BATCH
+    while incremental.apply_pending_batches(spark, cars, rides, repairs, state, max_batches=40):
+        pass
+    assert incremental.apply_pending_batches(spark, cars, rides, repairs, state) == []
+    stepwise = {(r["car_set"], r["car_id"]): r for r in incremental.read_current_features(spark, state).collect()}
+    whole = {(r["car_set"], r["car_id"]): r for r in features.build_features(spark, sf_small).collect()}
+    assert stepwise.keys() == whole.keys()
+    for k, r in whole.items():
+        for c in features.FEATURES:
+            a, b = stepwise[k][c], r[c]
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
