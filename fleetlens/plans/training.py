@@ -24,7 +24,7 @@ from fleetlens.model.classifier import (
     score,
 )
 from fleetlens.model.tuning import as_records, best_candidate, candidate_grid, cross_validate
-from fleetlens.operators.evaluation import metrics_report, quality_report
+from fleetlens.operators.evaluation import enforce_quality_gate, metrics_report, quality_report
 from fleetlens.operators.joins import align_predictions
 from fleetlens.operators.sampling import stratified_folds, stratified_split
 from fleetlens.plans.features import build_features
@@ -113,7 +113,7 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, p
     inner = inner.withColumn("is_validation", F.col("_split") == "holdout").drop("_split")
     model = fit_classifier(inner, best, validation_col="is_validation", parallelism=parallelism)
     save_model(model, f"{out_dir}/model")
-    metrics = metrics_report(score(model, holdout.withColumnRenamed("target_class", "true_class"), ()).withColumnRenamed("true_class", "target_class"))
+    metrics = metrics_report(score(model, holdout, drop=("target_reg",)))
     write_record(metrics, f"{out_dir}/metrics")
     write_record(as_records(spark, best, cid), f"{out_dir}/params")
     m = read_record(spark, f"{out_dir}/metrics").first()
@@ -245,6 +245,21 @@ def end_to_end_model_run(spark: SparkSession, base_dir: str, out_dir: str | None
     return quality_report(aligned)
 
 
+def gate_predictions(
+    spark: SparkSession, predictions_path: str, base_dir: str, truth_table: str = "model_test", enforce: bool = True
+) -> DataFrame:
+    """The acceptance gate on stored predictions: pair them with the labelled cars by key and check.
+
+    Cars without a class are left out of the truth. Missing or repeated keys
+    raise ``AlignmentError``; with ``enforce`` a missed threshold raises
+    ``QualityGateError``, which fails the run.
+    """
+    truth = read_table(spark, base_dir, truth_table).filter(F.col("target_class").isNotNull())
+    predictions = spark.read.parquet(predictions_path).join(truth.select("car_id"), "car_id", "left_semi")
+    report = quality_report(align_predictions(truth.select("car_id", "target_class"), predictions))
+    return enforce_quality_gate(report) if enforce else report
+
+
 def stratified_split_query(spark: SparkSession, base_dir: str) -> DataFrame:
     cars = read_table(spark, base_dir, "car_train")
     return stratified_split(cars, seed=42).select("car_id", "target_class", "split")

@@ -195,3 +195,18 @@ def test_incremental_upsert_resumes_and_ignores_repeats(spark, sf_small):
         for c in features.FEATURES:
             a, b = stepwise[k][c], r[c]
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-9)
+
+
+def test_gate_on_stored_predictions(spark, sf_mid):
+    from fleetlens.operators.evaluation import QualityGateError
+    from fleetlens.plans.training import gate_predictions
+    from fleetlens.sources.tables import read_table
+
+    truth = read_table(spark, sf_mid, "model_test").filter("target_class IS NOT NULL")
+    perfect = run_dir(spark, "test-gate-perfect")
+    truth.select("car_id", F.col("target_class").alias("prediction")).write.parquet(perfect)
+    assert all(r["passed"] for r in gate_predictions(spark, perfect, sf_mid).collect())
+    wrong = run_dir(spark, "test-gate-wrong")
+    truth.select("car_id", F.lit("none of them").alias("prediction")).write.parquet(wrong)
+    with pytest.raises(QualityGateError):
+        gate_predictions(spark, wrong, sf_mid)
