@@ -52,11 +52,14 @@ def group_aggregate(
     keys: list[str],
     spec: Spec,
     used_columns: list[str] | None = None,
+    ordered: bool = False,
 ) -> DataFrame:
     """Group ``df`` by ``keys`` and apply ``spec``; outputs are named ``<column>_<reducer>``.
 
     Rows with a missing key form no group. NaN counts as missing. Only the
     keys and the spec's columns are read, so the scan reads nothing else.
+    With ``ordered`` the groups come sorted by their keys (a range-partitioned
+    sort); otherwise their order is unspecified.
     """
     if not keys:
         raise ValueError("group_aggregate needs at least one key")
@@ -71,4 +74,5 @@ def group_aggregate(
     data = clean_nans(df.select(*[col(c) for c in needed]))
     data = data.dropna(subset=keys)
     exprs = [r.build(col(c)).alias(f"{c}_{r.name}") for c, r in items]
-    return data.groupBy(*[col(k) for k in keys]).agg(*exprs)
+    out = data.groupBy(*[col(k) for k in keys]).agg(*exprs)
+    return out.orderBy(*[col(k) for k in keys]) if ordered else out

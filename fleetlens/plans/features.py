@@ -102,7 +102,7 @@ def repair_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sorted_repair_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The repair roll-up in ascending ``car_id`` order (a range-partitioned sort)."""
-    return repair_rollup(read_repairs(spark, base_dir)).orderBy("car_id")
+    return group_aggregate(read_repairs(spark, base_dir), ["car_id"], REPAIR_SPEC, ordered=True)
 
 
 def ride_outlier_filter_query(spark: SparkSession, base_dir: str) -> DataFrame:
