@@ -65,3 +65,17 @@ def test_describe_matches_pandas(spark, data):
             assert r["std"] == pytest.approx(d["std"], abs=1e-9)
         else:
             assert r["std"] is None
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.integers(2, 500), min_size=1, max_size=12), st.sampled_from([0.1, 0.2, 0.25, 0.5]))
+def test_holdout_quotas_are_exact_and_proportional(sizes, fraction):
+    from fleetlens.operators.sampling import holdout_quotas
+
+    classes = {f"c{i}": n for i, n in enumerate(sizes)}
+    quotas = holdout_quotas(classes, fraction)
+    n = sum(sizes)
+    h = math.ceil(fraction * n)
+    assert sum(quotas.values()) == h
+    for c, k in classes.items():
+        assert abs(quotas[c] - h * k / n) < 1
