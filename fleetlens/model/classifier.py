@@ -244,7 +244,11 @@ def model_classes(model: PipelineModel) -> list[str]:
 
 
 def score(model: PipelineModel, df: DataFrame, drop=("target_class", "target_reg")) -> DataFrame:
-    """Apply ``model`` to ``df`` after dropping target columns; adds prediction and p_<class>."""
+    """Apply ``model`` to ``df`` after dropping target columns; adds prediction and p_<class>.
+
+    The model reads only its own feature columns, so any column kept (a
+    label kept for evaluation, say) passes through unchanged.
+    """
     present = [c for c in drop if c in df.columns]
     return model.transform(df.drop(*present))
 

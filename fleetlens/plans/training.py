@@ -152,9 +152,8 @@ def refit_model(
         path = model_path
     else:
         path, _ = MODELS.get(spark, base_dir, params)
-    model = load_model(path)
-    scored = score(model, feats.withColumnRenamed("target_class", "true_class"), ("target_reg",))
-    return scored.select("car_id", F.col("true_class").alias("target_class"), "prediction")
+    scored = score(load_model(path), feats, drop=("target_reg",))
+    return scored.select("car_id", "target_class", "prediction")
 
 
 def _scoring_model(spark: SparkSession, base_dir: str, model_path: str | None) -> PipelineModel:
@@ -209,9 +208,9 @@ def segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
     feats = feats.withColumn("segment", segment_of(F.col("car_type")))
     parts = []
     for s in SEGMENTS:
-        mine = feats.filter(F.col("segment") == s).withColumnRenamed("target_class", "true_class")
-        scored = score(load_model(paths[s]), mine, ("target_reg",))
-        parts.append(scored.select("car_id", "segment", F.col("true_class").alias("target_class"), "prediction"))
+        mine = feats.filter(F.col("segment") == s)
+        scored = score(load_model(paths[s]), mine, drop=("target_reg",))
+        parts.append(scored.select("car_id", "segment", "target_class", "prediction"))
     return parts[0].unionByName(parts[1])
 
 
