@@ -90,6 +90,8 @@ MODELS = ModelStore()
 # Tuning runs finished in this session, by raw-table folder: the folder holding
 # their params, metrics and model records.
 TUNED: dict[str, str] = {}
+# Models saved by refit_model in this session, by raw-table folder.
+REFITTED: dict[str, str] = {}
 
 
 def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
@@ -142,9 +144,14 @@ def refit_model(
 ) -> DataFrame:
     """Fit on all labelled training cars with the saved settings and save the model for scoring.
 
-    Without a parameters record the default candidate is used. Returns the
-    refit model's in-sample prediction per training car.
+    The settings come from ``params_path``, else from a tuning run of this
+    session on the same tables (whose model is then replaced), else the
+    default candidate. Returns the refit model's in-sample prediction per
+    training car; later scoring jobs of the session load this model.
     """
+    if params_path is None and base_dir in TUNED:
+        params_path = f"{TUNED[base_dir]}/params"
+        model_path = model_path or f"{TUNED[base_dir]}/model"
     params = read_params_record(spark, params_path) if params_path else default_params(spark, base_dir)
     feats = labelled_train_features(spark, base_dir)
     if model_path:
@@ -152,12 +159,14 @@ def refit_model(
         path = model_path
     else:
         path, _ = MODELS.get(spark, base_dir, params)
+    REFITTED[base_dir] = path
     scored = score(load_model(path), feats, drop=("target_reg",))
     return scored.select("car_id", "target_class", "prediction")
 
 
 def _scoring_model(spark: SparkSession, base_dir: str, model_path: str | None) -> PipelineModel:
-    path = model_path or MODELS.get(spark, base_dir, default_params(spark, base_dir))[0]
+    """The given model, else the one refit in this session, else the default candidate's."""
+    path = model_path or REFITTED.get(base_dir) or MODELS.get(spark, base_dir, default_params(spark, base_dir))[0]
     return load_model(path)
 
 
