@@ -161,7 +161,7 @@ class ClassProbabilities(Transformer, DefaultParamsReadable, DefaultParamsWritab
         return out.select(*[F.col(f"`{c}`") for c in cols], pick.alias("prediction"), *[F.col(f"p_{c}") for c in classes])
 
 
-def _binary_booster(params: BoostParams, i: int, max_bins: int, validation_col: str | None) -> GBTClassifier:
+def binary_booster(params: BoostParams, i: int, max_bins: int, validation_col: str | None) -> GBTClassifier:
     g = GBTClassifier(
         featuresCol=FEATURES_COL,
         labelCol=f"{INTERNAL}y_{i}",
@@ -193,7 +193,7 @@ def fit_boosters(
 ) -> list:
     """Fit one binary booster per class on ``data`` (features and class targets), in parallel threads."""
     def fit(i: int):
-        return _binary_booster(params, i, max_bins, validation_col).fit(data)
+        return binary_booster(params, i, max_bins, validation_col).fit(data)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(classes)))) as pool:
         return list(pool.map(fit, range(len(classes))))

@@ -72,18 +72,11 @@ def tree_tables(spark: SparkSession, model: PipelineModel, scratch: str) -> list
     return out
 
 
-def staged_losses(
-    model: PipelineModel, df: DataFrame, label: str, set_column: str, scratch: str
-) -> DataFrame:
-    """Mean multiclass cross-entropy per boosting iteration (1..N) and per value of ``set_column``."""
-    spark = df.sparkSession
-    classes = model_classes(model)
-    tables = spark.sparkContext.broadcast(tree_tables(spark, model, scratch))
-    code = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
-    prep = PipelineModel(stages=[s for s in model.stages if not isinstance(s, GBTClassificationModel)][:-1])
-    rows = prep.transform(df).select(
-        F.col(set_column).alias("set"), code[F.col(label)].alias("y"), vector_to_array(F.col(FEATURES_COL)).alias("x")
-    )
+def tree_evaluator():
+    """A function giving one tree's value for every row of a feature matrix.
+
+    It is made inside this call, so Spark ships it to the workers by value.
+    """
 
     def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
         node = np.zeros(len(x), dtype=np.int64)
@@ -99,6 +92,24 @@ def staged_losses(
             nxt = np.where(go_left, tree["left"][node], tree["right"][node])
             node = np.where(inner, nxt, node)
 
+    return tree_values
+
+
+def staged_losses(
+    model: PipelineModel, df: DataFrame, label: str, set_column: str, scratch: str
+) -> DataFrame:
+    """Mean multiclass cross-entropy per boosting iteration (1..N) and per value of ``set_column``."""
+    spark = df.sparkSession
+    classes = model_classes(model)
+    tables = spark.sparkContext.broadcast(tree_tables(spark, model, scratch))
+    code = F.create_map(*[x for i, c in enumerate(classes) for x in (F.lit(c), F.lit(i))])
+    prep = PipelineModel(stages=[s for s in model.stages if not isinstance(s, GBTClassificationModel)][:-1])
+    rows = prep.transform(df).select(
+        F.col(set_column).alias("set"), code[F.col(label)].alias("y"), vector_to_array(F.col(FEATURES_COL)).alias("x")
+    )
+
+    tree_values = tree_evaluator()
+
     def losses(batches):
         all_trees = tables.value
         n_iter = min(len(t) for t in all_trees)
@@ -147,19 +158,7 @@ def staged_predictions(
     names = list(classes)
 
 
-    def tree_values(tree: dict, x: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(x), dtype=np.int64)
-        while True:
-            inner = tree["left"][node] >= 0
-            if not inner.any():
-                return tree["value"][node]
-            f = np.where(inner, tree["feature"][node], 0)
-            v = x[np.arange(len(x)), f]
-            cat = tree["categorical"][node]
-            cols = np.clip(v.astype(np.int64), 0, tree["cat_left"].shape[1] - 1)
-            go_left = np.where(cat, tree["cat_left"][node, cols], v <= tree["threshold"][node])
-            nxt = np.where(go_left, tree["left"][node], tree["right"][node])
-            node = np.where(inner, nxt, node)
+    tree_values = tree_evaluator()
 
     def predict(batches):
         all_trees = tables.value

@@ -19,7 +19,7 @@ from fleetlens.model.classifier import (
     NOT_FEATURES,
     BoostParams,
     ClassProbabilities,
-    _binary_booster,
+    binary_booster,
     distinct_classes,
     feature_columns,
     fit_feature_stages,
@@ -75,7 +75,7 @@ def cross_validate(
         def fit(job):
             fam, f, i = job
             p = longest[fam]
-            return job, _binary_booster(p, i, max_bins_for(p, prep), None).fit(fold_train[f])
+            return job, binary_booster(p, i, max_bins_for(p, prep), None).fit(fold_train[f])
 
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             fitted = dict(pool.map(fit, jobs))
