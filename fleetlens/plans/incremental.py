@@ -87,7 +87,8 @@ def apply_pending_batches(
     if not pending:
         return []
     new_rides = ride_outlier_filter(tagged.filter(F.col("batch").isin(*pending)))
-    write_parquet(new_rides, f"{state_dir}/ride_store", partition_by=["batch"])
+    # Contiguous batches per task: each task writes few batch folders, and a big batch spans several tasks.
+    write_parquet(new_rides.repartitionByRange("batch", "car_id"), f"{state_dir}/ride_store", partition_by=["batch"])
     touched = new_rides.select("car_id")
     if REPAIR_BATCH in pending:
         write_parquet(repairs, f"{state_dir}/repair_store")
