@@ -1,8 +1,11 @@
 """Cross-validated search over candidate settings of the classifier.
 
-Every (candidate, fold, class) booster is an independent Spark ML fit; they
-are submitted together from a thread pool, so the cluster works on many small
-fits at once. The feature vector is prepared once and shared by all fits.
+Candidates that differ only in their number of rounds form a family; every
+(family, fold, class) booster is an independent Spark ML fit at the family's
+largest round count, and all of them are submitted together from a thread
+pool, so the cluster works on many fits at once. Each candidate is scored from
+the tree prefix of its family's fit. The feature vector is prepared once and
+shared by all fits.
 """
 
 from __future__ import annotations
