@@ -245,8 +245,9 @@ def feature_drift_report(spark: SparkSession, base_dir: str, bins: int = DRIFT_B
 
     Means and missing shares of both sets, and the population stability index
     over bins cut at the training cars' deciles (missing values form their own
-    bin); shares below 1e-4 are raised to it. Edges are exact quantiles of the
-    training values, found without gathering a feature in one task.
+    bin; values and edges compared at 1e-9); shares below 1e-4 are raised to
+    it. Edges are exact quantiles of the training values, found without
+    gathering a feature in one task.
     """
     from fleetlens.operators.profiling import to_long
     from fleetlens.operators.quantiles import exact_quantiles
@@ -258,8 +259,10 @@ def feature_drift_report(spark: SparkSession, base_dir: str, bins: int = DRIFT_B
     edges = exact_quantiles(train, "feature", "value", probs)
     edge_map = F.create_map(*[x for f, e in edges.items() for x in (F.lit(f), F.array(*[F.lit(float(v)) for v in e]))])
     cut = edge_map[F.col("feature")]
+    # Values and edges are compared at 1e-9, so float noise in either does not move a value across an edge.
+    v9 = F.round(F.col("value"), 9)
     bin_of = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
-        F.coalesce(F.size(F.filter(cut, lambda e: e < F.col("value"))), F.lit(0))
+        F.coalesce(F.size(F.filter(cut, lambda e: F.round(e, 9) < v9)), F.lit(0))
     )
     counts = long.groupBy("feature", "car_set", bin_of.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("feature", "car_set").agg(F.sum("n").alias("total"))

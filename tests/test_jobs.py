@@ -168,7 +168,7 @@ def test_feature_drift_report_matches_numpy(spark, sf_mid):
         edges = np.quantile(present, [i / 10 for i in range(1, 10)]) if len(present) else np.array([])
 
         def shares(x):
-            b = np.where(np.isnan(x), -1, np.searchsorted(edges, x, side="left"))
+            b = np.where(np.isnan(x), -1, np.searchsorted(np.round(edges, 9), np.round(x, 9), side="left"))
             return {k: max(np.mean(b == k), 1e-4) for k in set(b.tolist())}
 
         p, q = shares(tr), shares(te)
