@@ -79,3 +79,25 @@ def test_holdout_quotas_are_exact_and_proportional(sizes, fraction):
     assert sum(quotas.values()) == h
     for c, k in classes.items():
         assert abs(quotas[c] - h * k / n) < 1
+
+
+@SETTINGS
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["a", "a", "a", "b", "c"]), st.integers(0, 20).map(lambda i: i / 20), st.integers(0, 5)),
+        min_size=1,
+        max_size=80,
+    )
+)
+def test_bucketed_running_sum_matches_pandas(spark, data):
+    from pyspark.sql import functions as F
+
+    from fleetlens.operators.ranking import preceding_sum, unit_bucket
+
+    rows = [(g, s, w, i) for i, (g, s, w) in enumerate(data)]
+    df = spark.createDataFrame(rows, "g string, s double, w long, id long")
+    out = preceding_sum(df, ["g"], [F.col("s"), F.col("id")], unit_bucket(F.col("s"), buckets=8), F.col("w"), "before")
+    got = {r["id"]: r["before"] for r in out.collect()}
+    pdf = pd.DataFrame(rows, columns=["g", "s", "w", "id"]).sort_values(["g", "s", "id"])
+    pdf["before"] = pdf.groupby("g")["w"].cumsum() - pdf["w"]
+    assert got == dict(zip(pdf["id"], pdf["before"]))
