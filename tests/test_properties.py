@@ -101,3 +101,44 @@ def test_bucketed_running_sum_matches_pandas(spark, data):
     pdf = pd.DataFrame(rows, columns=["g", "s", "w", "id"]).sort_values(["g", "s", "id"])
     pdf["before"] = pdf.groupby("g")["w"].cumsum() - pdf["w"]
     assert got == dict(zip(pdf["id"], pdf["before"]))
+
+
+def _python_ride_ts(text):
+    import datetime as dt
+    import re
+
+    layouts = [
+        (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+        (r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"),
+        (r"\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}", "%d.%m.%Y %H:%M"),
+    ]
+    for pattern, fmt in layouts:
+        if re.fullmatch(pattern, text):
+            try:
+                return dt.datetime.strptime(text, fmt)
+            except ValueError:
+                return None
+    return None
+
+
+parts = st.tuples(st.integers(1990, 2030), st.integers(0, 14), st.integers(0, 33), st.integers(0, 25), st.integers(0, 61), st.integers(0, 61))
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([0, 1, 2]), parts), min_size=1, max_size=30))
+def test_ride_dates_match_python(spark, data):
+    from pyspark.sql import functions as F
+
+    from fleetlens.functions.columns import parse_ride_date
+
+    texts = []
+    for layout, (y, mo, d, h, mi, s) in data:
+        if layout == 0:
+            texts.append(f"{y:04d}-{mo:02d}-{d:02d} {h:02d}:{mi:02d}:{s:02d}")
+        elif layout == 1:
+            texts.append(f"{y:04d}-{mo:02d}-{d:02d}")
+        else:
+            texts.append(f"{d:02d}.{mo:02d}.{y:04d} {h:02d}:{mi:02d}")
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_ride_date(F.col("t"))).collect()]
+    assert got == [_python_ride_ts(t) for t in texts]
