@@ -3,17 +3,53 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetlens.llm.exact import drop_repeats
+from fleetlens.llm.languages import UNKNOWN, identify_languages, learn_languages
+from fleetlens.llm.near import drop_similar
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.quality import learn_quality, score_quality
 from fleetlens.llm.tables import written
 
+#: Documents below this probability of good quality go. It is low, as a lost clean document costs more than some junk.
+LEAST_QUALITY = 0.02
 
-def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents in a language that the table's own labels teach."""
+    found = identify_languages(docs, learn_languages(docs))
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_gain") > 0)).select(docs.columns)
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep documents that the classifier doesn't take for junk; it learns from the table ``labels``."""
+    net = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return score_quality(docs, net).where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
+
+
+def no_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each text."""
+    return drop_repeats(docs)
+
+
+def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return drop_similar(docs)
+
+
+def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents that are left into sequences of 4096 tokens."""
     return pack_documents(docs)
 
 
-STAGES = [("best-fit packing", packing)]
+STAGES = [
+    ("language identification", known_language),
+    ("quality classifier", good_quality),
+    ("exact deduplication", no_repeats),
+    ("n-gram similarity join", no_near_copies),
+    ("best-fit packing", packed),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
