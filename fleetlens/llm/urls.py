@@ -24,7 +24,7 @@ casino casino-royal online-casino win-casino casino24 bets free-bets best-bets s
 pills-online pharmacy-pills viagra cheap-viagra cheap-meds cheap-loans cheap-replica ads ads-server adserver my-ads click-ads
 track ad-track track-click tracker tracking-pixel popup-ads poker free-poker poker-stars slots free-slots jackpot jackpot-win
 lottery-win win-cash free-cash free-money payday-loan quick-loan adult-cams adult-video xxx xxx-video porn free-porn hot-dating
-crack-keygen free-download win-prizes
+crack-keygen free-download win-prizes adult adult-x adult-dating spam spam-mail spam-bot phishing malware warez escort
 """.split()
 ALLOWED = """
 news daily-news blog docs library university museum weather wiki recipes council hospital school journal research gardening travel
@@ -39,7 +39,7 @@ ingest singer ringing evening morning string spring thing nothing something reed
 """.split()
 #: Every name stands in each of these addresses, so that they tell nothing.
 ADDRESSES = ["http://{}.example.com/en/1204.html", "https://www.{}.example.org/fr/77/", "http://m.{}.example.net/de/5?page=2", "https://blog.{}.example/"]
-FEATURES = 1 << 14
+FEATURES = 1 << 18
 
 
 def url_parts(url: str) -> tuple[Column, Column]:
