@@ -26,12 +26,12 @@ from fleetlens.llm.components import components
 from fleetlens.llm.shingles import mixed, shingle_hashes, text_keys, word_hashes
 from fleetlens.llm.tables import running, text_slices, written
 
-WORDS, SIMILARITY, RECALL = 5, 0.8, 0.998
+WORDS, SIMILARITY, RECALL = 5, 0.8, 0.9999
 #: Texts of a bucket that are compared at once, and the bytes of text hashed at once.
 BLOCK, HASHED = 400, 1 << 20
 
 
-def banding(similarity: float, recall: float, most: int = 128) -> tuple[int, int]:
+def banding(similarity: float, recall: float, most: int = 192) -> tuple[int, int]:
     """Bands and rows per band: the most rows whose bands still reach ``recall`` with ``most`` hashes."""
     best = (most, 1)
     for rows in range(1, most + 1):
@@ -100,7 +100,7 @@ def similar_texts(
         copies.select("one", "two", "copies", "least_id", "node").join(roots, "node", "left").join(links, "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    classes = grouped.groupBy("root").agg(F.min("least_id").alias("class_id"))
+    classes = written(grouped.groupBy("root").agg(F.min("least_id").alias("class_id")), "classes")
     grouped = grouped.join(classes, "root").select(
         "one", "two", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
@@ -114,7 +114,7 @@ def similar_texts(
 
 
 def _links(source: DataFrame, copies: DataFrame, words: int, similarity: float) -> DataFrame:
-    """``node, links, root``: in each block of a bucket, a text's links that count there and the least node linked."""
+    """``node, links, root``: in each block of a bucket, a text's links that count there and the least node they lead to."""
     spread = copies.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = (
         spread.groupBy("bucket")
@@ -182,9 +182,13 @@ def linked_rows(rows: pa.Table, similarity: float) -> pa.Table:
         column = held[:, earlier]
         counts &= ~((column[:, None] == column) & (column != 0))
     links = counts @ copies
-    least = np.where(alike, node, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max)
     found = alike.any(axis=1)
-    return pa.table({"node": node[found], "links": links[found], "root": np.minimum(least, node)[found]})
+    alike, node, links = alike[found][:, found], node[found], links[found]
+    root, before = node, None
+    while before is None or (root != before).any():
+        before = root
+        root = np.minimum(root, np.where(alike, root, np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+    return pa.table({"node": node, "links": links, "root": root})
 
 
 def _common(sets: list[np.ndarray], sizes: np.ndarray, width: int = 4096) -> np.ndarray:
