@@ -34,9 +34,12 @@ def repeated_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     marked = digests.withColumn("held", BitFilter(digests, "hash", least=2).may_hold("hash"))
     often = marked.where("held").drop("held")
-    groups = often.groupBy("digest").agg(
-        F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"),
-        F.count("*").alias("group_size"),
+    groups = written(
+        often.groupBy("digest").agg(
+            F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first"),
+            F.count("*").alias("group_size"),
+        ),
+        "groups",
     )
     compared = often.join(groups, "digest").select(
         "id", "digest", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept")
