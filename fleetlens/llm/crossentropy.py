@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import raw_bytes
-from fleetlens.llm.tables import text_slices
+from fleetlens.llm.tables import replacing, text_slices
 
 #: Symbols of the vocabulary, n-gram order, and the weight of the shorter history.
 SYMBOLS, ORDER, BACKOFF = 48, 4, 4.0
@@ -132,8 +132,10 @@ def score_difference(df: DataFrame, tables: LossTables, text_col: str = "text")
 
     found = F.col("_losses")
     return df.withColumn("_losses", score(F.col(text_col).cast("string"))).select(
-        *[F.col(f"`{c}`") for c in df.columns], found.n_tokens.alias("n_tokens"), found.target_loss.alias("target_loss"),
-        found.background_loss.alias("background_loss"), (found.target_loss - found.background_loss).alias("difference"),
+        replacing(df, {
+            "n_tokens": found.n_tokens, "target_loss": found.target_loss, "background_loss": found.background_loss,
+            "difference": found.target_loss - found.background_loss,
+        })
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import raw_bytes
-from fleetlens.llm.tables import running, text_slices
+from fleetlens.llm.tables import replacing, running, text_slices
 
 SLOTS = 1 << 18
 MIX = np.uint32(0x9E3779B1)
@@ -163,8 +163,7 @@ def identify_languages(df: DataFrame, known: Languages, text_col: str = "text")
 
     found = F.col("_languages")
     return df.withColumn("_languages", identify(F.col(text_col).cast("string"))).select(
-        *[F.col(f"`{c}`") for c in df.columns], found.lang_pred.alias("lang_pred"),
-        found.lang_share.alias("lang_share"), found.lang_set.alias("lang_set"), found.lang_gain.alias("lang_gain"),
+        replacing(df, {name: found[name] for name in ("lang_pred", "lang_share", "lang_set", "lang_gain")})
     )
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.tables import replacing
+
 #: Signs that part words: ASCII except digits and letters.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -151,16 +153,15 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     base = F.array_compact(F.array(*[F.when(has[p], F.lit(label)) for p, label in PHRASES.items()]))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
     found = own.withColumn("_kept", F.when(body.isNotNull(), surviving)).withColumn("_base", base)
-    return found.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        count.alias("n_words"),
-        sum(places.values(), F.lit(0)).cast("long").alias("n_base"),
-        F.array_min(F.array(*first)).alias("first_word"),
-        F.array_max(F.array(*last)).alias("last_word"),
-        joined(F.col("_base")).alias("base_labels"),
-        joined(F.concat("_base", F.coalesce("_kept.labels", F.expr("cast(array() as array<string>)")))).alias("labels"),
-        F.greatest(F.coalesce("_kept.score", F.lit(0.0)), F.when(F.size("_base") > 0, PHRASE_SCORE).otherwise(0.0)).alias("score"),
-    )
+    return found.select(replacing(df, {
+        "n_words": count,
+        "n_base": sum(places.values(), F.lit(0)).cast("long"),
+        "first_word": F.array_min(F.array(*first)),
+        "last_word": F.array_max(F.array(*last)),
+        "base_labels": joined(F.col("_base")),
+        "labels": joined(F.concat("_base", F.coalesce("_kept.labels", F.expr("cast(array() as array<string>)")))),
+        "score": F.greatest(F.coalesce("_kept.score", F.lit(0.0)), F.when(F.size("_base") > 0, PHRASE_SCORE).otherwise(0.0)),
+    }))
 
 
 def document_licences(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -60,6 +60,8 @@ class PieceCodec:
         self.pairs = PairTable(*np.array([p for p in pairs if None not in p[:2]]).T)
         surface = {kinds.CONTROL: lambda p: b"", kinds.UNKNOWN: lambda p: proto.trainer_spec.unk_surface.encode(),
                    kinds.BYTE: lambda p: bytes([int(p[3:-1], 16)])}
+        self.spaced = np.array([p.type == kinds.NORMAL and p.piece.startswith(SPACE) for p in pieces])
+        self.silent = np.array([p.type == kinds.CONTROL for p in pieces])
         plain = lambda p: p.replace(SPACE, " ").encode()
         self.surfaces = pa.array([surface.get(p.type, plain)(p.piece) for p in pieces], pa.large_binary())
 
@@ -110,13 +112,15 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of each run of ids; the space that encoding puts in front is taken off."""
+        silent = self.silent[ids]
+        if silent.any():
+            ids, counts = ids[~silent], counts - np.diff(running(silent)[running(counts)])
         taken = self.surfaces.take(pa.array(ids))
         ends = running(pc.binary_length(taken).to_numpy())[running(counts)]
         joined = b"".join(taken.to_pylist()) if taken.buffers()[2] is None else taken.buffers()[2].to_pybytes()
         first = np.zeros(len(counts), bool)
         filled = counts > 0
-        heads = pa.array(ids[running(counts)[:-1][filled]])
-        first[filled] = pc.starts_with(self.surfaces.take(heads), b" ").to_numpy(zero_copy_only=False)
+        first[filled] = self.spaced[ids[running(counts)[:-1][filled]]]
         return [joined[a + f : b].decode("utf-8", "each_byte") for a, b, f in zip(ends, ends[1:], first)]
 
 

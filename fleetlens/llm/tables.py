@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir
 
@@ -58,3 +59,9 @@ def joined_text(texts: pa.Array, between: str) -> str:
     """All texts of an array as one."""
     everything = pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts)
     return pc.binary_join(everything, pa.scalar(between, texts.type))[0].as_py()
+
+
+def replacing(df: DataFrame, found: dict[str, Column]) -> list[Column]:
+    """The columns of ``df`` followed by those of ``found``, which take the place of any with the same name."""
+    names = {name.lower() for name in found}
+    return [F.col(f"`{c}`") for c in df.columns if c.lower() not in names] + [c.alias(name) for name, c in found.items()]

@@ -83,7 +83,8 @@ def judge_urls(df: DataFrame, model: LogisticRegressionModel, url_col: str = "ur
     and the classifier blocks from a score of 0.5. Null addresses have an empty host and path.
     """
     host, path = url_parts(url_col)
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row")
+    own = [c for c in df.columns if c.lower() not in ("host", "path", "rule", "verdict", "block_score")]
+    row = F.struct(*[F.col(f"`{c}`") for c in own]).alias("_row")
     parted = df.select(row, host.alias("host"), path.alias("path"))
     fits = []
     for rule in sorted(rules, key=len, reverse=True):
