@@ -144,5 +144,6 @@ def document_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    tables = learn_losses(documents.join(good, "doc_id", "left"), "good")
+    # Labels grow with the corpus, so they are not broadcast; hashing their few bytes spares sorting the texts.
+    tables = learn_losses(documents.join(good.hint("shuffle_hash"), "doc_id", "left"), "good")
     return score_difference(documents, tables).drop("text")
