@@ -1,262 +1,113 @@
-"""Multiclass boosted-tree classifier built from Spark ML stages.
+"""The breakdown classifier on Spark tables: fitting in tasks, scoring, saving and loading.
 
-MLlib's gradient-boosted trees are binary, so the classifier fits one
-``GBTClassifier`` per class (this class against the rest), all on the same
-assembled feature vector, and a last stage divides each class's probability
-by their sum and takes the most likely class. The fitted stages form one
-``PipelineModel``: it scores tables without targets, keeps the class list,
-and gives the same values after a save and a reload.
-
-String columns are categories (indexed, with a bucket for unseen or missing
-values); missing numbers are set below every real value, where the trees can
-split them off.
+The labelled cars are few next to the rides behind their features. A fit takes
+at most ``MAX_FIT_ROWS`` of them, so the rows can be sent to every task, and
+many fits run side by side, each as one task. Scoring is distributed over the
+table to score.
 """
 
 from __future__ import annotations
 
-import logging
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass
+import pickle
+from collections.abc import Callable, Iterator
 from functools import reduce
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-log = logging.getLogger(__name__)
+from fleetlens.model.booster import Booster, BoostParams, fit_booster
 
-INTERNAL = "_fl_"
-FEATURES_COL = f"{INTERNAL}features"
-MISSING_NUMBER = -1e30
-# Rows of assembled features per partition when fitting; small training sets
-# then run each boosting job as one task instead of many near-empty ones.
-ROWS_PER_PARTITION = 200_000
+#: Labelled rows that a fit uses at most; of more, a seeded hash of the key picks about so many in each class alike.
+MAX_FIT_ROWS = 50_000
 NOT_FEATURES = {"car_id", "car_set", "target_reg", "target_class", "split", "fold", "segment", "prediction"}
 
 
-@dataclass(frozen=True)
-class BoostParams:
-    """Settings of the boosted trees, in the terms of a candidate grid row."""
-
-    iterations: int = 300
-    depth: int = 3
-    learning_rate: float = 0.05
-    l2_leaf_reg: float = 3.0
-    border_count: int = 64
-    seed: int = 42
-
-    @classmethod
-    def from_row(cls, row: Row | dict) -> "BoostParams":
-        d = row.asDict() if isinstance(row, Row) else dict(row)
-        return cls(
-            iterations=int(d["iterations"]),
-            depth=int(d["depth"]),
-            learning_rate=float(d["learning_rate"]),
-            l2_leaf_reg=float(d["l2_leaf_reg"]),
-            border_count=int(d["border_count"]),
-            seed=int(d.get("seed") or 42),
-        )
-
-    def as_dict(self) -> dict:
-        return asdict(self)
-
-
 def feature_columns(df: DataFrame, exclude=NOT_FEATURES) -> tuple[list[str], list[str]]:
-    """(string columns, numeric columns) used as features."""
-    strings, numbers = [], []
-    for f in df.schema.fields:
-        if f.name in exclude or f.name.startswith(INTERNAL):
-            continue
-        if isinstance(f.dataType, T.StringType):
-            strings.append(f.name)
-        elif isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.BooleanType)):
-            numbers.append(f.name)
-    return strings, numbers
-
-
-def training_partitions(rows: int) -> int:
-    return max(1, -(-rows // ROWS_PER_PARTITION))
+    """(text columns, number columns) used as features."""
+    texts = [f.name for f in df.schema if f.name not in exclude and isinstance(f.dataType, T.StringType)]
+    numbers = [f.name for f in df.schema if f.name not in exclude and isinstance(f.dataType, (T.NumericType, T.BooleanType))]
+    return texts, numbers
 
 
-def fit_feature_stages(
-    df: DataFrame, strings: list[str], numbers: list[str], max_categories: int = 64
-) -> PipelineModel:
-    """Fit the feature preparation: indexers, missing-number fill and the assembler.
+def fit_rows(train: DataFrame, label: str = "target_class", key: str = "car_id", most: int = MAX_FIT_ROWS) -> pd.DataFrame:
+    """The labelled rows to fit on, at most about ``most``."""
+    labelled = train.where(F.col(label).isNotNull())
+    chance = F.pmod(F.xxhash64(F.lit(42), key), F.lit(1 << 30)) / float(1 << 30)
+    return labelled.where(chance < most / max(1, labelled.count())).toArrow().to_pandas()
 
-    A string column is a categorical feature when its values (plus the
-    unseen bucket) number at most ``min(max_categories, rows / 2)``; a column
-    with more values enters as its frequency-ordered index, since a tree's
-    categorical split cannot have more bins than there are rows.
-    """
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{INTERNAL}idx_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in strings
-    ]
-    fitted = list(Pipeline(stages=indexers).fit(df).stages) if indexers else []
-    limit = max(2, min(max_categories, df.count() // 2))
-    categorical = [c for c, m in zip(strings, fitted) if len(m.labels) + 1 <= limit]
-    ordinal = [c for c in strings if c not in categorical]
-    exprs = [
-        f"coalesce(nanvl(CAST(`{c}` AS DOUBLE), CAST(NULL AS DOUBLE)), {MISSING_NUMBER}) AS `{INTERNAL}num_{c}`"
-        for c in numbers
-    ] + [f"`{INTERNAL}idx_{c}` * 1.0 AS `{INTERNAL}ord_{c}`" for c in ordinal]
-    stages = list(fitted)
-    if exprs:
-        stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(exprs)} FROM __THIS__"))
-    inputs = (
-        [f"{INTERNAL}num_{c}" for c in numbers]
-        + [f"{INTERNAL}ord_{c}" for c in ordinal]
-        + [f"{INTERNAL}idx_{c}" for c in categorical]
-    )
-    stages.append(VectorAssembler(inputCols=inputs, outputCol=FEATURES_COL, handleInvalid="keep"))
-    return PipelineModel(stages=stages)
-
-
-def category_counts(prep: PipelineModel) -> int:
-    """The largest number of values of a categorical feature, unseen bucket included."""
-    inputs = set(prep.stages[-1].getInputCols())
-    sizes = [len(s.labels) + 1 for s in prep.stages if hasattr(s, "labels") and s.getOutputCol() in inputs]
-    return max(sizes, default=2)
 
+def in_tasks(spark: SparkSession, frame: pd.DataFrame, jobs: list, work: Callable, schema: str) -> DataFrame:
+    """Run ``work(frame, job)`` for every job as a task of its own; it returns rows of ``schema`` as a pandas table."""
+    rows = spark.sparkContext.broadcast(frame)
 
-class ClassProbabilities(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Turns the per-class probabilities into ``p_<class>`` columns summing to 1 and a ``prediction``.
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                yield work(rows.value, jobs[number])
 
-    The prediction is the class with the largest probability; ties go to the
-    first class in code-point order. Internal columns are dropped.
-    """
-
-    classes = Param(Params._dummy(), "classes", "class names in code-point order", typeConverter=TypeConverters.toListString)
+    return spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInPandas(run, schema)
 
-    def __init__(self, classes: list[str] | None = None):
-        super().__init__()
-        self._setDefault(classes=[])
-        if classes is not None:
-            self._set(classes=list(classes))
 
-    def getClasses(self) -> list[str]:
-        return self.getOrDefault(self.classes)
+def fit_classifier(train: DataFrame, params: BoostParams, label: str = "target_class", exclude=NOT_FEATURES) -> Booster:
+    """Fit the classifier on the labelled rows of ``train``."""
+    texts, numbers = feature_columns(train, exclude)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        classes = self.getClasses()
-        k = len(classes)
-        raw = [vector_to_array(F.col(f"{INTERNAL}prob_{i}"))[1] for i in range(k)]
-        total = reduce(lambda a, b: a + b, raw)
-        keep = [F.col(f"`{c}`") for c in dataset.columns if not c.startswith(INTERNAL) and c != "prediction"]
-        probs = [F.when(total > 0, r / total).otherwise(F.lit(1.0 / k)).alias(f"p_{c}") for r, c in zip(raw, classes)]
-        out = dataset.select(*keep, *probs)
-        best = F.greatest(*[F.col(f"p_{c}") for c in classes]) if k > 1 else F.col(f"p_{classes[0]}")
-        pick = reduce(
-            lambda acc, c: acc.when(F.col(f"p_{c}") == best, F.lit(c)),
-            classes[1:],
-            F.when(F.col(f"p_{classes[0]}") == best, F.lit(classes[0])),
-        )
-        cols = [c for c in out.columns if not c.startswith("p_")]
-        return out.select(*[F.col(f"`{c}`") for c in cols], pick.alias("prediction"), *[F.col(f"p_{c}") for c in classes])
+    def fit(frame: pd.DataFrame, job: BoostParams) -> pd.DataFrame:
+        return pd.DataFrame({"model": [pickle.dumps(fit_booster(frame, label, numbers, texts, job))]})
 
-
-def binary_booster(params: BoostParams, i: int, max_bins: int, validation_col: str | None) -> GBTClassifier:
-    g = GBTClassifier(
-        featuresCol=FEATURES_COL,
-        labelCol=f"{INTERNAL}y_{i}",
-        predictionCol=f"{INTERNAL}pred_{i}",
-        maxIter=params.iterations,
-        maxDepth=params.depth,
-        stepSize=params.learning_rate,
-        maxBins=max_bins,
-        seed=params.seed,
-        lossType="logistic",
-    )
-    g.setProbabilityCol(f"{INTERNAL}prob_{i}").setRawPredictionCol(f"{INTERNAL}raw_{i}")
-    if validation_col:
-        g.setValidationIndicatorCol(validation_col)
-    return g
+    return pickle.loads(in_tasks(train.sparkSession, fit_rows(train, label), [params], fit, "model binary").first()["model"])
 
 
-def with_class_targets(df: DataFrame, label: str, classes: list[str]) -> DataFrame:
-    return df.select("*", *[(F.col(label) == F.lit(c)).cast("double").alias(f"{INTERNAL}y_{i}") for i, c in enumerate(classes)])
+def model_classes(model: Booster) -> list[str]:
+    return model.classes
 
 
-def fit_boosters(
-    data: DataFrame,
-    params: BoostParams,
-    classes: list[str],
-    max_bins: int,
-    parallelism: int = 8,
-    validation_col: str | None = None,
-) -> list:
-    """Fit one binary booster per class on ``data`` (features and class targets), in parallel threads."""
-    def fit(i: int):
-        return binary_booster(params, i, max_bins, validation_col).fit(data)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(classes)))) as pool:
-        return list(pool.map(fit, range(len(classes))))
-
-
-def max_bins_for(params: BoostParams, prep: PipelineModel) -> int:
-    return max(params.border_count + 1, category_counts(prep))
-
-
-def distinct_classes(df: DataFrame, label: str) -> list[str]:
-    """Sorted class names; one row per class reaches the driver."""
-    return sorted(r[0] for r in df.select(label).distinct().collect() if r[0] is not None)
-
-
-def fit_classifier(
-    train: DataFrame,
-    params: BoostParams,
-    label: str = "target_class",
-    parallelism: int = 8,
-    validation_col: str | None = None,
-    exclude=NOT_FEATURES,
-) -> PipelineModel:
-    """Fit the multiclass classifier on the labelled rows of ``train``.
-
-    With ``validation_col`` (a boolean column), those rows are held out of
-    fitting and each class's boosting stops when their loss stops improving.
-    """
-    if params.l2_leaf_reg:
-        log.info("l2_leaf_reg=%s has no counterpart in Spark's boosted trees and is recorded only", params.l2_leaf_reg)
-    labelled = train.filter(F.col(label).isNotNull())
-    strings, numbers = feature_columns(labelled, set(exclude) | ({validation_col} if validation_col else set()))
-    prep = fit_feature_stages(labelled, strings, numbers)
-    classes = distinct_classes(labelled, label)
-    if len(classes) < 2:
-        raise ValueError(f"need at least two classes to train, found {classes}")
-    extra = [validation_col] if validation_col else []
-    data = with_class_targets(prep.transform(labelled).select(FEATURES_COL, label, *extra), label, classes)
-    data = data.repartition(training_partitions(labelled.count())).persist()
-    try:
-        boosters = fit_boosters(data, params, classes, max_bins_for(params, prep), parallelism, validation_col)
-    finally:
-        data.unpersist()
-    return PipelineModel(stages=list(prep.stages) + boosters + [ClassProbabilities(classes)])
-
-
-def model_classes(model: PipelineModel) -> list[str]:
-    return model.stages[-1].getClasses()
-
-
-def score(model: PipelineModel, df: DataFrame, drop=("target_class", "target_reg")) -> DataFrame:
+def score(model: Booster, df: DataFrame, drop=("target_class", "target_reg")) -> DataFrame:
     """Apply ``model`` to ``df`` after dropping target columns; adds prediction and p_<class>.
 
-    The model reads only its own feature columns, so any column kept (a
-    label kept for evaluation, say) passes through unchanged.
+    The prediction is the class with the largest probability, ties going to the
+    first in code-point order. Other columns pass through unchanged.
     """
-    present = [c for c in drop if c in df.columns]
-    return model.transform(df.drop(*present))
+    own = df.drop(*[c for c in drop if c in df.columns])
+    names = [*model.numbers, *model.texts]
+
+    @F.pandas_udf("array<double>")
+    def probabilities(features: pd.DataFrame) -> pd.Series:
+        return pd.Series(list(model.probabilities(features)))
+
+    found = own.withColumn("_found", probabilities(F.struct(*[F.col(f"`{c}`") for c in names])))
+    p = [F.col("_found")[i] for i in range(len(model.classes))]
+    best = reduce(lambda done, i: done.when(p[i] == F.array_max("_found"), F.lit(model.classes[i])), range(len(p)), F)
+    added = {"prediction", *(f"p_{c}" for c in model.classes)}
+    return found.select(
+        *[F.col(f"`{c}`") for c in own.columns if c not in added], best.alias("prediction"),
+        *[x.alias(f"p_{c}") for x, c in zip(p, model.classes)],
+    )
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    model.write().overwrite().save(path)
+def save_model(model: Booster, path: str) -> str:
+    """Save as three tables: classes, feature columns and trees. ``path`` must be new."""
+    spark = SparkSession.active()
+    spark.createDataFrame([(model.classes, model.start.tolist())], "classes array<string>, start array<double>").write.parquet(f"{path}/classes")
+    columns = [(i, c, b.tolist(), None) for i, (c, b) in enumerate(zip(model.numbers, model.borders))]
+    columns += [(len(columns) + i, c, None, list(k)) for i, (c, k) in enumerate(zip(model.texts, model.categories))]
+    spark.createDataFrame(columns, "position int, name string, borders array<double>, categories array<string>").write.parquet(f"{path}/columns")
+    trees = [(i, c.tolist(), k.tolist(), v.tolist()) for i, (c, k, v) in enumerate(zip(model.columns, model.cuts, model.leaves))]
+    spark.createDataFrame(trees, "tree int, columns array<int>, cuts array<int>, leaves array<array<double>>").write.parquet(f"{path}/trees")
     return path
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(path: str) -> Booster:
+    spark = SparkSession.active()
+    head = spark.read.parquet(f"{path}/classes").first()
+    columns = spark.read.parquet(f"{path}/columns").orderBy("position").collect()
+    trees = spark.read.parquet(f"{path}/trees").orderBy("tree").collect()
+    numbers, texts = [r for r in columns if r.borders is not None], [r for r in columns if r.borders is None]
+    return Booster(
+        head.classes, [r.name for r in numbers], [r.name for r in texts], [np.array(r.borders) for r in numbers],
+        [r.categories for r in texts], np.array(head.start), np.array([r["columns"] for r in trees]),
+        np.array([r.cuts for r in trees]), np.array([r.leaves for r in trees]),
+    )

@@ -1,128 +1,74 @@
-"""Cross-validated search over candidate settings of the classifier.
-
-Candidates that differ only in their number of rounds form a family; every
-(family, fold, class) booster is an independent Spark ML fit at the family's
-largest round count, and all of them are submitted together from a thread
-pool, so the cluster works on many fits at once. Each candidate is scored from
-the tree prefix of its family's fit. The feature vector is prepared once and
-shared by all fits.
+"""Cross-validated search over candidate settings, and the course of a fit round by round.
+
+Every (settings family, fold) is one Spark task. Candidates that differ only in
+their number of rounds form a family: boosting adds tree after tree, so the
+longest fit holds the shorter ones.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.model.classifier import (
-    FEATURES_COL,
-    NOT_FEATURES,
-    BoostParams,
-    ClassProbabilities,
-    binary_booster,
-    distinct_classes,
-    feature_columns,
-    fit_feature_stages,
-    max_bins_for,
-    training_partitions,
-    with_class_targets,
-)
-from fleetlens.model.staged import staged_predictions
-from fleetlens.operators.evaluation import label_metrics
+from fleetlens.model.booster import BoostParams, fit_booster
+from fleetlens.model.classifier import NOT_FEATURES, feature_columns, fit_rows, in_tasks
 from fleetlens.operators.sampling import stratified_folds
-from fleetlens.session import run_dir
 
 
 def candidate_grid(param_grid: DataFrame) -> list[tuple[int, BoostParams]]:
     """(candidate_id, settings) for each row of a candidate table; bounded by the candidates."""
-    rows = param_grid.orderBy("candidate_id").collect()
-    return [(int(r["candidate_id"]), BoostParams.from_row(r)) for r in rows]
+    return [(int(r["candidate_id"]), BoostParams.from_row(r)) for r in param_grid.orderBy("candidate_id").collect()]
 
 
 def cross_validate(
-    train: DataFrame,
-    candidates: list[tuple[int, BoostParams]],
-    label: str = "target_class",
-    key: str = "car_id",
-    folds: int = 3,
-    seed: int = 42,
-    parallelism: int = 8,
+    train: DataFrame, candidates: list[tuple[int, BoostParams]], label: str = "target_class", key: str = "car_id",
+    folds: int = 3, seed: int = 42,
 ) -> DataFrame:
     """Macro recall of every candidate on each held-out fold, their mean and rank.
 
-    Rank 1 is the largest mean; ties go to the lower candidate id.
-    Candidates that differ only in their number of iterations share one fit
-    per fold at the largest number: boosting is sequential and deterministic,
-    so the first N trees of that fit are the N-iteration model, and each
-    candidate is scored from its prefix.
+    Rank 1 is the largest mean; ties go to the lower candidate id. What a
+    category or a border is, each fit learns from its own training folds.
     """
     spark = train.sparkSession
-    labelled = stratified_folds(train.filter(F.col(label).isNotNull()), label, key, folds, seed)
-    strings, numbers = feature_columns(labelled, NOT_FEATURES | {"fold"})
-    prep = fit_feature_stages(labelled, strings, numbers)
-    classes = distinct_classes(labelled, label)
-    data = with_class_targets(prep.transform(labelled).select(key, label, "fold", FEATURES_COL), label, classes)
-    data = data.repartition(training_partitions(labelled.count())).persist()
-    try:
-        fold_train = {f: data.filter(F.col("fold") != f) for f in range(folds)}
-        fold_test = {f: data.filter(F.col("fold") == f) for f in range(folds)}
-        families: dict[BoostParams, list[tuple[int, BoostParams]]] = {}
-        for cid, p in candidates:
-            families.setdefault(replace(p, iterations=0), []).append((cid, p))
-        longest = {fam: replace(fam, iterations=max(p.iterations for _, p in members)) for fam, members in families.items()}
-        jobs = [(fam, f, i) for fam in families for f in range(folds) for i in range(len(classes))]
-
-        def fit(job):
-            fam, f, i = job
-            p = longest[fam]
-            return job, binary_booster(p, i, max_bins_for(p, prep), None).fit(fold_train[f])
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            fitted = dict(pool.map(fit, jobs))
-        scratch = run_dir(spark, "cv-boosters")
-
-        def evaluate(ff):
-            n, (fam, f) = ff
-            members = families[fam]
-            stages = list(prep.stages) + [fitted[(fam, f, i)] for i in range(len(classes))] + [ClassProbabilities(classes)]
-            preds = staged_predictions(
-                PipelineModel(stages=stages), fold_test[f], key, label, [p.iterations for _, p in members], f"{scratch}/{n}"
-            ).persist()
-            try:
-                out = {}
-                for cid, p in members:
-                    at = preds.filter(F.col("iterations") == p.iterations)
-                    out[(cid, f)] = label_metrics(at, label, "prediction").first()["recall"]
-                return out
-            finally:
-                preds.unpersist()
-
-        recalls = {}
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            pairs = list(enumerate((fam, f) for fam in families for f in range(folds)))
-            for part in pool.map(evaluate, pairs):
-                recalls.update(part)
-    finally:
-        data.unpersist()
-    rows = []
+    texts, numbers = feature_columns(train, NOT_FEATURES)
+    families: dict[BoostParams, list[tuple[int, int]]] = {}
     for cid, p in candidates:
-        per_fold = [float(recalls[(cid, f)]) for f in range(folds)]
-        rows.append((cid, p, per_fold, sum(per_fold) / folds))
-    ordered = sorted(rows, key=lambda r: (-r[3], r[0]))
-    rank = {r[0]: i + 1 for i, r in enumerate(ordered)}
-    out = [
-        (cid, p.iterations, p.depth, p.learning_rate, p.l2_leaf_reg, p.border_count, *per_fold, mean, rank[cid])
-        for cid, p, per_fold, mean in rows
-    ]
-    fold_cols = ", ".join(f"fold_{f} double" for f in range(folds))
-    schema = (
-        "candidate_id bigint, iterations bigint, depth bigint, learning_rate double, l2_leaf_reg double, "
-        f"border_count bigint, {fold_cols}, mean_cv_recall double, rank int"
+        families.setdefault(replace(p, iterations=0), []).append((cid, p.iterations))
+    jobs = [(family, members, fold) for family, members in families.items() for fold in range(folds)]
+
+    def held_out(frame: pd.DataFrame, job) -> pd.DataFrame:
+        family, members, fold = job
+        params = replace(family, iterations=max(n for _, n in members))
+        model = fit_booster(frame[frame["fold"] != fold], label, numbers, texts, params)
+        own = frame[frame["fold"] == fold]
+        parts = [pd.DataFrame({"candidate_id": [], "fold": [], "truth": [], "prediction": []})]
+        for rounds, p in enumerate(model.staged(own), 1):
+            parts += [
+                pd.DataFrame({"candidate_id": cid, "fold": fold, "truth": own[label], "prediction": np.array(model.classes)[p.argmax(axis=1)]})
+                for cid, n in members if n == rounds
+            ]
+        return pd.concat(parts[1:])
+
+    frame = fit_rows(stratified_folds(train, label, key, folds, seed), label, key)
+    predictions = in_tasks(spark, frame, jobs, held_out, "candidate_id bigint, fold int, truth string, prediction string")
+    recalls = (
+        predictions.groupBy("candidate_id", "fold", "truth").agg(F.avg((F.col("truth") == F.col("prediction")).cast("int")).alias("recall"))
+        .groupBy("candidate_id").pivot("fold", list(range(folds))).agg(F.avg("recall"))
+    )
+    names = [f"fold_{f}" for f in range(folds)]
+    settings = spark.createDataFrame(
+        [(cid, p.iterations, p.depth, p.learning_rate, p.l2_leaf_reg, p.border_count) for cid, p in candidates],
+        "candidate_id bigint, iterations bigint, depth bigint, learning_rate double, l2_leaf_reg double, border_count bigint",
     )
-    return spark.createDataFrame(out, schema)
+    scored = settings.join(recalls.toDF("candidate_id", *names), "candidate_id")
+    scored = scored.withColumn("mean_cv_recall", sum(F.col(n) for n in names) / folds)
+    order = Window.orderBy(F.desc("mean_cv_recall"), "candidate_id")
+    rows = scored.withColumn("rank", F.row_number().over(order))
+    return spark.createDataFrame(rows.collect(), rows.schema)
 
 
 def best_candidate(results: DataFrame, candidates: list[tuple[int, BoostParams]]) -> tuple[int, BoostParams]:
@@ -130,7 +76,40 @@ def best_candidate(results: DataFrame, candidates: list[tuple[int, BoostParams]]
     return next((cid, p) for cid, p in candidates if cid == best)
 
 
+def round_by_round(df: DataFrame, params: BoostParams, valid: str, label: str = "target_class", key: str = "car_id") -> DataFrame:
+    """Fit on rows where the column ``valid`` is false and follow each class on both sides after every round.
+
+    Columns: ``iteration, valid, class_label, cars, loss`` (sum of -ln p of the true class) and ``correct``.
+    """
+    texts, numbers = feature_columns(df, NOT_FEATURES | {valid})
+
+    def follow(frame: pd.DataFrame, job: BoostParams) -> pd.DataFrame:
+        model = fit_booster(frame[~frame[valid]], label, numbers, texts, job)
+        truth = pd.Index(model.classes).get_indexer(frame[label])
+        known = np.maximum(truth, 0)
+        parts = []
+        for rounds, p in enumerate(model.staged(frame), 1):
+            own = np.where(truth >= 0, p[np.arange(len(p)), known], 0)
+            rows = pd.DataFrame({
+                "valid": frame[valid].to_numpy(), "class_label": frame[label].to_numpy(), "cars": 1,
+                "loss": -np.log(np.maximum(own, 1e-300)), "correct": (p.argmax(axis=1) == truth).astype(int),
+            })
+            parts.append(rows.groupby(["valid", "class_label"], as_index=False).sum().assign(iteration=rounds))
+        return pd.concat(parts)[["iteration", "valid", "class_label", "cars", "loss", "correct"]]
+
+    schema = "iteration int, valid boolean, class_label string, cars bigint, loss double, correct bigint"
+    return in_tasks(df.sparkSession, fit_rows(df, label, key), [params], follow, schema)
+
+
+def losses_by_round(followed: DataFrame) -> DataFrame:
+    """``iteration, train_loss, valid_loss``: the mean loss of both sides after every round."""
+    mean = lambda side: F.sum(F.when(side, F.col("loss"))) / F.sum(F.when(side, F.col("cars")))
+    return followed.groupBy("iteration").agg(mean(~F.col("valid")).alias("train_loss"), mean(F.col("valid")).alias("valid_loss"))
+
+
 def as_records(spark: SparkSession, params: BoostParams, candidate_id: int | None = None) -> DataFrame:
     """The chosen settings as a one-row parameters record."""
-    row = {"candidate_id": candidate_id, **params.as_dict(), "loss_function": "MultiClass", "eval_metric": "MultiClass"}
-    return spark.createDataFrame([row])
+    return spark.createDataFrame(
+        [(candidate_id, *params.as_dict().values(), "MultiClass")],
+        "candidate_id bigint, iterations bigint, depth bigint, learning_rate double, l2_leaf_reg double, border_count bigint, loss_function string",
+    )

@@ -7,28 +7,20 @@ the lineage before the many small model-fitting jobs.
 
 from __future__ import annotations
 
-import threading
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import segment_of
-from fleetlens.model.classifier import (
-    BoostParams,
-    fit_classifier,
-    load_model,
-    model_classes,
-    save_model,
-    score,
+from fleetlens.model.booster import Booster, BoostParams
+from fleetlens.model.classifier import fit_classifier, load_model, model_classes, save_model, score
+from fleetlens.model.tuning import (
+    as_records, best_candidate, candidate_grid, cross_validate, losses_by_round, round_by_round,
 )
-from fleetlens.model.tuning import as_records, best_candidate, candidate_grid, cross_validate
 from fleetlens.operators.evaluation import enforce_quality_gate, metrics_report, quality_report
 from fleetlens.operators.joins import align_predictions
 from fleetlens.operators.sampling import stratified_folds, stratified_split
 from fleetlens.plans.features import build_features
-from fleetlens.session import run_dir
+from fleetlens.session import newest, remember, run_dir
 from fleetlens.sources.sinks import read_record, write_predictions, write_record
 from fleetlens.sources.tables import read_table
 
@@ -59,49 +51,21 @@ def read_params_record(spark: SparkSession, path: str) -> BoostParams:
     return BoostParams.from_row(read_record(spark, path).first())
 
 
-class ModelStore:
-    """Classifiers fitted in this session, by (tables, settings, segment), with their saved paths.
-
-    Scoring jobs load a saved model from storage; the store only avoids
-    fitting the same model twice in one session.
-    """
-
-    def __init__(self):
-        self._lock = threading.Lock()
-        self._entries: dict[tuple, tuple[str, PipelineModel]] = {}
-
-    def get(self, spark: SparkSession, base_dir: str, params: BoostParams, segment: str | None = None):
-        key = (base_dir, params, segment)
-        with self._lock:
-            if key in self._entries:
-                return self._entries[key]
-        feats = labelled_train_features(spark, base_dir)
-        if segment is not None:
-            feats = feats.filter(segment_of(F.col("car_type")) == segment)
-        model = fit_classifier(feats, params)
-        path = save_model(model, run_dir(spark, f"model-{segment or 'all'}"))
-        with self._lock:
-            self._entries[key] = (path, model)
-        return path, model
-
+def with_validation(df: DataFrame, seed: int = 42) -> DataFrame:
+    """Labelled cars with a boolean ``valid``, true for a stratified fifth of them."""
+    split = stratified_split(df, seed=seed, out="_split")
+    return split.withColumn("valid", F.col("_split") == "holdout").drop("_split")
 
-MODELS = ModelStore()
 
-# Tuning runs finished in this session, by raw-table folder: the folder holding
-# their params, metrics and model records.
-TUNED: dict[str, str] = {}
-# Models saved by refit_model in this session, by raw-table folder.
-REFITTED: dict[str, str] = {}
-
-
-def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
+def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tune over the candidate grid, refit the winner, report holdout metrics, save everything.
 
     A stratified holdout of ceil(0.2 n) labelled cars is set aside; candidates
     are scored by mean macro recall over three stratified folds of the other
-    cars; the winner is refit on those cars with early stopping on a
-    stratified validation part of them (never the holdout), then scored on the
-    holdout. Writes ``params``, ``metrics`` and ``model`` under ``out_dir``.
+    cars. A stratified fifth of those (never the holdout) finds the number of
+    rounds after which the winner no longer improves; it is then refit on all of
+    them and scored on the holdout. Writes ``params``, ``metrics`` and ``model``
+    under ``out_dir``, where later jobs of any process find them.
     """
     out_dir = out_dir or run_dir(spark, "tuning")
     feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
@@ -109,17 +73,18 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, p
     train = split.filter(F.col("split") == "train").drop("split")
     holdout = split.filter(F.col("split") == "holdout").drop("split")
     candidates = candidate_grid(read_table(spark, base_dir, "param_grid"))
-    cv = cross_validate(train, candidates, parallelism=parallelism)
+    cv = cross_validate(train, candidates)
     cid, best = best_candidate(cv, candidates)
-    inner = stratified_split(train, fraction=0.2, seed=43, out="_split")
-    inner = inner.withColumn("is_validation", F.col("_split") == "holdout").drop("_split")
-    model = fit_classifier(inner, best, validation_col="is_validation", parallelism=parallelism)
+    curve = losses_by_round(round_by_round(with_validation(train, seed=43), best, "valid"))
+    rounds = curve.orderBy("valid_loss", "iteration").first()["iteration"]
+    model = fit_classifier(train, best).cut_to(rounds)
     save_model(model, f"{out_dir}/model")
     metrics = metrics_report(score(model, holdout, drop=("target_reg",)))
     write_record(metrics, f"{out_dir}/metrics")
     write_record(as_records(spark, best, cid), f"{out_dir}/params")
+    remember(spark, base_dir, "params", f"{out_dir}/params")
+    remember(spark, base_dir, "model", f"{out_dir}/model")
     m = read_record(spark, f"{out_dir}/metrics").first()
-    TUNED[base_dir] = out_dir
     is_best = F.col("candidate_id") == F.lit(cid)
     return cv.select(
         "candidate_id", "iterations", "depth", "learning_rate", "l2_leaf_reg", "border_count", "mean_cv_recall",
@@ -128,45 +93,40 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, p
     )
 
 
-def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
+def grid_search(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cross-validated macro recall of every candidate on all labelled cars; the winner is refit and saved."""
     out_dir = out_dir or run_dir(spark, "grid-search")
     feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
     candidates = candidate_grid(read_table(spark, base_dir, "param_grid"))
-    results = cross_validate(feats, candidates, parallelism=parallelism)
+    results = cross_validate(feats, candidates)
     _, best = best_candidate(results, candidates)
-    save_model(fit_classifier(feats, best, parallelism=parallelism), f"{out_dir}/model")
+    save_model(fit_classifier(feats, best), f"{out_dir}/model")
     return results
 
 
-def refit_model(
-    spark: SparkSession, base_dir: str, params_path: str | None = None, model_path: str | None = None
-) -> DataFrame:
+def refit_model(spark: SparkSession, base_dir: str, params_path: str | None = None) -> DataFrame:
     """Fit on all labelled training cars with the saved settings and save the model for scoring.
 
-    The settings come from ``params_path``, else from a tuning run of this
-    session on the same tables (whose model is then replaced), else the
-    default candidate. Returns the refit model's in-sample prediction per
-    training car; later scoring jobs of the session load this model.
+    The settings come from ``params_path``, else from the newest tuning run on
+    the same tables, else the default candidate. Later scoring jobs use this
+    model. Returns its in-sample prediction per training car.
     """
-    if params_path is None and base_dir in TUNED:
-        params_path = f"{TUNED[base_dir]}/params"
-        model_path = model_path or f"{TUNED[base_dir]}/model"
+    params_path = params_path or newest(spark, base_dir, "params")
     params = read_params_record(spark, params_path) if params_path else default_params(spark, base_dir)
     feats = labelled_train_features(spark, base_dir)
-    if model_path:
-        save_model(fit_classifier(feats, params), model_path)
-        path = model_path
-    else:
-        path, _ = MODELS.get(spark, base_dir, params)
-    REFITTED[base_dir] = path
+    path = save_model(fit_classifier(feats, params), run_dir(spark, "model"))
+    remember(spark, base_dir, "model", path)
     scored = score(load_model(path), feats, drop=("target_reg",))
     return scored.select("car_id", "target_class", "prediction")
 
 
-def _scoring_model(spark: SparkSession, base_dir: str, model_path: str | None) -> PipelineModel:
-    """The given model, else the one refit in this session, else the default candidate's."""
-    path = model_path or REFITTED.get(base_dir) or MODELS.get(spark, base_dir, default_params(spark, base_dir))[0]
+def scoring_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> Booster:
+    """The given model, else the one that any process saved last for these tables, else a new one."""
+    path = model_path or newest(spark, base_dir, "model")
+    if path is None:
+        feats = labelled_train_features(spark, base_dir)
+        path = save_model(fit_classifier(feats, default_params(spark, base_dir)), run_dir(spark, "model"))
+        remember(spark, base_dir, "model", path)
     return load_model(path)
 
 
@@ -176,10 +136,14 @@ def batch_score(
     model_path: str | None = None,
     out_path: str | None = None,
     probabilities: bool = False,
+    cars: str = "test",
 ) -> DataFrame:
-    """Score car_test with the saved classifier and write one prediction per car, keyed by car_id."""
-    model = _scoring_model(spark, base_dir, model_path)
-    feats = build_features(spark, base_dir, outputs=("test",)).drop("car_set")
+    """Score a car table with the saved classifier and write one prediction per car, keyed by car_id.
+
+    ``cars`` is ``test`` (car_test), ``train`` or ``model_test``.
+    """
+    model = scoring_model(spark, base_dir, model_path)
+    feats = build_features(spark, base_dir, outputs=(cars,)).drop("car_set")
     scored = score(model, feats)
     cols = ["car_id", "prediction"] + ([f"p_{c}" for c in model_classes(model)] if probabilities else [])
     out_path = out_path or run_dir(spark, "predictions")
@@ -193,7 +157,7 @@ def batch_score_probabilities(spark: SparkSession, base_dir: str, model_path: st
 
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the gate cars with a fitted model, save it, load it, score again and compare."""
-    path, fitted = MODELS.get(spark, base_dir, default_params(spark, base_dir))
+    fitted = fit_classifier(labelled_train_features(spark, base_dir), default_params(spark, base_dir))
     feats = build_features(spark, base_dir, outputs=("model_test",)).drop("car_set")
     classes = model_classes(fitted)
     before = score(fitted, feats).select("car_id", "prediction", *[f"p_{c}" for c in classes])
@@ -210,9 +174,11 @@ SEGMENTS = ("elite", "common")
 
 def segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """One classifier per segment, each scoring the gate cars of its own segment."""
-    params = default_params(spark, base_dir)
-    with ThreadPoolExecutor(max_workers=len(SEGMENTS)) as pool:
-        paths = dict(zip(SEGMENTS, pool.map(lambda s: MODELS.get(spark, base_dir, params, s)[0], SEGMENTS)))
+    params, train = default_params(spark, base_dir), labelled_train_features(spark, base_dir)
+    paths = {
+        s: save_model(fit_classifier(train.filter(segment_of(F.col("car_type")) == s), params), run_dir(spark, f"model-{s}"))
+        for s in SEGMENTS
+    }
     feats = build_features(spark, base_dir, outputs=("model_test",)).drop("car_set")
     feats = feats.withColumn("segment", segment_of(F.col("car_type")))
     parts = []
@@ -226,24 +192,16 @@ def segment_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def end_to_end_model_run(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features, tuning, refit, scoring of the gate cars and the acceptance gate, in one run.
 
-    A tuning run already finished in this session for the same tables is
-    reused: its settings, metrics and model are copied into this run's
-    folder. The gate is reported as rows, not raised; ``enforce_quality_gate``
-    raises.
+    The gate is reported as rows, not raised; ``enforce_quality_gate`` raises.
     """
     out_dir = out_dir or run_dir(spark, "workflow")
     feats = build_features(spark, base_dir, f"{out_dir}/features")
-    tuned = TUNED.get(base_dir)
-    if tuned is None:
-        tune_model(spark, base_dir, f"{out_dir}/tuning")
-    else:
-        for record in ("params", "metrics"):
-            write_record(read_record(spark, f"{tuned}/{record}"), f"{out_dir}/tuning/{record}")
-        save_model(load_model(f"{tuned}/model"), f"{out_dir}/tuning/model")
+    tune_model(spark, base_dir, f"{out_dir}/tuning")
     params = read_params_record(spark, f"{out_dir}/tuning/params")
     train = feats.filter((F.col("car_set") == "train") & F.col("target_class").isNotNull()).drop("car_set")
     model = fit_classifier(train, params)
     save_model(model, f"{out_dir}/model")
+    remember(spark, base_dir, "model", f"{out_dir}/model")
     gate = feats.filter(F.col("car_set") == "model_test").drop("car_set")
     scored = score(load_model(f"{out_dir}/model"), gate)
     write_predictions(scored.select("car_id", "prediction"), f"{out_dir}/predictions")
@@ -282,34 +240,66 @@ def validation_curve(spark: SparkSession, base_dir: str, out_dir: str | None = N
     """Training and validation loss per boosting iteration; the model is kept at the best one.
 
     A stratified 20% of the labelled cars is the validation set and the rest
-    train the default candidate. The loss is the mean multiclass
-    cross-entropy of the normalised class probabilities after each
-    iteration. The model refit with the best iteration count (boosting is
-    deterministic, so it equals the full model truncated there) is saved
-    under ``out_dir``.
+    train the default candidate. The model as it stood after the iteration with
+    the lowest validation loss is saved under ``out_dir``.
     """
-    from dataclasses import replace
-
-    from fleetlens.model.staged import staged_losses
-
     out_dir = out_dir or run_dir(spark, "validation-curve")
     params = default_params(spark, base_dir)
-    feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
-    split = stratified_split(feats, seed=42).withColumn(
-        "set", F.when(F.col("split") == "holdout", F.lit("valid")).otherwise(F.lit("train"))
+    split = with_validation(labelled_train_features(spark, base_dir, f"{out_dir}/features"))
+    write_record(round_by_round(split, params, "valid"), f"{out_dir}/rounds")
+    curve = losses_by_round(read_record(spark, f"{out_dir}/rounds"))
+    best = curve.orderBy("valid_loss", "iteration").first()["iteration"]
+    save_model(fit_classifier(split.where("not valid").drop("valid"), params).cut_to(best), f"{out_dir}/model")
+    return curve.select(
+        F.col("iteration").cast("int").alias("iteration"), "train_loss", "valid_loss", (F.col("iteration") == best).alias("best")
     )
-    train = split.filter(F.col("set") == "train").drop("split", "set")
-    model = fit_classifier(train, params)
-    curve = staged_losses(model, split.drop("split"), "target_class", "set", f"{out_dir}/boosters")
-    wide = curve.groupBy("iteration").agg(
-        F.max(F.when(F.col("set") == "train", F.col("loss"))).alias("train_loss"),
-        F.max(F.when(F.col("set") == "valid", F.col("loss"))).alias("valid_loss"),
+
+
+def class_recall_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recall of each class on a stratified fifth of the labelled cars after every boosting iteration."""
+    split = with_validation(labelled_train_features(spark, base_dir))
+    sides = round_by_round(split, default_params(spark, base_dir), "valid").groupBy("iteration", "class_label")
+    held = lambda c: F.coalesce(F.sum(F.when(F.col("valid"), F.col(c))), F.lit(0))
+    return sides.agg(held("cars").alias("valid_cars"), held("correct").alias("_correct")).select(
+        "iteration", "class_label", "valid_cars", F.try_divide("_correct", "valid_cars").alias("recall")
+    )
+
+
+def scored_gate_cars(spark: SparkSession, base_dir: str) -> tuple[Booster, DataFrame]:
+    """The saved classifier, and the labelled gate cars with its predictions, written and paired by key."""
+    model = scoring_model(spark, base_dir)
+    path = run_dir(spark, "gate-predictions")
+    scored = batch_score(spark, base_dir, out_path=path, probabilities=True, cars="model_test")
+    truth = read_table(spark, base_dir, "model_test").select("car_id", "target_class").where("target_class is not null")
+    return model, truth.join(scored, "car_id")
+
+
+def gate_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class and overall, how the saved classifier does on the labelled gate cars, and whether it may be deployed."""
+    _, scored = scored_gate_cars(spark, base_dir)
+    known = read_table(spark, base_dir, "car_train").select("target_class").where("target_class is not null")
+    sides = (
+        scored.select(F.col("target_class").alias("class_label"), F.lit(1).alias("is"), F.lit(0).alias("said"), (F.col("target_class") == F.col("prediction")).cast("int").alias("right"))
+        .unionByName(scored.select(F.col("prediction").alias("class_label"), F.lit(0).alias("is"), F.lit(1).alias("said"), F.lit(0).alias("right")))
+        .unionByName(known.distinct().select(F.col("target_class").alias("class_label"), *[F.lit(0).alias(c) for c in ("is", "said", "right")]))
     )
-    rows = wide.collect()
-    best = min(rows, key=lambda r: (r["valid_loss"], r["iteration"]))["iteration"]
-    truncated = fit_classifier(train, replace(params, iterations=int(best))) if best < params.iterations else model
-    save_model(truncated, f"{out_dir}/model")
-    return wide.select(
-        F.col("iteration").cast("int").alias("iteration"), "train_loss", "valid_loss",
-        (F.col("iteration") == F.lit(int(best))).alias("best"),
+    classes = sides.groupBy("class_label").agg(F.sum("is").alias("cars"), F.sum("said").alias("predicted"), F.sum("right").alias("correct"))
+    classes = classes.withColumn("recall", F.try_divide("correct", "cars")).withColumn("f1", F.try_divide(2 * F.col("correct"), F.col("cars") + F.col("predicted")))
+    overall = classes.agg(F.try_divide(F.sum("correct"), F.sum("cars")).alias("accuracy"), F.avg("f1").alias("f1_macro"))
+    return classes.crossJoin(overall).withColumn("passed", F.coalesce((F.col("accuracy") >= 0.9) & (F.col("f1_macro") >= 0.8), F.lit(False)))
+
+
+def per_class_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per class and tenth of probability, the mean probability against how often the gate cars are of that class."""
+    model, scored = scored_gate_cars(spark, base_dir)
+    each = scored.select("target_class", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("class_label"), F.col(f"p_{c}").alias("p")) for c in model_classes(model)
+    ])).alias("own")).select("target_class", "own.*")
+    edges = F.array(*[F.lit(b / 10) for b in range(1, 10)])
+    each = each.withColumn("bin", F.size(F.filter(edges, lambda e: F.col("p") >= e)))
+    found = each.groupBy("class_label", "bin").agg(
+        F.count("*").alias("cars"), F.avg("p").alias("mean_probability"),
+        F.avg((F.col("target_class") == F.col("class_label")).cast("int")).alias("observed_frequency"),
     )
+    cells = spark.createDataFrame([(c, b) for c in model_classes(model) for b in range(10)], "class_label string, bin int")
+    return cells.join(found, ["class_label", "bin"], "left").fillna(0, ["cars"])

@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.model.classifier import BoostParams, fit_classifier, load_model, model_classes, save_model, score
-from fleetlens.model.staged import staged_losses
+from fleetlens.model.booster import BoostParams
+from fleetlens.model.classifier import fit_classifier, load_model, model_classes, save_model, score
+from fleetlens.model.tuning import losses_by_round, round_by_round
 from fleetlens.operators.evaluation import log_loss
 from fleetlens.plans import features, reports
 from fleetlens.session import run_dir
@@ -95,13 +96,12 @@ def test_unseen_category_and_missing_number_still_score(spark, small_model):
     assert r["prediction"] in model_classes(model)
 
 
-def test_staged_loss_ends_at_model_log_loss(spark, small_model):
+def test_last_round_has_the_models_log_loss(spark, small_model):
     feats, model = small_model
-    tagged = feats.withColumn("set", F.lit("train"))
-    curve = staged_losses(model, tagged, "target_class", "set", run_dir(spark, "test-stages"))
+    curve = losses_by_round(round_by_round(feats.withColumn("valid", F.lit(False)), BoostParams(iterations=4, depth=2, learning_rate=0.3), "valid"))
     last = curve.orderBy(F.desc("iteration")).first()
-    assert last["iteration"] == 4
-    assert last["loss"] == pytest.approx(log_loss(score(model, feats, drop=("target_reg",))).first()["log_loss"], rel=1e-9)
+    assert last["iteration"] == 4 and last["valid_loss"] is None
+    assert last["train_loss"] == pytest.approx(log_loss(score(model, feats, drop=("target_reg",))).first()["log_loss"], rel=1e-9)
 
 
 def test_odd_tables_run_through_the_feature_job(spark, odd_dir):
@@ -110,17 +110,17 @@ def test_odd_tables_run_through_the_feature_job(spark, odd_dir):
     assert out.count() == cars
 
 
-def test_prefix_predictions_equal_shorter_and_full_models(spark, small_model):
-    from fleetlens.model.staged import staged_predictions
-
+def test_a_model_cut_to_fewer_rounds_is_the_shorter_fit(small_model):
     feats, model = small_model
-    staged = staged_predictions(model, feats, "car_id", "target_class", [2, 4], run_dir(spark, "test-prefix"))
-    full = {r["car_id"]: r["prediction"] for r in score(model, feats).collect()}
-    at4 = {r["car_id"]: r["prediction"] for r in staged.filter("iterations = 4").collect()}
-    assert at4 == full
     short = fit_classifier(feats, BoostParams(iterations=2, depth=2, learning_rate=0.3))
-    at2 = {r["car_id"]: r["prediction"] for r in staged.filter("iterations = 2").collect()}
-    assert at2 == {r["car_id"]: r["prediction"] for r in score(short, feats).collect()}
+    rows = lambda m: sorted(tuple(r) for r in score(m, feats).select("car_id", *[f"p_{c}" for c in m.classes]).collect())
+    assert rows(model.cut_to(2)) == rows(short)
+
+
+def test_regularisation_changes_the_fit(small_model):
+    feats, model = small_model
+    strong = fit_classifier(feats, BoostParams(iterations=4, depth=2, learning_rate=0.3, l2_leaf_reg=300.0))
+    assert abs(strong.leaves).max() < abs(model.leaves).max() / 2
 
 
 def test_cross_validation_with_shared_prefixes(spark, small_model):
