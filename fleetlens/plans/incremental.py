@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fleetlens.operators.filters import ride_outlier_filter
 from fleetlens.operators.joins import union_car_sets
 from fleetlens.plans.features import CAR_OUTPUT_COLUMNS, FEATURES, repair_rollup, ride_rollup
-from fleetlens.session import run_dir
+from fleetlens.session import read_if_there, run_dir
 from fleetlens.sources.schemas import TARGET_COLUMNS
 from fleetlens.sources.sinks import write_parquet
 from fleetlens.sources.tables import read_cars, read_repairs, read_rides
@@ -30,27 +30,20 @@ def ride_batch(rides: DataFrame) -> DataFrame:
     return rides.withColumn("batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
 
 
-def applied_batches(spark: SparkSession, state_dir: str) -> set[str]:
-    try:
-        return {r[0] for r in spark.read.parquet(f"{state_dir}/_applied").select("batch").collect()}
-    except Exception:
-        return set()
+def applied_batches(spark: SparkSession, state_dir: str) -> dict[str, int]:
+    """Batches applied so far, with the number of rows that they had then."""
+    applied = read_if_there(spark, f"{state_dir}/_applied")
+    return {} if applied is None else dict(applied.groupBy("batch").agg(F.max("row_count")).collect())
 
 
-def _snapshot(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    try:
-        v = spark.read.parquet(f"{state_dir}/_snapshots").agg(F.max("version")).first()[0]
-    except Exception:
-        return None
-    return None if v is None else spark.read.parquet(f"{state_dir}/features/version={v}")
+def _version(spark: SparkSession, state_dir: str) -> int | None:
+    snapshots = read_if_there(spark, f"{state_dir}/_snapshots")
+    return None if snapshots is None else snapshots.agg(F.max("version")).first()[0]
 
 
-def _next_version(spark: SparkSession, state_dir: str) -> int:
-    try:
-        v = spark.read.parquet(f"{state_dir}/_snapshots").agg(F.max("version")).first()[0]
-    except Exception:
-        v = None
-    return 0 if v is None else v + 1
+def _snapshot(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    v = _version(spark, state_dir)
+    return None if v is None else spark.read.parquet(f"{state_dir}/features/version={v}")
 
 
 def _feature_types() -> dict[str, str]:
@@ -77,23 +70,37 @@ def apply_pending_batches(
     state_dir: str,
     max_batches: int | None = None,
 ) -> list[str]:
-    """Apply up to ``max_batches`` unapplied batches, oldest first; return the ones applied."""
+    """Apply up to ``max_batches`` batches with new rows, oldest first; return the ones applied.
+
+    A batch that has got more rows since it was applied is applied again as a
+    whole. Cars that the feature tables lack are added in every run.
+    """
     done = applied_batches(spark, state_dir)
     tagged = ride_batch(rides)
-    ride_batches = sorted(r[0] for r in tagged.select("batch").distinct().collect() if r[0] is not None)
-    pending = [b for b in [REPAIR_BATCH] + ride_batches if b not in done]
-    if max_batches is not None:
-        pending = pending[:max_batches]
-    if not pending:
-        return []
-    new_rides = ride_outlier_filter(tagged.filter(F.col("batch").isin(*pending)))
+    sizes = {r["batch"]: r["count"] for r in tagged.groupBy("batch").count().collect() if r["batch"] is not None}
+    sizes = {REPAIR_BATCH: repairs.count()} | dict(sorted(sizes.items()))
+    pending = [b for b, size in sizes.items() if size > done.get(b, -1)][:max_batches]
+    version = _version(spark, state_dir)
+    version = 0 if version is None else version + 1
+    days = [b for b in pending if b != REPAIR_BATCH]
+    loaded = F.col("ingested_at")
+    # The range of load times reaches the scan; the batch itself is computed from them.
+    wanted = tagged.filter((loaded >= F.lit(min(days)).cast("date")) & (loaded < F.date_add(F.lit(max(days)).cast("date"), 1))) if days else tagged.filter("false")
+    new_rides = ride_outlier_filter(wanted.filter(F.col("batch").isin(days)))
     # Contiguous batches per task: each task writes few batch folders, and a big batch spans several tasks.
     write_parquet(new_rides.repartitionByRange("batch", "car_id"), f"{state_dir}/ride_store", partition_by=["batch"])
     touched = new_rides.select("car_id")
     if REPAIR_BATCH in pending:
         write_parquet(repairs, f"{state_dir}/repair_store")
         touched = touched.unionByName(repairs.select("car_id"))
-    touched = touched.distinct()
+    known = _snapshot(spark, state_dir)
+    new_cars = union_car_sets(cars).select("car_id")
+    if known is not None:
+        new_cars = new_cars.join(known.select("car_id"), "car_id", "left_anti")
+        if not pending and new_cars.isEmpty():
+            return []
+    touched = touched.unionByName(new_cars).distinct()
+    touched = spark.read.parquet(write_parquet(touched, f"{state_dir}/touched/version={version}"))
 
     stacked = union_car_sets(cars)
     for name, dtype in TARGET_COLUMNS:
@@ -102,7 +109,7 @@ def apply_pending_batches(
     current = _snapshot(spark, state_dir)
     if current is None:
         current = _typed_features(stacked)
-    store = spark.read.parquet(f"{state_dir}/ride_store").join(touched, "car_id", "left_semi")
+    store = spark.read.schema(new_rides.schema).parquet(f"{state_dir}/ride_store").join(touched, "car_id", "left_semi")
     rollups = [ride_rollup(store)]
     if REPAIR_BATCH in done or REPAIR_BATCH in pending:
         stored_repairs = spark.read.parquet(f"{state_dir}/repair_store").join(touched, "car_id", "left_semi")
@@ -113,10 +120,9 @@ def apply_pending_batches(
     changed = _typed_features(changed)
     current = _typed_features(current)
     merged = current.join(changed.select("car_set", "car_id"), ["car_set", "car_id"], "left_anti").unionByName(changed)
-    version = _next_version(spark, state_dir)
     write_parquet(merged, f"{state_dir}/features/version={version}")
     spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{state_dir}/_snapshots")
-    spark.createDataFrame([(b,) for b in pending], "batch string").write.mode("append").parquet(f"{state_dir}/_applied")
+    spark.createDataFrame([(b, sizes[b]) for b in pending], "batch string, row_count bigint").write.mode("append").parquet(f"{state_dir}/_applied")
     return pending
 
 
