@@ -61,11 +61,11 @@ def clean_car_type(car_type: Column) -> Column:
 # 1-based positions of (year, month, day, hour, minute, second) in it; absent
 # parts are zero.
 RIDE_DATE_LAYOUTS = [
-    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2), "s": (18, 2)}),
-    (r"^\d{4}-\d{2}-\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2)}),
-    (r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}$", {"d": (1, 2), "M": (4, 2), "y": (7, 4), "h": (12, 2), "m": (15, 2)}),
+    (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2), "s": (18, 2)}),
+    (r"^\d{4}-\d{2}-\d{2}\z", {"y": (1, 4), "M": (6, 2), "d": (9, 2)}),
+    (r"^\d{2}\.\d{2}\.\d{4} \d{2}:\d{2}\z", {"d": (1, 2), "M": (4, 2), "y": (7, 4), "h": (12, 2), "m": (15, 2)}),
 ]
-REPAIR_DATE_LAYOUTS = [(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2)})]
+REPAIR_DATE_LAYOUTS = [(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}\z", {"y": (1, 4), "M": (6, 2), "d": (9, 2), "h": (12, 2), "m": (15, 2)})]
 # Ride times that carry a clock time (the date-only layout is left out).
 TIMED_RIDE_DATE_LAYOUTS = [RIDE_DATE_LAYOUTS[0], RIDE_DATE_LAYOUTS[2]]
 

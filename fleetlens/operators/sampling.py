@@ -24,10 +24,9 @@ def holdout_quotas(class_sizes: dict[str, int], fraction: float) -> dict[str, in
     """
     n = sum(class_sizes.values())
     h = math.ceil(fraction * n)
-    exact = {c: h * k / n for c, k in class_sizes.items()}
-    quotas = {c: math.floor(v) for c, v in exact.items()}
+    quotas = {c: h * k // n for c, k in class_sizes.items()}
     left = h - sum(quotas.values())
-    order = sorted(class_sizes, key=lambda c: (-(exact[c] - quotas[c]), -class_sizes[c], c))
+    order = sorted(class_sizes, key=lambda c: (-(h * class_sizes[c] % n), -class_sizes[c], c))
     for c in order[:left]:
         quotas[c] += 1
     return quotas

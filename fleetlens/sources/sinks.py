@@ -20,7 +20,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as UTF-8 CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
     return path
 
 
@@ -33,7 +33,7 @@ def write_predictions(df: DataFrame, path: str, key: str = "car_id", fmt: str =
 
 def write_record(df: DataFrame, path: str) -> str:
     """Store a small run record (parameters, metrics) as JSON lines."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return path
 
 

@@ -15,13 +15,20 @@ PANDAS_NULL_TOKENS = [
 ]
 
 
+FORMAT_SETTING = "spark.fleetlens.tableFormat"
+
+
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table from ``base_dir`` with its declared schema."""
-    schema = SCHEMAS[name]
+def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table from ``base_dir`` with its declared schema.
+
+    Without ``fmt``, the session setting ``spark.fleetlens.tableFormat`` decides
+    (``parquet`` or ``csv``), so every job runs on either kind of folder.
+    """
+    schema, fmt = SCHEMAS[name], fmt or spark.conf.get(FORMAT_SETTING, "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(table_path(base_dir, name, "parquet"))
     if fmt == "csv":
@@ -43,7 +50,7 @@ def read_csv(
     among numbers still comes out numeric.
     """
     tokens = PANDAS_NULL_TOKENS if null_tokens is None else null_tokens
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
     cleaned = raw.select(
         *[
             F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)

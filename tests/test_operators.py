@@ -19,10 +19,12 @@ from fleetlens.sources.tables import read_csv
 
 def test_spec_names_outputs_column_then_reducer(spark):
     df = spark.createDataFrame(
-        [("A", 10, 100), ("A", 20, 200), ("B", 30, 300), ("B", 40, 400)], "category string, value1 long, value2 long"
+        [("van-7", 12, 3.5, None), ("cab-2", 90, 8.0, 1), ("van-7", 45, 6.5, 2), ("van-7", 3, 2.0, 5)],
+        "plate string, minutes long, litres double, stops int",
     )
-    out = group_aggregate(df, ["category"], {"value1": "sum", "value2": "mean"}).orderBy("category").collect()
-    assert [tuple(r) for r in out] == [("A", 30, 150.0), ("B", 70, 350.0)]
+    out = group_aggregate(df, ["plate"], {"litres": ["max", "mean"], "stops": "count", "minutes": "median"})
+    assert out.columns == ["plate", "litres_max", "litres_mean", "stops_count", "minutes_median"]
+    assert {tuple(r) for r in out.collect()} == {("van-7", 6.5, 4.0, 2, 12.0), ("cab-2", 8.0, 8.0, 1, 90.0)}
 
 
 def test_reducers_skip_missing_values(spark):
@@ -280,3 +282,29 @@ def test_feature_tables_round_trip_through_csv(spark, sf_small, tmp_path):
     a = {r["car_id"]: r["ride_cost_mean"] for r in out.collect()}
     b = {r["car_id"]: r["ride_cost_mean"] for r in back.collect()}
     assert all((a[k] is None and b[k] is None) or abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_split_ties_go_to_the_larger_class():
+    assert holdout_quotas({"a": 2, "b": 6, "c": 7}, 0.2) == {"a": 0, "b": 1, "c": 2}
+    assert holdout_quotas({"a": 50, "b": 30, "c": 21}, 0.2) == {"a": 11, "b": 6, "c": 4}
+
+
+def test_a_final_line_break_makes_a_ride_date_invalid(spark):
+    df = spark.createDataFrame([("2025-03-01\n",), ("2025-03-01 10:00:00\n",), ("2025-03-01",)], "t string")
+    assert [r[0] is None for r in df.select(parse_ride_date(F.col("t"))).collect()] == [True, True, False]
+
+
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, tmp_path):
+    from fleetlens.sources.sinks import write_csv
+
+    rows = [('a "quoted" name', 1), ("with, comma", 2), ("two\nlines", 3), (None, 4)]
+    write_csv(spark.createDataFrame(rows, "model string, n long"), str(tmp_path / "cars"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "cars")).collect()), key=lambda r: r[1]) == rows
+
+
+def test_a_record_keeps_a_missing_metric(spark, tmp_path):
+    from fleetlens.sources.sinks import read_record, write_record
+
+    write_record(spark.createDataFrame([(None, 0.5)], "roc_auc double, accuracy double"), str(tmp_path / "metrics"))
+    row = read_record(spark, str(tmp_path / "metrics")).select("roc_auc", "accuracy").first()
+    assert tuple(row) == (None, 0.5)
