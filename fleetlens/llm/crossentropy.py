@@ -115,20 +115,17 @@ def score_difference(df: DataFrame, tables: LossTables, text_col: str = "text")
     """
     shared = df.sparkSession.sparkContext.broadcast(tables)
 
-    @F.pandas_udf("n_tokens bigint, target_loss double, background_loss double")
-    def score(text):
-        import pandas as pd
-
-        column = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string())], ["text"])
-        found = []
+    @F.arrow_udf("n_tokens bigint, target_loss double, background_loss double")
+    def score(text: pa.Array) -> pa.Array:
+        column = pa.RecordBatch.from_arrays([text], ["text"])
+        found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
         for _, texts in text_slices([column], text=0, limit=READ):
             cells, counts = ngram_cells(texts)
             owner = np.repeat(np.arange(len(counts)), counts)
             mean = lambda table: np.bincount(owner, table[cells], len(counts)) / np.maximum(1, counts)
-            found.append(pd.DataFrame({
-                "n_tokens": counts, "target_loss": mean(shared.value.target), "background_loss": mean(shared.value.background),
-            }))
-        return pd.concat(found) if found else pd.DataFrame({"n_tokens": [], "target_loss": [], "background_loss": []})
+            found.append((counts, mean(shared.value.target), mean(shared.value.background)))
+        columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "target_loss", "background_loss"])
 
     found = F.col("_losses")
     return df.withColumn("_losses", score(F.col(text_col).cast("string"))).select(

@@ -140,26 +140,24 @@ def identify_languages(df: DataFrame, known: Languages, text_col: str = "text")
     """
     shared = df.sparkSession.sparkContext.broadcast(known)
 
-    @F.pandas_udf("lang_pred string, lang_share double, lang_set array<string>, lang_gain double")
-    def identify(text):
-        import pandas as pd
-
+    @F.arrow_udf("lang_pred string, lang_share double, lang_set array<string>, lang_gain double")
+    def identify(text: pa.Array) -> pa.Array:
         names = np.array([*shared.value.names, UNKNOWN], object)
-        column = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string())], ["text"])
-        found = []
-        for _, texts in text_slices([column], text=0, limit=READ):
+        kinds = {"lang_pred": pa.string(), "lang_share": pa.float64(), "lang_set": pa.list_(pa.string()), "lang_gain": pa.float64()}
+        found = [pa.array([], pa.struct(kinds.items()))]
+        for _, texts in text_slices([pa.RecordBatch.from_arrays([text], ["text"])], text=0, limit=READ):
             shares, chosen, gain = shared.value.identify(texts)
             letters = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
             known_text = letters & chosen.any(axis=1)
             best = shares.argmax(axis=1) if len(names) > 1 else np.zeros(len(texts), int)
-            share = shares.max(axis=1, initial=0)
-            found.append(pd.DataFrame({
+            columns = {
                 "lang_pred": names[np.where(known_text, best, -1)],
-                "lang_share": np.where(known_text, np.minimum(share, 1), 0.0),
+                "lang_share": np.where(known_text, np.minimum(shares.max(axis=1, initial=0), 1), 0.0),
                 "lang_set": [list(names[:-1][c]) if k else [] for c, k in zip(chosen, known_text)],
                 "lang_gain": np.where(known_text, gain, 0.0),
-            }))
-        return pd.concat(found) if found else pd.DataFrame({"lang_pred": [], "lang_share": [], "lang_set": [], "lang_gain": []})
+            }
+            found.append(pa.StructArray.from_arrays([pa.array(columns[n], k) for n, k in kinds.items()], list(kinds)))
+        return pa.concat_arrays(found)
 
     found = F.col("_languages")
     return df.withColumn("_languages", identify(F.col(text_col).cast("string"))).select(

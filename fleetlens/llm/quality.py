@@ -133,13 +133,11 @@ def score_quality(df: DataFrame, net: Network, text_col: str = "text", out: str
     """``df`` with the probability of good quality in ``out``; null reads as empty, and empty texts get a score too."""
     shared = df.sparkSession.sparkContext.broadcast(net)
 
-    @F.pandas_udf("double")
-    def score(text):
-        import pandas as pd
-
-        column = pa.RecordBatch.from_arrays([pa.array(text, pa.large_string())], ["text"])
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        column = pa.RecordBatch.from_arrays([text], ["text"])
         parts = [shared.value.scores(texts) for _, texts in text_slices([column], text=0, limit=READ)]
-        return pd.Series(np.concatenate([np.zeros(0), *parts]))
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return df.withColumn(out, score(F.col(text_col).cast("string")))
 
