@@ -14,32 +14,43 @@ from fleetlens.llm.tables import written
 
 #: Documents below this probability of good quality go. It is low, as a lost clean document costs more than some junk.
 LEAST_QUALITY = 0.02
+#: Documents sent to Python at once; it bounds the text that each task holds.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language that the table's own labels teach."""
+    small_batches(spark)
     found = identify_languages(docs, learn_languages(docs))
     return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("lang_gain") > 0)).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the classifier doesn't take for junk; it learns from the table ``labels``."""
+    small_batches(spark)
     net = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return score_quality(docs, net).where(F.col("quality_score") >= LEAST_QUALITY).select(docs.columns)
 
 
 def no_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    small_batches(spark)
     return drop_repeats(docs)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     return drop_similar(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents that are left into sequences of 4096 tokens."""
+    small_batches(spark)
     return pack_documents(docs)
 
 
