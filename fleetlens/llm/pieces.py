@@ -27,6 +27,8 @@ from fleetlens.llm.tables import joined_text, list_offsets, running, text_slices
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
+#: Texts decoded at once.
+DECODED = 500
 #: Every space but the first of a run, and a space at the start or behind the escape itself.
 INNER_SPACE = regex.compile(f"(?<=[ {SPACE}]) |^ ")
 
@@ -162,14 +164,14 @@ def decode_ids(df: DataFrame, model: str, ids_col: str = "ids", out: str = "deco
     """
     name = shipped(df.sparkSession, model)
 
-    @F.pandas_udf("string")
-    def decode(ids):
-        import pandas as pd
-
-        arrays = [np.zeros(0, np.int32) if x is None else np.asarray(x, np.int32) for x in ids]
-        counts = np.array([len(x) for x in arrays], np.int64)
-        flat = np.concatenate([np.zeros(0, np.int32), *arrays])
-        return pd.Series(codec(SparkFiles.get(name)).decode(flat, counts), dtype=object)
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.string())]
+        for at in range(0, len(lists), DECODED):
+            part = lists.slice(at, DECODED)
+            counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+            found.append(pa.array(codec(SparkFiles.get(name)).decode(part.flatten().to_numpy(), counts), pa.string()))
+        return pa.concat_arrays(found)
 
     return df.withColumn(out, decode(F.col(ids_col)))
 
