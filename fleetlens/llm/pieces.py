@@ -29,6 +29,8 @@ SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 #: Texts decoded at once.
 DECODED = 500
+#: Bytes of text encoded at once.
+ENCODED = 4 << 20
 #: Every space but the first of a run, and a space at the start or behind the escape itself.
 INNER_SPACE = regex.compile(f"(?<=[ {SPACE}]) |^ ")
 
@@ -147,7 +149,7 @@ def encode_texts(df: DataFrame, model: str, id_col: str = "doc_id", text_col: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(SparkFiles.get(name))
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=ENCODED):
             ids, counts = own.encode(texts)
             lists = pa.ListArray.from_arrays(running(counts).astype(np.int32), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([rows.column(0), lists], ["id", "ids"])
