@@ -19,8 +19,9 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as UTF-8 CSV with a header, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)
+    """Write ``df`` as UTF-8 CSV with a header, replacing earlier output. White space and microseconds are kept."""
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    df.write.mode("overwrite").options(header=True, encoding="UTF-8", escape='"', **kept).csv(path)
     return path
 
 

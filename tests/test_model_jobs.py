@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlens.plans import training
+from fleetlens.plans import selection, training
 
 GRID = [(1, 3, 1, 0.3, 3.0, 16), (2, 5, 2, 0.3, 3.0, 16), (5, 6, 2, 0.3, 1.0, 16)]
 
@@ -98,7 +98,7 @@ def test_whole_workflow_gate_and_calibration(spark, tables):
 STEP = """
 import sys
 from pyspark.sql import SparkSession
-from fleetlens.plans import training
+from fleetlens.plans import selection, training
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.checkpoint.dir", sys.argv[1]).config("spark.sql.shuffle.partitions", "2").getOrCreate())
 print("FOUND", training.{step}(spark, sys.argv[2]).count(), training.newest(spark, sys.argv[2], "model"))
@@ -112,3 +112,24 @@ def test_each_step_finds_what_another_process_saved(tables, tmp_path):
         assert done.returncode == 0, done.stderr[-2000:]
         models.append(done.stdout.rpartition("FOUND")[2].split()[1])
     assert models[0] != models[1] == models[2] == models[3]
+
+
+def test_feature_sets_are_compared_on_all_labelled_cars(spark, tables):
+    found = {r.feature_set: r for r in selection.feature_set_trial(spark, tables).collect()}
+    assert {name: r.features for name, r in found.items()} == {"base": 30, "riders": 37, "driving": 34, "all": 41}
+    assert found["base"].gain == 0
+    for r in found.values():
+        assert all(0 <= r[f"fold_{f}"] <= 1 for f in range(3))
+        assert r.gain == pytest.approx(r.mean_cv_recall - found["base"].mean_cv_recall)
+
+
+def test_importance_of_every_feature(spark, tables, monkeypatch):
+    found = selection.feature_importance(spark, tables).collect()
+    assert len(found) == 30 and len({r.baseline_recall for r in found}) == 1
+    assert [r["rank"] for r in found] == list(range(1, 31))
+    assert [r.feature for r in sorted(found, key=lambda r: (-r.importance, r.feature))] == [r.feature for r in found]
+    assert all(0 <= r.permuted_recall <= 1 for r in found) and found[0].importance > 0
+    assert selection.feature_importance(spark, tables).collect() == found
+    monkeypatch.setattr(selection, "EXCHANGED", 5)
+    blocks = selection.feature_importance(spark, tables).collect()
+    assert len(blocks) == 30 and blocks[0].baseline_recall == found[0].baseline_recall
