@@ -249,5 +249,6 @@ def packed_documents(spark: SparkSession, sf_dir: str, model: str | None = None)
 
 
 def pack_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
+    """Encode and pack whole texts; the pieces are written in between, so that no task holds an encoder and bins."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
-    return pack(token_pieces(documents, model)).withColumnRenamed("id", "doc_id")
+    return pack(written(token_pieces(documents, model), "pieces")).withColumnRenamed("id", "doc_id")
