@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,7 +14,9 @@ from pyspark.sql import functions as F
 
 from fleetlens.session import run_dir
 
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
+#: The parameter of glibc's mallopt that sets from which size on memory is taken from, and given back to, the system directly.
+MMAP_THRESHOLD = -3
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +30,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@functools.cache
+def free_arrays_at_once() -> None:
+    """Let this process give the memory of large arrays back when they go.
+
+    Python workers outlive their tasks, and else keep the most they ever used.
+    """
+    set_option = getattr(ctypes.CDLL(None), "mallopt", None)
+    if set_option:
+        set_option(MMAP_THRESHOLD, 1 << 20)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], text: int = 1, limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -33,6 +48,7 @@ def text_slices(
 
     Yields the rows and their texts, null as empty. A longer text comes alone, whole.
     """
+    free_arrays_at_once()
     for batch in batches:
         texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
@@ -42,6 +58,7 @@ def text_slices(
             stop = max(at + 1, int(np.searchsorted(ends, before + limit, side="right")))
             yield batch.slice(at, stop - at), texts.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def list_offsets(lists: pa.Array) -> np.ndarray:
