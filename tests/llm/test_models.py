@@ -78,7 +78,7 @@ def test_licences(spark):
     cases = {
         "MIT License, mit license": (4, 2, 0, 2, "mit", "mit"),
         "Licensed under the Apache License, Version 2.0 or later": (10, 1, 3, 3, "apache", "apache,apache-2.0"),
-        "the gnu lesser general public license v2 1": (8, 1, 3, 3, "gpl", "gpl"),
+        "the gnu lesser general public license v2 1": (8, 1, 3, 3, "gpl", "gpl,lgpl-2.1"),
         "GNU Lesser General Public License version 2.1": (8, 1, 2, 2, "gpl", "gpl,lgpl-2.1"),
         "SPDX-License-Identifier: BSD-3-Clause": (6, 0, None, None, "", "bsd-3-clause"),
         "É mit\nlicense É mit licenses": (6, 1, 1, 1, "mit", "mit"),
@@ -89,6 +89,30 @@ def test_licences(spark):
     assert {r.text: tuple(r[c] for c in columns) for r in found.collect()} == cases
 
 
+def test_licences_by_identifier_and_by_sentence(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+    cases = {
+        "This work is licensed under the GNU General Public License, version 3.": "gpl,gpl-3.0",
+        "Released under the MIT License.": "mit",
+        "Licensed under the Apache License, Version 2.0.": "apache,apache-2.0",
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "It is GPL-3.0 code": "gpl-3.0", "a GPLv3 library": "gpl-3.0", "LGPL v2.1+": "lgpl-2.1", "Beerware License": "beerware",
+        "the Expat licence": "mit", "License: MIT": "mit", "Released under ISC": "isc", "3-clause BSD license": "bsd-3-clause",
+        "https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa-4.0",
+        f"{grant} and associated documentation files": "mit",
+        f"{grant}, associated documentation and/or data": "upl-1.0",
+        f"{bsd}.": "bsd",
+        f"{bsd} provided that: 1. x. Neither the name of y may be used to endorse or promote products": "bsd-3-clause",
+        "GNU General Public License as published by the Free Software Foundation, either version 2 of the License": "gpl,gpl-2.0",
+        "Fahrt mit 0 Fehlern, EPL 2-0, zlib and MIT": "",
+    }
+    for label, *_ in licences.LICENSES:
+        cases |= {f"SPDX-License-Identifier: {label}": label, f"It is available under {label.upper()}.": label}
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in cases], "text string"))
+    assert {r.text: r.labels for r in found.collect()} == cases
+
+
 def test_licences_of_odd_rows(odd_documents, no_documents):
     found = licences.scan_licences(odd_documents)
     assert found.columns.count("score") == 1 and found.where("labels = '' and score = 0").count() == odd_documents.count()
