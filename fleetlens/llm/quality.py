@@ -19,7 +19,7 @@ from fleetlens.llm.shingles import raw_bytes
 from fleetlens.llm.tables import text_slices
 
 #: Bytes per chunk (the next begins half a chunk on), bytes a filter spans, and from one of its places to the next.
-CHUNK, SPAN, STRIDE = 256, 8, 4
+CHUNK, SPAN, STRIDE = 256, 8, 1
 FILTERS = 12
 #: Labelled documents of each class that a fit learns from, at most.
 FIT_ROWS = 1000

@@ -56,6 +56,20 @@ def test_the_whole_text_counts_for_quality():
     assert counts.tolist() == [7, 1, 1] and (rows[6] == ord("x")).sum() == 1000 - 6 * 128 and rows[7].sum() == 0
 
 
+def test_a_leading_byte_hardly_moves_the_quality():
+    import pyarrow as pa
+
+    # Made-up texts: good ones have words, bad ones signs.
+    rng = np.random.default_rng(3)
+    make = lambda words: " ".join(rng.choice(words, 12))
+    texts = [make([["garden", "river", "house", "tree"], ["$$$", "win!!", "###", "%%"]][i % 2]) for i in range(200)]
+    net = quality.fit_network(texts, np.arange(200) % 2 == 0)
+    plain, moved = (net.scores(pa.array([start + t for t in texts], pa.large_string())) for start in ("", " "))
+    inner = net.answers(quality.chunks(pa.array(texts, pa.large_string()))[0]).max(axis=1)
+    later = net.answers(quality.chunks(pa.array([" " + t for t in texts], pa.large_string()))[0]).max(axis=1)
+    assert np.abs(plain - moved).max() < 0.05 and (later >= inner - 1e-4).mean() > 0.95
+
+
 def test_losses_follow_the_target(spark, odd_documents, no_documents):
     rows = [(i, ["abab abab ", "xyxy xyxy "][i % 2] * 20, i % 2 == 0) for i in range(20)] + [(99, None, None), (98, "", True)]
     df = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
