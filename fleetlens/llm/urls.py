@@ -37,8 +37,11 @@ month earth north south truth health wealth breath them thesis theme fish dish s
 thirst first worst entry enter present patent content inner dinner tent hint print mint rent her herd heron error terror mirror
 ingest singer ringing evening morning string spring thing nothing something reed greed agreed red bread tread are area care ethos
 """.split()
-#: Every name stands in each of these addresses, so that they tell nothing.
-ADDRESSES = ["http://{}.example.com/en/1204.html", "https://www.{}.example.org/fr/77/", "http://m.{}.example.net/de/5?page=2", "https://blog.{}.example/"]
+#: Every name stands in each of these addresses, as a site and as a part of the path, so that only the names tell.
+ADDRESSES = [
+    "http://{}.example.com/en/1204.html", "https://www.{}.example.org/fr/77/", "http://m.{}.example.net/de/5?page=2", "https://blog.{}.example/",
+    "http://shop.example.com/{}/12", "https://www.example.org/en/{}.html", "http://example.net/{}", "https://blog.example/2024/{}/index.html",
+]
 FEATURES = 1 << 18
 
 
@@ -68,7 +71,7 @@ def featured(df: DataFrame, host: Column, path: Column) -> DataFrame:
 
 
 def learn_urls(spark: SparkSession, blocked: list[str] = BLOCKED, allowed: list[str] = ALLOWED) -> LogisticRegressionModel:
-    """Fit the classifier on addresses of sites to block and to allow."""
+    """Fit the classifier on addresses whose site or path is to block or to allow."""
     sites = [(site, 1.0) for site in blocked] + [(site, 0.0) for site in allowed]
     rows = [(address.format(site), label) for site, label in sites for address in ADDRESSES]
     table = spark.createDataFrame(rows, "url string, label double").coalesce(1)

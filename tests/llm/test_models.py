@@ -141,6 +141,8 @@ def test_url_rules_and_classifier(spark):
         "http://example.com/de/": ("example.com", "/de/", "example.com/de/", "block"),
         "http://x.org/fr/a#b/?": ("x.org", "/fr/a", "org/fr/", "allow"),
         "http://free-casino.example.com/en/9": ("free-casino.example.com", "/en/9", None, "block"),
+        "http://shop.example.org/online-casino/win": ("shop.example.org", "/online-casino/win", None, "block"),
+        "http://shop.example.org/garden/roses": ("shop.example.org", "/garden/roses", None, "allow"),
         "ftp": ("", "", None, "allow"), "": ("", "", None, "allow"), None: ("", "", None, "allow"),
         "http://h?a://b/c": ("h", "", None, "allow"),
     }
