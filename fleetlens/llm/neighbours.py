@@ -1,7 +1,8 @@
 """Nearest vectors by an adaptive scan of their dimensions.
 
 Vectors are dealt to the list of their nearest centre, and each query probes the
-lists whose centres are nearest. Within a list, randomly rotated vectors are
+lists whose centres are nearest, and further ones until they hold enough
+vectors. Within a list, randomly rotated vectors are
 compared a block of columns at a time: after each block, a hypothesis test on
 the partial distance abandons candidates that are almost surely farther than
 the neighbours already known. Distances of the survivors are exact.
@@ -126,17 +127,29 @@ def nearest_vectors(
     fitted = fit_index(_matrix(sample, width), min(MOST_LISTS, int(np.ceil(np.sqrt(total)))), count)
     index = spark.sparkContext.broadcast(fitted)
 
+    def place(batches):
+        for batch in batches:
+            lists, sizes = np.unique(index.value.nearest(_matrix(batch.column(0), width), 1), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"list": lists, "size": sizes})
+
+    held = rows.select("vector").mapInArrow(place, "list bigint, size bigint").groupBy("list").agg(F.sum("size").alias("size")).toArrow()
+    filled = np.zeros(len(fitted.centres), np.int64)
+    filled[held["list"].to_numpy()] = held["size"].to_numpy()
+
     def deal(batches):
         for batch in batches:
             own = index.value
             vectors = _matrix(batch.column(1), width)
             asks = batch.column(2).fill_null(False).to_numpy(zero_copy_only=False)
             lists = own.nearest(vectors, 1)[:, 0]
-            probed = own.nearest(vectors[asks], own.probes)
-            take = np.concatenate([np.arange(len(vectors)), np.repeat(np.flatnonzero(asks), probed.shape[1])])
+            order = own.nearest(vectors[asks], len(own.centres))
+            # A list is probed if it is among the nearest, or those before it hold too few vectors besides the query.
+            before = np.cumsum(filled[order], axis=1) - filled[order]
+            probed = (np.arange(order.shape[1]) < own.probes) | (before <= count)
+            take = np.concatenate([np.arange(len(vectors)), np.repeat(np.flatnonzero(asks), probed.sum(axis=1))])
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0).take(pa.array(take)), "vector": batch.column(1).take(pa.array(take)),
-                "asks": np.arange(len(take)) >= len(vectors), "list": np.concatenate([lists, probed.ravel()]),
+                "asks": np.arange(len(take)) >= len(vectors), "list": np.concatenate([lists, order[probed]]),
             })
 
     dealt = rows.mapInArrow(deal, f"id {kind}, vector array<double>, asks boolean, list bigint")

@@ -171,6 +171,16 @@ def test_nearest_vectors(spark):
     assert len(found) == 300 and hit >= 0.9 * 300
 
 
+def test_outliers_have_all_their_neighbours(spark):
+    rng = np.random.default_rng(4)
+    dense = np.repeat(rng.normal(size=(20, 16)) * 10, 50, axis=0) + rng.normal(size=(1000, 16)) / 100
+    far = rng.normal(size=(5, 16)) * 1000
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([dense, far]))]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(df, F.col("vec_id") >= 995).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(995, 1005), 10)
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(few, F.col("vec_id") < 2).orderBy("query_id", "rank").collect()
