@@ -12,8 +12,8 @@ from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.quality import learn_quality, score_quality
 from fleetlens.llm.tables import written
 
-#: Documents below this probability of good quality go. It is low, as a lost clean document costs more than some junk.
-LEAST_QUALITY = 0.02
+#: Documents below this probability of good quality go: all that the classifier predicts to be junk.
+LEAST_QUALITY = 0.5
 #: Documents sent to Python at once; it bounds the text that each task holds.
 BATCH_ROWS = 1000
 
