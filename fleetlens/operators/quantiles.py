@@ -1,14 +1,10 @@
-"""Exact quantiles of whole columns without gathering a column in one task.
-
-Selection by histogram refinement: for every wanted rank, keep a value
-interval known to hold it and the number of values below the interval. Each
-pass counts the values inside every interval in equal-width buckets (with
-each bucket's extremes), and the interval shrinks to the extremes of the
-bucket holding the rank. Once an interval holds few values they are read on
-the driver and the rank is picked directly; an interval whose values are all
-equal is resolved at once. What a pass brings to the driver is bounded by
-groups x ranks x buckets, and the table of intervals joined to the data is
-bounded the same way, which keeps it small enough to broadcast.
+"""Exact quantiles of any number of groups, however large, in bounded memory.
+
+Equal values of a group are first counted together, before the shuffle. The
+counts then get the number of rows before them from a running sum that is
+cut into buckets of neighbouring values, so that neither a group nor a column is
+sorted in one task, and a task holds no more than one row at a time. The wanted
+ranks are picked by comparing positions.
 
 Quantiles are linear interpolations at position p * (n - 1) of the sorted
 values, like numpy's default and DuckDB's ``quantile_cont``.
@@ -16,114 +12,57 @@ values, like numpy's default and DuckDB's ``quantile_cont``.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
-COLLECT_LIMIT = 20000
-MAX_GROUPS = 10000
-
-
-def _pick(values: list[float], rank: int) -> float:
-    return sorted(values)[rank]
-
-
-def exact_quantiles(
-    long: DataFrame,
-    group: str,
-    value: str,
-    probs: list[float],
-    buckets: int = BUCKETS,
-    collect_limit: int = COLLECT_LIMIT,
-    stats: list[tuple] | None = None,
-) -> dict:
-    """{group value: [quantile per prob]} over the non-NULL ``value`` of each group.
-
-    Groups without values are left out. Meant for few groups (columns,
-    series); above ``MAX_GROUPS`` groups Spark's exact percentile aggregate is
-    used. ``stats``, when the caller has them, are (group, count, min, max)
-    of the present values and save one pass.
-    """
-    spark = long.sparkSession
-    vals = long.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("v"))
-    vals = vals.filter(F.col("v").isNotNull())
-    if stats is None:
-        rows = vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-        stats = [(r["g"], r["n"], r["lo"], r["hi"]) for r in rows]
-    stats = [dict(g=str(g), n=n, lo=lo, hi=hi) for g, n, lo, hi in stats if n]
-    if len(stats) > MAX_GROUPS:
-        rows = vals.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()
-        return {r["g"]: list(r["q"]) for r in rows}
-    found: dict[tuple, float] = {}
-    state: dict[tuple, tuple[float, float, int]] = {}
-    wanted = {}
-    for r in stats:
-        n = r["n"]
-        ranks = set()
-        for p in probs:
-            pos = p * (n - 1)
-            ranks.update({math.floor(pos), math.ceil(pos)})
-        wanted[r["g"]] = (n, sorted(ranks))
-        for k in ranks:
-            if r["lo"] == r["hi"]:
-                found[(r["g"], k)] = r["lo"]
-            else:
-                state[(r["g"], k)] = (r["lo"], r["hi"], 0)
-    while state:
-        # Ranks whose intervals coincide (all of them, in the first pass) share one count.
-        distinct = sorted({(g, lo, hi) for (g, _), (lo, hi, _) in state.items()})
-        ids = {iv: i for i, iv in enumerate(distinct)}
-        intervals = spark.createDataFrame(
-            [(i, g, lo, hi) for (g, lo, hi), i in ids.items()], "iv long, g string, lo double, hi double"
-        )
-        inside = vals.join(F.broadcast(intervals), "g").filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        width = (F.col("hi") - F.col("lo")) / buckets
-        b = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(buckets - 1)).cast("int")
-        counts = (
-            inside.groupBy("iv", b.alias("b"))
-            .agg(F.count("v").alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-            .collect()
-        )
-        per_interval: dict[int, list] = {}
-        for r in counts:
-            per_interval.setdefault(r["iv"], []).append((r["b"], r["c"], r["bmin"], r["bmax"]))
-        per_target = {t: per_interval.get(ids[(t[0], lo, hi)], []) for t, (lo, hi, _) in state.items()}
-        to_collect = []
-        nxt = {}
-        for t, (lo, hi, below) in state.items():
-            g, k = t
-            acc = below
-            for bucket, c, bmin, bmax in sorted(per_target.get(t, [])):
-                if acc + c > k:
-                    if bmin == bmax:
-                        found[t] = bmin
-                    elif c <= collect_limit:
-                        to_collect.append((g, k, bmin, bmax, acc))
-                    else:
-                        nxt[t] = (bmin, bmax, acc)
-                    break
-                acc += c
-        if to_collect:
-            ranges = spark.createDataFrame(to_collect, "g string, k long, lo double, hi double, below long")
-            picked = (
-                vals.join(F.broadcast(ranges), "g")
-                .filter((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-                .groupBy("g", "k", "below")
-                .agg(F.collect_list("v").alias("vs"))
-                .collect()
-            )
-            for r in picked:
-                found[(r["g"], r["k"])] = _pick(r["vs"], r["k"] - r["below"])
-        state = nxt
-    out = {}
-    for g, (n, _) in wanted.items():
-        qs = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_k, hi_k = math.floor(pos), math.ceil(pos)
-            a, c = found[(g, lo_k)], found[(g, hi_k)]
-            qs.append(a + (pos - lo_k) * (c - a))
-        out[g] = qs
-    return out
+from fleetlens.operators.ranking import preceding_sum
+
+#: Buckets for every e-fold of magnitude: a bucket's values differ by 0.4 percent at most.
+STEPS = 256
+
+
+def value_bucket(value: Column) -> Column:
+    """An order-preserving bucket of any number, infinite ones included."""
+    size = F.floor((F.least(F.ln(F.abs(value)), F.lit(710.0)) + 746) * STEPS)
+    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value).cast("long") * (1 + size))
+
+
+def ranked_values(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Each distinct present value of a group, as a double, with its ``rows`` and the rows ``before`` it."""
+    number = F.col(value).cast("double")
+    present = df.select(*groups, number.alias(value)).where(F.col(value).isNotNull() & ~F.isnan(value))
+    counts = present.groupBy(*groups, value).agg(F.count("*").alias("rows"))
+    return preceding_sum(counts, groups, [F.col(value)], value_bucket(F.col(value)), F.col("rows"), "before")
+
+
+def grouped_quantiles(df: DataFrame, groups: list[str], value: str, probs: list[float], out: str = "quantiles") -> DataFrame:
+    """One row per group with present values: the group and an array of its quantiles at ``probs``. Groups with a null key are left out."""
+    ranked = ranked_values(df, groups, value)
+    sizes = ranked.groupBy(*groups).agg(F.sum("rows").alias("_n"))
+    placed = ranked.join(sizes, groups)
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((F.col("before") <= position) & (position < F.col("before") + F.col("rows")), F.col(value)))
+
+    picked, found = [], []
+    for k, p in enumerate(probs):
+        position = F.lit(float(p)) * (F.col("_n") - 1)
+        picked += [at(F.floor(position)).alias(f"_low{k}"), at(F.ceil(position)).alias(f"_high{k}")]
+        low, high = F.col(f"_low{k}"), F.col(f"_high{k}")
+        found.append(F.when(low == high, low).otherwise(low + (position - F.floor(position)) * (high - low)))
+    return placed.groupBy(*groups, "_n").agg(*picked).select(*groups, F.array(*found).alias(out))
+
+
+def group_medians(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``<column>_median`` of each group for columns whose values hardly repeat; groups without any value are left out."""
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).cast("double").alias("_value")) for c in columns]))
+    long = df.select(*keys, each.alias("_own")).select(*keys, "_own.*")
+    medians = grouped_quantiles(long, [*keys, "_column"], "_value", [0.5])
+    own = lambda c: F.max(F.when(F.col("_column") == c, F.col("quantiles")[0]))
+    return medians.groupBy(*keys).agg(*[own(c).alias(f"{c}_median") for c in columns])
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, probs: list[float]) -> dict[str, list[float]]:
+    """{group: [quantile per prob]} on the driver, for few groups such as columns or series."""
+    keyed = long.select(F.col(group).cast("string").alias("g"), F.col(value).alias("v"))
+    return {r["g"]: list(r["quantiles"]) for r in grouped_quantiles(keyed, ["g"], "v", probs).collect()}

@@ -12,6 +12,7 @@ from fleetlens.model.tuning import cross_validate
 from fleetlens.operators.aggregate import Spec, group_aggregate, output_names
 from fleetlens.operators.filters import ride_outlier_filter
 from fleetlens.operators.joins import attach_features
+from fleetlens.operators.quantiles import group_medians
 from fleetlens.plans.activity import rider_features
 from fleetlens.plans.features import build_features
 from fleetlens.plans.training import DEFAULT_CANDIDATE, default_params, labelled_train_features
@@ -19,11 +20,8 @@ from fleetlens.session import run_dir
 from fleetlens.sources.sinks import write_parquet
 from fleetlens.sources.tables import read_rides
 
-# Driving style varies continuously, so exact medians would keep every ride of a busy car in memory.
-DRIVING_SPEC: Spec = {
-    "user_ride_quality": ["mean", "approx_median"],
-    "deviation_normal": ["mean", "approx_median"],
-}
+# Driving style varies continuously, so its medians are taken apart, in memory that doesn't grow with a car's rides.
+DRIVING_SPEC: Spec = {"user_ride_quality": ["mean"], "deviation_normal": ["mean"]}
 #: Cars among which one task exchanges values.
 EXCHANGED = 20_000
 
@@ -35,10 +33,12 @@ def feature_set_trial(spark: SparkSession, base_dir: str) -> DataFrame:
     same folds and settings, so ``gain`` over ``base`` is due to the features.
     """
     riders = rider_features(spark, base_dir)
-    driving = group_aggregate(ride_outlier_filter(read_rides(spark, base_dir)), ["car_id"], DRIVING_SPEC)
-    everything = attach_features(labelled_train_features(spark, base_dir), [riders, driving])
+    rides = ride_outlier_filter(read_rides(spark, base_dir))
+    driving = group_aggregate(rides, ["car_id"], DRIVING_SPEC)
+    medians = group_medians(rides, ["car_id"], list(DRIVING_SPEC))
+    everything = attach_features(labelled_train_features(spark, base_dir), [riders, driving, medians])
     cars = spark.read.parquet(write_parquet(everything, run_dir(spark, "feature-trial")))
-    about_riders, about_driving = riders.drop("car_id").columns, output_names(DRIVING_SPEC)
+    about_riders, about_driving = riders.drop("car_id").columns, output_names(DRIVING_SPEC) + medians.drop("car_id").columns
     left_out = {"base": about_riders + about_driving, "riders": about_driving, "driving": about_riders, "all": []}
     candidates = [(DEFAULT_CANDIDATE, default_params(spark, base_dir))]
     rows = []

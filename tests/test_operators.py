@@ -243,7 +243,7 @@ def test_auto_width_histogram_rule(spark):
     assert out[0]["bin_lo"] == min(vals) and out[0]["bin_hi"] == pytest.approx(min(vals) + w)
 
 
-def test_exact_quantiles_by_refinement_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     import numpy as np
 
     from fleetlens.operators.quantiles import exact_quantiles
@@ -253,12 +253,38 @@ def test_exact_quantiles_by_refinement_match_numpy(spark):
     rows = [("a", float(v)) for v in a] + [("b", 3.0)] * 7 + [("c", float(v)) for v in rng.integers(0, 5, 101)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(df, "g", "v", probs, buckets=4, collect_limit=50)
+    got = exact_quantiles(df, "g", "v", probs)
     for g in ("a", "b", "c"):
         vals = np.array([v for k, v in rows if k == g])
         assert got[g] == pytest.approx(list(np.quantile(vals, probs)), rel=0, abs=1e-12)
 
 
+def test_quantiles_of_infinite_missing_and_tiny_values(spark):
+    from fleetlens.operators.quantiles import exact_quantiles
+
+    inf, nan = float("inf"), float("nan")
+    rows = [("a", v) for v in (inf, 3.0, nan, None, -inf, -1e-300, 0.0, -0.0, 1e300)] + [("b", inf)] * 3 + [("c", nan), ("d", None)]
+    got = exact_quantiles(spark.createDataFrame(rows, "g string, v double"), "g", "v", [0.0, 1 / 6, 0.5, 5 / 6, 1.0])
+    assert got == {"a": [-inf, -1e-300, 0.0, 1e300, inf], "b": [inf] * 5}
+
+
+def test_medians_of_many_groups(spark):
+    import numpy as np
+
+    from fleetlens.operators.quantiles import group_medians
+
+    rng = np.random.default_rng(3)
+    rows = [(int(k), float(a), None if k % 5 == 0 else float(b)) for k, a, b in zip(rng.integers(0, 12_000, 40_000), rng.normal(size=40_000), rng.normal(size=40_000))]
+    found = {r.k: r for r in group_medians(spark.createDataFrame(rows, "k long, a double, b double"), ["k"], ["a", "b"]).collect()}
+    own = {}
+    for k, a, b in rows:
+        own.setdefault(k, []).append((a, b))
+    assert found.keys() == own.keys()
+    for k, values in own.items():
+        assert found[k].a_median == pytest.approx(np.median([a for a, _ in values]), abs=1e-12)
+        assert found[k].b_median is None if k % 5 == 0 else found[k].b_median == pytest.approx(np.median([b for _, b in values]), abs=1e-12)
+
+
 def test_select_and_strict_drop(spark):
     from fleetlens.operators.filters import drop_columns, select_columns
 
