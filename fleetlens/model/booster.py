@@ -1,4 +1,4 @@
-"""A compact multiclass histogram booster in NumPy, small enough for one Spark task.
+"""A compact multiclass histogram booster in NumPy, for one Spark task or for the parts of a distributed fit.
 
 Every round fits one tree for all classes together on the gradients of the
 softmax loss, with L2 regularisation of the leaves. Numbers are cut at
@@ -59,7 +59,7 @@ class Booster:
         """The class probabilities after each round."""
         bins, raw = self.binned(frame), np.tile(self.start, (len(frame), 1))
         for columns, cuts, leaves in zip(self.columns, self.cuts, self.leaves):
-            raw = raw + leaves[_leaf(bins, columns, cuts, len(self.numbers))]
+            raw = raw + leaves[leaf_of(bins, columns, cuts, len(self.numbers))]
             yield softmax(raw)
 
     def probabilities(self, frame: pd.DataFrame) -> np.ndarray:
@@ -68,6 +68,10 @@ class Booster:
             pass
         return found
 
+    def splits(self, tree: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
+        """The splits of a tree's first levels."""
+        return self.columns[tree, : 2**levels - 1], self.cuts[tree, : 2**levels - 1]
+
     def cut_to(self, rounds: int) -> "Booster":
         """The model as it stood after ``rounds`` rounds."""
         kept = {k: getattr(self, k)[:rounds] for k in ("columns", "cuts", "leaves")}
@@ -79,7 +83,7 @@ def softmax(raw: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _leaf(bins: np.ndarray, columns: np.ndarray, cuts: np.ndarray, numbers: int) -> np.ndarray:
+def leaf_of(bins: np.ndarray, columns: np.ndarray, cuts: np.ndarray, numbers: int) -> np.ndarray:
     """The leaf of every row. A number above its cut and a category equal to it go right."""
     node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
     for _ in range((len(columns) + 1).bit_length() - 1):
@@ -89,79 +93,103 @@ def _leaf(bins: np.ndarray, columns: np.ndarray, cuts: np.ndarray, numbers: int)
     return node - len(columns)
 
 
+def border_ranks(distinct: int, params: BoostParams) -> np.ndarray:
+    """Which of a number's sorted distinct values are its borders."""
+    return np.unique(np.linspace(0, distinct - 1, min(distinct, params.border_count + 1)).astype(int)[1:])
+
+
+def untrained(classes: dict[str, int], numbers: dict[str, np.ndarray], texts: dict[str, list[str]], params: BoostParams) -> Booster:
+    """A model without trees from the rows of each class, the borders of each number and the categories of each text column."""
+    if len(classes) < 2:
+        raise ValueError(f"need at least two classes to train, found {sorted(classes)}")
+    names = sorted(classes)
+    sizes = np.array([classes[c] for c in names])
+    inner = 2**params.depth - 1
+    shape = (params.iterations, inner)
+    return Booster(
+        names, list(numbers), list(texts), list(numbers.values()), list(texts.values()), np.log(sizes / sizes.sum()), np.zeros(shape, np.int32),
+        np.full(shape, np.iinfo(np.int32).max, np.int32), np.zeros((params.iterations, inner + 1, len(classes))),
+    )
+
+
 def fit_booster(frame: pd.DataFrame, label: str, numbers: list[str], texts: list[str], params: BoostParams) -> Booster:
     """Fit on rows with a label. The result depends on the rows, not on their order."""
     frame = frame[frame[label].notna()]
-    classes, y = np.unique(frame[label].to_numpy(str), return_inverse=True)
-    if len(classes) < 2:
-        raise ValueError(f"need at least two classes to train, found {list(classes)}")
-    borders = []
+    classes, y, sizes = np.unique(frame[label].to_numpy(str), return_inverse=True, return_counts=True)
+    borders = {}
     for c in numbers:
         values = frame[c].to_numpy(float, na_value=np.nan)
         values = np.unique(values[~np.isnan(values)])
-        at = np.unique(np.linspace(0, len(values) - 1, min(len(values), params.border_count + 1)).astype(int)[1:]) if len(values) else []
-        borders.append(values[at] if len(at) else np.zeros(0))
-    categories = [sorted(frame[c].dropna().unique()) for c in texts]
-    share = np.bincount(y) / len(y)
-    inner = 2**params.depth - 1
-    shape = (params.iterations, inner)
-    model = Booster(
-        classes.tolist(), numbers, texts, borders, categories, np.log(share), np.zeros(shape, np.int32),
-        np.full(shape, np.iinfo(np.int32).max, np.int32), np.zeros((params.iterations, inner + 1, len(classes))),
-    )
+        borders[c] = values[border_ranks(len(values), params)] if len(values) else np.zeros(0)
+    categories = {c: sorted(frame[c].dropna().unique()) for c in texts}
+    model = untrained(dict(zip(classes.tolist(), sizes)), borders, categories, params)
     bins = model.binned(frame)
     order = np.lexsort((*bins.T, y))
     bins, truth = bins[order], np.eye(len(classes))[y[order]]
-    sizes = np.array([len(b) + 2 for b in borders] + [len(c) + 1 for c in categories])
-    layout = _Layout(bins, sizes, len(numbers))
+    layout = Layout(model)
     raw = np.tile(model.start, (len(bins), 1))
     for tree in range(params.iterations):
-        p = softmax(raw)
-        leaf = layout.grow(p - truth, p * (1 - p), params, model.columns[tree], model.cuts[tree], model.leaves[tree])
-        raw += model.leaves[tree][leaf]
+        values = gradients(raw, truth)
+        node = np.zeros(len(bins), np.int64)
+        for level in range(params.depth):
+            total = by_node(node, values, 2**level)
+            layout.split(tree, level, layout.histogram(bins, node, values, 2**level), total, params)
+            node = leaf_of(bins, *model.splits(tree, level + 1), len(numbers))
+        model.leaves[tree] = leaf_values(by_node(node, values, 2**params.depth), params)
+        raw += model.leaves[tree][node]
     return model
 
 
-class _Layout:
-    """Where each value counts in one flat histogram of all columns, and which cuts a column allows."""
+def gradients(raw: np.ndarray, truth: np.ndarray) -> np.ndarray:
+    """Per row the slope and the curvature of the loss in each class, and 1."""
+    p = softmax(raw)
+    return np.concatenate([p - truth, p * (1 - p), np.ones((len(raw), 1))], axis=1)
+
+
+def by_node(node: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
+    return np.stack([np.bincount(node, v, nodes) for v in values.T], axis=1)
 
-    def __init__(self, bins: np.ndarray, sizes: np.ndarray, numbers: int):
-        self.bins, self.numbers, self.width = bins, numbers, int(sizes.sum())
-        starts = np.cumsum(sizes) - sizes
-        self.cells = bins + starts
+
+def leaf_values(total: np.ndarray, params: BoostParams) -> np.ndarray:
+    classes = total.shape[1] // 2
+    return -params.learning_rate * total[:, :classes] / (total[:, classes:-1] + params.l2_leaf_reg + 1e-9)
+
+
+class Layout:
+    """The flat histogram of all columns of a model: where each value counts, and which cuts a column allows."""
+
+    def __init__(self, model: Booster):
+        self.model = model
+        sizes = np.array([len(b) + 2 for b in model.borders] + [len(c) + 1 for c in model.categories])
+        self.numbers, self.width = len(model.numbers), int(sizes.sum())
+        self.starts = np.cumsum(sizes) - sizes
         self.column = np.repeat(np.arange(len(sizes)), sizes)
-        self.cut = np.arange(self.width) - starts[self.column]
-        self.ordered = int(sizes[:numbers].sum())
-        self.first = starts[self.column[: self.ordered]]
-
-    def grow(self, slope, curve, params: BoostParams, columns, cuts, leaves) -> np.ndarray:
-        """Fill one tree level by level, best gain first; returns each row's leaf."""
-        node, penalty = np.zeros(len(slope), np.int64), params.l2_leaf_reg + 1e-9
-        values = np.concatenate([slope, curve, np.ones((len(slope), 1))], axis=1)
-        classes = slope.shape[1]
-        for level in range(params.depth):
-            nodes = 2**level
-            cells = (node[:, None] * self.width + self.cells).ravel()
-            sums = np.stack([
-                np.bincount(cells, np.repeat(v, self.bins.shape[1]), nodes * self.width) for v in values.T
-            ], axis=1).reshape(nodes, self.width, -1)
-            total = np.stack([np.bincount(node, v, nodes) for v in values.T], axis=1)[:, None]
-            right = sums.copy()
-            running = np.cumsum(sums[:, : self.ordered], axis=1)
-            before = running[:, self.first] - sums[:, self.first]
-            right[:, : self.ordered] = total - (running - before)
-            left = total - right
-            worth = lambda s: (s[..., :classes] ** 2 / (np.maximum(s[..., classes:-1], 0) + penalty)).sum(axis=-1)
-            gain = worth(left) + worth(right) - worth(total)
-            gain[(left[..., -1] < 0.5) | (right[..., -1] < 0.5)] = -1
-            best = np.round(gain, 9).argmax(axis=1)
-            useful = gain[np.arange(nodes), best] > 1e-9
-            at = slice(nodes - 1, 2 * nodes - 1)
-            columns[at] = np.where(useful, self.column[best], 0)
-            cuts[at] = np.where(useful, self.cut[best], np.iinfo(np.int32).max)
-            column, cut = columns[at][node], cuts[at][node]
-            value = self.bins[np.arange(len(node)), column]
-            node = 2 * node + np.where(column < self.numbers, value > cut, value == cut)
-        total = np.stack([np.bincount(node, v, 2**params.depth) for v in values.T], axis=1)
-        leaves[:] = -params.learning_rate * total[:, :classes] / (total[:, classes:-1] + penalty)
-        return node
+        self.cut = np.arange(self.width) - self.starts[self.column]
+        self.ordered = int(sizes[: self.numbers].sum())
+        self.first = self.starts[self.column[: self.ordered]]
+
+    def histogram(self, bins: np.ndarray, node: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
+        """Sums of ``values`` by node and cell."""
+        cells = (node[:, None] * self.width + bins + self.starts).ravel()
+        return np.stack([
+            np.bincount(cells, np.repeat(v, bins.shape[1]), nodes * self.width) for v in values.T
+        ], axis=1).reshape(nodes, self.width, -1)
+
+    def split(self, tree: int, level: int, sums: np.ndarray, total: np.ndarray, params: BoostParams) -> np.ndarray:
+        """Give each node of a level its best split; returns the sums of the nodes below, two by two."""
+        nodes, classes, penalty = 2**level, total.shape[1] // 2, params.l2_leaf_reg + 1e-9
+        total, right = total[:, None], sums.copy()
+        running = np.cumsum(sums[:, : self.ordered], axis=1)
+        before = running[:, self.first] - sums[:, self.first]
+        right[:, : self.ordered] = total - (running - before)
+        left = total - right
+        worth = lambda s: (s[..., :classes] ** 2 / (np.maximum(s[..., classes:-1], 0) + penalty)).sum(axis=-1)
+        gain = worth(left) + worth(right) - worth(total)
+        gain[(left[..., -1] < 0.5) | (right[..., -1] < 0.5)] = -1
+        best, each = np.round(gain, 9).argmax(axis=1), np.arange(nodes)
+        useful = gain[each, best] > 1e-9
+        at = slice(nodes - 1, 2 * nodes - 1)
+        self.model.columns[tree, at] = np.where(useful, self.column[best], 0)
+        self.model.cuts[tree, at] = np.where(useful, self.cut[best], np.iinfo(np.int32).max)
+        over = np.where(useful[:, None], right[each, best], 0)
+        return np.stack([total[:, 0] - over, over], axis=1).reshape(2 * nodes, -1)

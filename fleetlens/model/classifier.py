@@ -1,15 +1,16 @@
-"""The breakdown classifier on Spark tables: fitting in tasks, scoring, saving and loading.
+"""The breakdown classifier on Spark tables: fitting, scoring, saving and loading.
 
-The labelled cars are few next to the rides behind their features. A fit takes
-at most ``MAX_FIT_ROWS`` of them, so the rows can be sent to every task, and
-many fits run side by side, each as one task. Scoring is distributed over the
-table to score.
+Every fit uses all labelled rows. Up to ``ONE_TASK_ROWS`` of them are sent to every
+task, and many fits run side by side, each as one task; beyond that, tasks add up
+each fit's gradient histograms. Both ways give the same trees. Scoring is
+distributed over the table to score.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.model.booster import Booster, BoostParams, fit_booster
+from fleetlens.model.distributed import fit_distributed
 
-#: Labelled rows that a fit uses at most; of more, a seeded hash of the key picks about so many in each class alike.
-MAX_FIT_ROWS = 50_000
+#: Labelled rows up to which a fit is one task.
+ONE_TASK_ROWS = 50_000
 NOT_FEATURES = {"car_id", "car_set", "target_reg", "target_class", "split", "fold", "segment", "prediction"}
 
 
@@ -32,33 +34,35 @@ def feature_columns(df: DataFrame, exclude=NOT_FEATURES) -> tuple[list[str], lis
     return texts, numbers
 
 
-def fit_rows(train: DataFrame, label: str = "target_class", key: str = "car_id", most: int = MAX_FIT_ROWS) -> pd.DataFrame:
-    """The labelled rows to fit on, at most about ``most``."""
-    labelled = train.where(F.col(label).isNotNull())
-    chance = F.pmod(F.xxhash64(F.lit(42), key), F.lit(1 << 30)) / float(1 << 30)
-    return labelled.where(chance < most / max(1, labelled.count())).toArrow().to_pandas()
+def fit_models(
+    train: DataFrame, jobs: list[tuple[BoostParams, int | None]], label: str = "target_class", part: str | None = None, exclude=NOT_FEATURES
+) -> list[Booster]:
+    """Fit one classifier per job on the labelled rows of ``train``.
 
-
-def in_tasks(spark: SparkSession, frame: pd.DataFrame, jobs: list, work: Callable, schema: str) -> DataFrame:
-    """Run ``work(frame, job)`` for every job as a task of its own; it returns rows of ``schema`` as a pandas table."""
-    rows = spark.sparkContext.broadcast(frame)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    A job is the settings and the value of the column ``part`` whose rows it leaves out, if any.
+    """
+    spark, labelled = train.sparkSession, train.where(F.col(label).isNotNull())
+    texts, numbers = feature_columns(train, exclude | ({part} if part else set()))
+    if labelled.count() > ONE_TASK_ROWS:
+        rows = lambda left_out: labelled if left_out is None else labelled.where(F.col(part) != left_out)
+        with ThreadPoolExecutor(4) as side_by_side:
+            return list(side_by_side.map(lambda job: fit_distributed(rows(job[1]), label, numbers, texts, job[0]), jobs))
+    frame = spark.sparkContext.broadcast(labelled.toArrow().to_pandas())
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number in batch["id"]:
-                yield work(rows.value, jobs[number])
+                params, left_out = jobs[number]
+                rows = frame.value if left_out is None else frame.value[frame.value[part] != left_out]
+                yield pd.DataFrame({"job": [number], "model": [pickle.dumps(fit_booster(rows, label, numbers, texts, params))]})
 
-    return spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInPandas(run, schema)
+    found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInPandas(fit, "job bigint, model binary").collect()
+    return [pickle.loads(r["model"]) for r in sorted(found)]
 
 
 def fit_classifier(train: DataFrame, params: BoostParams, label: str = "target_class", exclude=NOT_FEATURES) -> Booster:
     """Fit the classifier on the labelled rows of ``train``."""
-    texts, numbers = feature_columns(train, exclude)
-
-    def fit(frame: pd.DataFrame, job: BoostParams) -> pd.DataFrame:
-        return pd.DataFrame({"model": [pickle.dumps(fit_booster(frame, label, numbers, texts, job))]})
-
-    return pickle.loads(in_tasks(train.sparkSession, fit_rows(train, label), [params], fit, "model binary").first()["model"])
+    return fit_models(train, [(params, None)], label, exclude=exclude)[0]
 
 
 def model_classes(model: Booster) -> list[str]:

@@ -1,12 +1,13 @@
 """Cross-validated search over candidate settings, and the course of a fit round by round.
 
-Every (settings family, fold) is one Spark task. Candidates that differ only in
-their number of rounds form a family: boosting adds tree after tree, so the
-longest fit holds the shorter ones.
+Candidates that differ only in their number of rounds form a family: boosting adds
+tree after tree, so the longest fit holds the shorter ones. All held-out rows
+are measured, in one pass over the table that scores each row after every round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 import numpy as np
@@ -14,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.model.booster import BoostParams, fit_booster
-from fleetlens.model.classifier import NOT_FEATURES, feature_columns, fit_rows, in_tasks
+from fleetlens.model.booster import BoostParams
+from fleetlens.model.classifier import fit_models
 from fleetlens.operators.sampling import stratified_folds
 
 
@@ -34,29 +35,27 @@ def cross_validate(
     category or a border is, each fit learns from its own training folds.
     """
     spark = train.sparkSession
-    texts, numbers = feature_columns(train, NOT_FEATURES)
     families: dict[BoostParams, list[tuple[int, int]]] = {}
     for cid, p in candidates:
         families.setdefault(replace(p, iterations=0), []).append((cid, p.iterations))
     jobs = [(family, members, fold) for family, members in families.items() for fold in range(folds)]
-
-    def held_out(frame: pd.DataFrame, job) -> pd.DataFrame:
-        family, members, fold = job
-        params = replace(family, iterations=max(n for _, n in members))
-        model = fit_booster(frame[frame["fold"] != fold], label, numbers, texts, params)
-        own = frame[frame["fold"] == fold]
-        parts = [pd.DataFrame({"candidate_id": [], "fold": [], "truth": [], "prediction": []})]
-        for rounds, p in enumerate(model.staged(own), 1):
-            parts += [
-                pd.DataFrame({"candidate_id": cid, "fold": fold, "truth": own[label], "prediction": np.array(model.classes)[p.argmax(axis=1)]})
-                for cid, n in members if n == rounds
-            ]
-        return pd.concat(parts[1:])
-
-    frame = fit_rows(stratified_folds(train, label, key, folds, seed), label, key)
-    predictions = in_tasks(spark, frame, jobs, held_out, "candidate_id bigint, fold int, truth string, prediction string")
+    folded = stratified_folds(train, label, key, folds, seed)
+    fits = [(replace(family, iterations=max(n for _, n in members)), fold) for family, members, fold in jobs]
+    models = spark.sparkContext.broadcast(fit_models(folded, fits, label, "fold"))
+
+    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for (_, members, fold), model in zip(jobs, models.value):
+                own = frame[frame["fold"] == fold]
+                for rounds, p in enumerate(model.staged(own), 1) if len(own) else ():
+                    for cid in [cid for cid, n in members if n == rounds]:
+                        correct = np.array(model.classes)[p.argmax(axis=1)] == own[label]
+                        counts = correct.astype(int).groupby(own[label]).agg(["size", "sum"]).reset_index()
+                        yield counts.set_axis(["truth", "cars", "correct"], axis=1).assign(candidate_id=cid, fold=fold)
+
+    found = folded.mapInPandas(measure, "truth string, cars bigint, correct bigint, candidate_id bigint, fold int")
     recalls = (
-        predictions.groupBy("candidate_id", "fold", "truth").agg(F.avg((F.col("truth") == F.col("prediction")).cast("int")).alias("recall"))
+        found.groupBy("candidate_id", "fold", "truth").agg((F.sum("correct") / F.sum("cars")).alias("recall"))
         .groupBy("candidate_id").pivot("fold", list(range(folds))).agg(F.avg("recall"))
     )
     names = [f"fold_{f}" for f in range(folds)]
@@ -81,24 +80,25 @@ def round_by_round(df: DataFrame, params: BoostParams, valid: str, label: str =
 
     Columns: ``iteration, valid, class_label, cars, loss`` (sum of -ln p of the true class) and ``correct``.
     """
-    texts, numbers = feature_columns(df, NOT_FEATURES | {valid})
-
-    def follow(frame: pd.DataFrame, job: BoostParams) -> pd.DataFrame:
-        model = fit_booster(frame[~frame[valid]], label, numbers, texts, job)
-        truth = pd.Index(model.classes).get_indexer(frame[label])
-        known = np.maximum(truth, 0)
-        parts = []
-        for rounds, p in enumerate(model.staged(frame), 1):
-            own = np.where(truth >= 0, p[np.arange(len(p)), known], 0)
-            rows = pd.DataFrame({
-                "valid": frame[valid].to_numpy(), "class_label": frame[label].to_numpy(), "cars": 1,
-                "loss": -np.log(np.maximum(own, 1e-300)), "correct": (p.argmax(axis=1) == truth).astype(int),
-            })
-            parts.append(rows.groupby(["valid", "class_label"], as_index=False).sum().assign(iteration=rounds))
-        return pd.concat(parts)[["iteration", "valid", "class_label", "cars", "loss", "correct"]]
-
-    schema = "iteration int, valid boolean, class_label string, cars bigint, loss double, correct bigint"
-    return in_tasks(df.sparkSession, fit_rows(df, label, key), [params], follow, schema)
+    parted = df.where(F.col(label).isNotNull()).withColumn("fold", F.col(valid).cast("int"))
+    fitted = df.sparkSession.sparkContext.broadcast(fit_models(parted.drop(valid), [(params, 1)], label, "fold")[0])
+
+    def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = fitted.value
+        for frame in frames:
+            truth = pd.Index(model.classes).get_indexer(frame[label])
+            known = np.maximum(truth, 0)
+            for rounds, p in enumerate(model.staged(frame), 1) if len(frame) else ():
+                own = np.where(truth >= 0, p[np.arange(len(p)), known], 0)
+                rows = pd.DataFrame({
+                    "valid": frame[valid].to_numpy(), "class_label": frame[label].to_numpy(), "cars": 1,
+                    "loss": -np.log(np.maximum(own, 1e-300)), "correct": (p.argmax(axis=1) == truth).astype(int),
+                })
+                yield rows.groupby(["valid", "class_label"], as_index=False).sum().assign(iteration=rounds)
+
+    schema = "valid boolean, class_label string, cars bigint, loss double, correct bigint, iteration int"
+    sums = [F.sum(c).alias(c) for c in ("cars", "loss", "correct")]
+    return parted.drop("fold").mapInPandas(follow, schema).groupBy("iteration", "valid", "class_label").agg(*sums)
 
 
 def losses_by_round(followed: DataFrame) -> DataFrame:
