@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.sources.records import csv_records
 from fleetlens.sources.schemas import CAR_TABLES, SCHEMAS
 
 # Tokens that pandas' CSV reader treats as missing by default.
@@ -41,21 +42,28 @@ def read_csv(
     path: str,
     schema: T.StructType | None = None,
     null_tokens: list[str] | None = None,
+    position: str | None = None,
 ) -> DataFrame:
-    """Read a CSV file with a header.
+    """Read a CSV file, or a folder of them, with a header; many tasks read a large file.
 
     Every field is read as text, the missing-value tokens are turned into
     ``NULL`` and the columns are then cast to ``schema`` by name. Without a
     schema, types are inferred on the cleaned text, so a column holding ``NA``
-    among numbers still comes out numeric.
+    among numbers still comes out numeric. ``position`` names a column for the
+    number of each record in file order, from 1.
     """
     tokens = PANDAS_NULL_TOKENS if null_tokens is None else null_tokens
-    raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    options = {"escape": '"', "multiLine": "true"}
+    names = spark.read.options(header=True, **options).csv(path).columns
+    records = csv_records(spark, path, skip_blank=len(names) > 1)
+    fields = F.from_csv("record", ", ".join(f"_{k} string" for k in range(len(names))), options)
+    raw = records.select("position", fields.alias("fields"))
     cleaned = raw.select(
+        *([F.col("position").alias(position)] if position else []),
         *[
-            F.when(F.col(f"`{c}`").isin(tokens), F.lit(None)).otherwise(F.col(f"`{c}`")).alias(c)
-            for c in raw.columns
-        ]
+            F.when(F.col(f"fields._{k}").isin(tokens), F.lit(None)).otherwise(F.col(f"fields._{k}")).alias(c)
+            for k, c in enumerate(names)
+        ],
     )
     if schema is not None:
         missing = [f.name for f in schema.fields if f.name not in cleaned.columns]
