@@ -66,3 +66,16 @@ def align_predictions(
     return t.join(p, on=key, how="inner").select(
         key, label, prediction, (F.col(label) == F.col(prediction)).alias("correct")
     )
+
+
+def align_by_position(
+    truth: DataFrame, predictions: DataFrame, position: str = "position", label: str = "target_class", prediction: str = "prediction"
+) -> DataFrame:
+    """Pair predictions that have no key with the truth by their record numbers, all of which stay.
+
+    Tables of different lengths raise ``AlignmentError``. ``correct`` is null without a label.
+    """
+    sizes = truth.count(), predictions.count()
+    if sizes[0] != sizes[1]:
+        raise AlignmentError(f"{sizes[0]} records with the truth, but {sizes[1]} predictions")
+    return truth.join(predictions.select(position, prediction), position).withColumn("correct", F.col(label) == F.col(prediction))

@@ -17,12 +17,12 @@ from fleetlens.model.tuning import (
     as_records, best_candidate, candidate_grid, cross_validate, losses_by_round, round_by_round,
 )
 from fleetlens.operators.evaluation import enforce_quality_gate, metrics_report, quality_report
-from fleetlens.operators.joins import align_predictions
+from fleetlens.operators.joins import align_by_position, align_predictions
 from fleetlens.operators.sampling import stratified_folds, stratified_split
 from fleetlens.plans.features import build_features
 from fleetlens.session import newest, remember, run_dir
-from fleetlens.sources.sinks import read_record, write_predictions, write_record
-from fleetlens.sources.tables import read_table
+from fleetlens.sources.sinks import read_record, write_parquet, write_predictions, write_record
+from fleetlens.sources.tables import read_csv, read_table
 
 # The settings used when no tuned parameters record is given: the grid's
 # candidate with 300 iterations at depth 3.
@@ -226,6 +226,28 @@ def gate_predictions(
     return enforce_quality_gate(report) if enforce else report
 
 
+def pair_prediction_file(spark: SparkSession, truth_path: str, predictions_path: str, out_dir: str | None = None) -> DataFrame:
+    """Pair a CSV file of predictions without keys with the labelled car file in the same order, and report on the gate.
+
+    Returns one row per record. The report on accuracy and macro F1 over the cars with a
+    class is stored under ``out_dir``, and :func:`gate_prediction_file` fails on it.
+    """
+    truth, predictions = (read_csv(spark, path, null_tokens=[""], position="position") for path in (truth_path, predictions_path))
+    kept = truth.select("position", *[F.col(c).cast("string") for c in ("car_id", "target_class")])
+    paired = align_by_position(kept, predictions.withColumn("prediction", F.col("prediction").cast("string")))
+    out_dir = out_dir or run_dir(spark, "prediction-file")
+    paired = spark.read.parquet(write_parquet(paired, f"{out_dir}/pairs"))
+    write_record(quality_report(paired.where("target_class is not null")), f"{out_dir}/report")
+    return paired.select("position", "car_id", "target_class", "prediction", "correct")
+
+
+def gate_prediction_file(spark: SparkSession, truth_path: str, predictions_path: str) -> DataFrame:
+    """The report on a prediction file; a missed threshold raises ``QualityGateError``."""
+    out_dir = run_dir(spark, "prediction-file")
+    pair_prediction_file(spark, truth_path, predictions_path, out_dir)
+    return enforce_quality_gate(read_record(spark, f"{out_dir}/report").select("metric", "value", "threshold", "passed"))
+
+
 def stratified_split_query(spark: SparkSession, base_dir: str) -> DataFrame:
     cars = read_table(spark, base_dir, "car_train")
     return stratified_split(cars, seed=42).select("car_id", "target_class", "split")
