@@ -23,6 +23,8 @@ SAMPLE, MOST_LISTS = 20_000, 2048
 RECALL = 0.97
 #: Columns per block; how many deviations above the known distance a partial distance may be.
 COLUMNS, DEVIATIONS = 16, 2.1
+#: Share of the squared lengths by which squared distances may be off.
+ROUNDING = 1e-12
 #: Candidates and queries that one task compares at once.
 CANDIDATES, QUERIES = 4096, 512
 
@@ -76,14 +78,16 @@ def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, same: n
     known = np.linalg.norm(queries[:, None] - vectors[likely], axis=2)
     known[np.take_along_axis(same, likely, axis=1)] = np.inf
     limit = known.max(axis=1) ** 2 if few + 1 == count else np.full(len(queries), np.inf)
-    q, v = np.nonzero(part <= _bound(limit, min(COLUMNS, width), width)[:, None])
+    # Partial squares come from products of whole vectors, so their rounding errors grow with the vectors' lengths.
+    near_q, near_v = (ROUNDING * (x * x).sum(axis=1) for x in (queries, vectors))
+    q, v = np.nonzero(part <= _bound(limit, min(COLUMNS, width), width)[:, None] + near_q[:, None] + near_v)
     kept = ~same[q, v]
     q, v = q[kept], v[kept]
     partial = part[q, v]
     for begin in range(COLUMNS, width, COLUMNS):
         block = slice(begin, begin + COLUMNS)
         partial = partial + _by_pair(turned_q[:, block], turned_v[:, block], q, v)
-        near = partial <= _bound(limit, min(begin + COLUMNS, width), width)[q]
+        near = partial <= _bound(limit, min(begin + COLUMNS, width), width)[q] + near_q[q] + near_v[v]
         q, v, partial = q[near], v[near], partial[near]
     return q, v, np.sqrt(_by_pair(queries, vectors, q, v))
 
@@ -91,7 +95,7 @@ def scan(queries: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, same: n
 def _bound(limit: np.ndarray, seen: int, width: int) -> np.ndarray:
     """The largest partial square after ``seen`` columns that still lets a vector be as near as ``limit``."""
     spread = 1 + DEVIATIONS / np.sqrt(seen) if seen < width else 1
-    return limit * (1 + 1e-9) * spread**2 * seen / width + 1e-12
+    return limit * (1 + 1e-9) * spread**2 * seen / width
 
 
 def _by_pair(a: np.ndarray, b: np.ndarray, q: np.ndarray, v: np.ndarray, step: int = 1 << 16) -> np.ndarray:
