@@ -137,6 +137,9 @@ SENTENCES = [
     (label, "creativecommons", tag.replace("cc", "creativecommons org licenses", 1)) for label, _, _, tag in LICENSES + FAMILIES if label.startswith("cc-")
 ]
 
+#: Signs of a text that are scanned at once, and more signs than any signature's match has.
+PIECE, LONGEST = 8192, 1000
+
 SPDX = "spdx license identifier {}"
 #: What may stand around a name or identifier where a licence is spoken of, and how sure that makes a match.
 FORMS = [
@@ -179,7 +182,7 @@ def _spaces(text: Column) -> Column:
 
 
 def _matches(body: Column, rule: Column) -> Column:
-    """Start, end, rank, label and score of every match of a rule."""
+    """Start, end, rank, label and score of every match of a rule; time grows with the square of their number."""
     found = F.regexp_extract_all(body, rule.pattern, F.lit(0))
     between = F.split(body, rule.pattern, -1)
     walked = F.aggregate(
@@ -220,26 +223,33 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     places = {p: F.when(has[p], F.regexp_count(body, F.lit(f"(?<= ){p}(?= )"))).otherwise(0) for p in PHRASES}
     first = [F.when(has[p], _spaces(F.substring_index(body, f" {p} ", 1))) for p in PHRASES]
     last = [F.when(has[p], count - _spaces(F.substring_index(body, f" {p} ", -1)) - len(p.split())) for p in PHRASES]
-    matches = F.flatten(F.transform(F.filter(table, lambda r: F.contains(body, r.key)), lambda r: _matches(body, r)))
-    surviving = F.aggregate(
-        F.array_sort(matches),
-        F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<string>)").alias("labels"), F.lit(0.0).alias("score")),
-        lambda kept, m: F.when(-m.back <= kept.end, kept).otherwise(F.struct(
-            (-m.back).alias("end"), F.array_union(kept.labels, F.array(m.label)).alias("labels"),
-            F.greatest(kept.score, m.score).alias("score"),
-        )),
-    )
+
+    def surviving(piece: Column, number: Column) -> Column:
+        """Labels and best score of the matches that begin in the middle of a piece and lie in no other match."""
+        matches = F.flatten(F.transform(F.filter(table, lambda r: F.contains(piece, r.key)), lambda r: _matches(piece, r)))
+        counts = lambda m: (m.start < PIECE + LONGEST) & ((m.start >= LONGEST) | (number == 0))
+        return F.aggregate(
+            F.array_sort(matches),
+            F.struct(F.lit(0).alias("end"), F.expr("cast(array() as array<string>)").alias("labels"), F.lit(0.0).alias("score")),
+            lambda kept, m: F.when(-m.back <= kept.end, kept).otherwise(F.struct(
+                (-m.back).alias("end"), F.when(counts(m), F.array_union(kept.labels, F.array(m.label))).otherwise(kept.labels).alias("labels"),
+                F.when(counts(m), F.greatest(kept.score, m.score)).otherwise(kept.score).alias("score"),
+            )),
+        )
+
+    # Each piece reaches into the next one, by enough to hold all matches that begin in its middle and what contains them.
+    pieces = F.regexp_extract_all(body, F.lit(f"(?s)(?=(.{{1,{PIECE + 2 * LONGEST}}})).{{1,{PIECE}}}"), F.lit(1))
     base = F.array_compact(F.array(*[F.when(has[p], F.lit(label)) for p, label in PHRASES.items()]))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    found = own.withColumn("_kept", F.when(body.isNotNull(), surviving)).withColumn("_base", base)
+    found = own.withColumn("_kept", F.transform(pieces, surviving)).withColumn("_base", base)
     return found.select(replacing(df, {
         "n_words": count,
         "n_base": sum(places.values(), F.lit(0)).cast("long"),
         "first_word": F.array_min(F.array(*first)),
         "last_word": F.array_max(F.array(*last)),
         "base_labels": joined(F.col("_base")),
-        "labels": joined(F.concat("_base", F.coalesce("_kept.labels", F.expr("cast(array() as array<string>)")))),
-        "score": F.greatest(F.coalesce("_kept.score", F.lit(0.0)), F.when(F.size("_base") > 0, PHRASE_SCORE).otherwise(0.0)),
+        "labels": joined(F.concat("_base", F.coalesce(F.flatten("_kept.labels"), F.expr("cast(array() as array<string>)")))),
+        "score": F.greatest(F.coalesce(F.array_max("_kept.score"), F.lit(0.0)), F.when(F.size("_base") > 0, PHRASE_SCORE).otherwise(0.0)),
     }))
 
 

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.llm import crossentropy, languages, licences, neighbours, quality, urls
@@ -127,6 +128,16 @@ def test_licences_by_identifier_and_by_sentence(spark):
     assert {r.text: r.labels for r in found.collect()} == cases
 
 
+def test_licences_of_a_long_text_of_mentions(spark):
+    """Made up for the test: a megabyte of mentions, with others where scanned pieces meet."""
+    filler = "word " * ((licences.PIECE - 60) // 5)
+    apart = "".join(filler + " " * (k % 3) + "x" * k + " licensed under the gnu lesser general public license v2.1 or " for k in range(0, 60, 7))
+    rows = [("license: mit, " * 75_000,), (apart,), (apart.replace("lesser ", ""),)]
+    many, lesser, plain = licences.scan_licences(spark.createDataFrame(rows, "text string")).collect()
+    assert (many.labels, many.n_words, many.n_base) == ("mit", 150_000, 74_999)
+    assert (lesser.labels, lesser.score) == ("gpl,lgpl-2.1", 0.95) and plain.labels == "gpl,gpl-2.0"
+
+
 def test_licences_of_odd_rows(odd_documents, no_documents):
     found = licences.scan_licences(odd_documents)
     assert found.columns.count("score") == 1 and found.where("labels = '' and score = 0").count() == odd_documents.count()
@@ -181,6 +192,14 @@ def test_outliers_have_all_their_neighbours(spark):
     assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(995, 1005), 10)
 
 
+@pytest.mark.parametrize("scale", [1, 100, 10_000])
+def test_equal_vectors_find_each_other(spark, scale):
+    vectors = np.repeat(np.random.default_rng(6).normal(size=(40, 32)) * scale, 40, axis=0)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(df, F.col("vec_id") % 40 == 0).collect()
+    assert len(found) == 400 and all(r.score == 0 and r.vec_id // 40 == r.query_id // 40 for r in found)
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [0.0, 1.0])], "vec_id long, embedding array<double>")
     found = neighbours.nearest_vectors(few, F.col("vec_id") < 2).orderBy("query_id", "rank").collect()
