@@ -138,7 +138,7 @@ SENTENCES = [
 ]
 
 #: Signs of a text that are scanned at once, and more signs than any signature's match has.
-PIECE, LONGEST = 8192, 1000
+PIECE, LONGEST = 16_384, 1000
 
 SPDX = "spdx license identifier {}"
 #: What may stand around a name or identifier where a licence is spoken of, and how sure that makes a match.
@@ -209,11 +209,14 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     words = F.trim(F.regexp_replace(text, BETWEEN, " "))
-    signatures = [
-        {"rank": i, "label": label, "key": f" {key}", "pattern": pattern, "score": score} for i, (label, key, pattern, score) in enumerate(rules())
-    ]
+    by_key: dict[str, list[dict]] = {}
+    for rank, (label, key, pattern, score) in enumerate(rules()):
+        by_key.setdefault(f" {key}", []).append({"rank": rank, "label": label, "pattern": pattern, "score": score})
     # One constant is planned much faster than thousands.
-    table = F.from_json(F.lit(json.dumps(signatures)), "array<struct<rank:int,label:string,key:string,pattern:string,score:double>>")
+    table = F.from_json(
+        F.lit(json.dumps([{"key": key, "own": own} for key, own in by_key.items()])),
+        "array<struct<key:string,own:array<struct<rank:int,label:string,pattern:string,score:double>>>>",
+    )
     own = df.withColumn("_words", words).withColumn(
         "_body", F.when(F.col("_words").rlike(gate()), F.translate(F.concat(F.lit(" "), "_words", F.lit(" ")), UPPER, LOWER))
     )
@@ -226,7 +229,8 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
 
     def surviving(piece: Column, number: Column) -> Column:
         """Labels and best score of the matches that begin in the middle of a piece and lie in no other match."""
-        matches = F.flatten(F.transform(F.filter(table, lambda r: F.contains(piece, r.key)), lambda r: _matches(piece, r)))
+        signatures = F.flatten(F.transform(F.filter(table, lambda r: F.contains(piece, r.key)), lambda r: r.own))
+        matches = F.flatten(F.transform(signatures, lambda r: _matches(piece, r)))
         counts = lambda m: (m.start < PIECE + LONGEST) & ((m.start >= LONGEST) | (number == 0))
         return F.aggregate(
             F.array_sort(matches),
@@ -241,7 +245,9 @@ def scan_licences(df: DataFrame, text_col: str = "text") -> DataFrame:
     pieces = F.regexp_extract_all(body, F.lit(f"(?s)(?=(.{{1,{PIECE + 2 * LONGEST}}})).{{1,{PIECE}}}"), F.lit(1))
     base = F.array_compact(F.array(*[F.when(has[p], F.lit(label)) for p, label in PHRASES.items()]))
     joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
-    found = own.withColumn("_kept", F.transform(pieces, surviving)).withColumn("_base", base)
+    # Most texts are one piece, and need no cutting.
+    kept = F.when(F.length(body) <= PIECE + LONGEST, F.array(surviving(body, F.lit(0)))).otherwise(F.transform(pieces, surviving))
+    found = own.withColumn("_kept", F.when(body.isNotNull(), kept)).withColumn("_base", base)
     return found.select(replacing(df, {
         "n_words": count,
         "n_base": sum(places.values(), F.lit(0)).cast("long"),
