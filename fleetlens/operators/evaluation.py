@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ranking import preceding_sum, unit_bucket
+from fleetlens.operators.ranking import preceding_sum, share_bucket
 
 ACCURACY_GATE = 0.9
 F1_MACRO_GATE = 0.8
@@ -121,7 +121,7 @@ def roc_auc_by_class(df: DataFrame, label: str = "target_class", prefix: str = "
         F.count(F.when(~F.col("positive"), 1)).alias("neg"),
     )
     below = preceding_sum(
-        counts, ["class_label"], [F.col("score")], unit_bucket(F.col("score")), F.col("neg"), "neg_below"
+        counts, ["class_label"], [F.col("score")], share_bucket(F.col("score")), F.col("neg"), "neg_below"
     )
     per_class = below.groupBy("class_label").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("_u"),

@@ -9,8 +9,10 @@ so the second pass is a plain scan with no join.
 from __future__ import annotations
 
 import math
-from functools import reduce
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,8 @@ from fleetlens.functions.columns import col, nan_to_null, present
 from fleetlens.operators.quantiles import exact_quantiles
 
 QUANTILES = [0.25, 0.5, 0.75]
+#: Rows that a bootstrap weighs at once, and groups whose sums a task holds.
+RESAMPLED = 1000
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -307,15 +311,14 @@ def category_mean(df: DataFrame, groups: list[str], value: str, count_name: str
     )
 
 
-def _poisson_one(u: Column, terms: int = 12) -> Column:
-    """A Poisson(1) draw from a uniform ``u`` by its inverse distribution function."""
-    cdf, p, k = [], math.exp(-1), 0
-    total = 0.0
-    for k in range(terms):
-        total += p
-        cdf.append(total)
-        p /= k + 1
-    return reduce(lambda acc, i: acc.when(u < F.lit(cdf[i]), F.lit(i)), range(1, terms), F.when(u < F.lit(cdf[0]), F.lit(0))).otherwise(F.lit(terms))
+def _poisson_one(rows: np.ndarray, replicates: int, terms: int = 12) -> np.ndarray:
+    """A Poisson(1) draw for every row's hash and replicate, by the inverse distribution function."""
+    mixed = rows.astype(np.uint64)[:, None] + np.arange(1, replicates + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+    uniform = ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(11)) * 2.0**-53
+    below = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(terms)])
+    return np.sum([uniform >= edge for edge in below], axis=0, dtype=np.uint8)
 
 
 def bootstrap_mean_ci(
@@ -330,20 +333,48 @@ def bootstrap_mean_ci(
     """Per group: n, exact mean and a bootstrap interval of the mean.
 
     Poisson bootstrap: in replicate b every row gets a Poisson(1) weight drawn
-    from a seeded hash of (key, b), so the replicates need no shuffle of rows
-    and no group is gathered in one place; weighted sums are partial-
-    aggregated per (group, replicate). The interval is the (1-level)/2 and
-    (1+level)/2 quantiles of the replicate means.
+    from a seeded hash of (key, b). No row is copied: each task adds up the weighted
+    sums of all replicates in one array per group, and only these are shuffled.
+    The interval is the (1-level)/2 and (1+level)/2 quantiles of the replicate means.
     """
     v = nan_to_null(col(value).cast("double"))
     data = df.select(col(group).alias("_g"), col(key).alias("_k"), v.alias("_v")).filter(
         F.col("_g").isNotNull() & F.col("_v").isNotNull()
     )
     exact = data.groupBy("_g").agg(F.count("_v").alias("n"), F.avg("_v").alias("mean"))
-    reps = data.select("_g", "_v", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("_b"), "_k")
-    u = (F.abs(F.xxhash64(F.lit(seed), F.col("_k"), F.col("_b"))) % F.lit(1 << 52)) / float(1 << 52)
-    weighted = reps.withColumn("_w", _poisson_one(u)).groupBy("_g", "_b").agg(
-        F.sum(F.col("_w") * F.col("_v")).alias("_sw"), F.sum("_w").alias("_n")
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+
+        def added() -> pa.RecordBatch:
+            groups = list(sums)
+            total, weight = (pa.array([sums[g][side] for g in groups], pa.list_(pa.float64())) for side in (0, 1))
+            return pa.RecordBatch.from_arrays([pa.array(groups, kind), total, weight], ["_g", "_sums", "_weights"])
+
+        for batch in batches:
+            kind = batch.column(0).type
+            codes = batch.column(0).dictionary_encode()
+            numbers, names = codes.indices.to_numpy(), codes.dictionary.to_pylist()
+            hashes, values = batch.column(1).to_numpy(), batch.column(2).to_numpy()
+            for at in range(0, len(values), RESAMPLED):
+                part = slice(at, at + RESAMPLED)
+                weights = _poisson_one(hashes[part], replicates).astype(float)
+                for number in np.unique(numbers[part]):
+                    own = numbers[part] == number
+                    total = sums.setdefault(names[number], np.zeros((2, replicates)))
+                    total += np.stack([values[part][own] @ weights[own], weights[own].sum(axis=0)])
+            if len(sums) > RESAMPLED:
+                yield added()
+                sums.clear()
+        if sums:
+            yield added()
+
+    hashed = data.select("_g", F.xxhash64(F.lit(seed), F.col("_k")).alias("_k"), "_v")
+    group_type = data.schema["_g"].dataType.simpleString()
+    totals = hashed.mapInArrow(resample, f"_g {group_type}, _sums array<double>, _weights array<double>")
+    weighted = (
+        totals.select("_g", F.posexplode(F.arrays_zip("_sums", "_weights")).alias("_b", "_own"))
+        .groupBy("_g", "_b").agg(F.sum("_own._sums").alias("_sw"), F.sum("_own._weights").alias("_n"))
     )
     lo_p, hi_p = (1 - level) / 2, (1 + level) / 2
     ci = (

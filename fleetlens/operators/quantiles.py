@@ -15,17 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.operators.ranking import preceding_sum
-
-#: Buckets for every e-fold of magnitude: a bucket's values differ by 0.4 percent at most.
-STEPS = 256
-
-
-def value_bucket(value: Column) -> Column:
-    """An order-preserving bucket of any number, infinite ones included."""
-    size = F.floor((F.least(F.ln(F.abs(value)), F.lit(710.0)) + 746) * STEPS)
-    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value).cast("long") * (1 + size))
-
+from fleetlens.operators.ranking import preceding_sum, value_bucket
 
 def ranked_values(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Each distinct present value of a group, as a double, with its ``rows`` and the rows ``before`` it."""

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HASH_BUCKETS = 1024
+#: Buckets for every e-fold of magnitude: a bucket's values differ by 0.4 percent at most.
+STEPS = 256
 
 
 def hash_order(seed: int, key: Column) -> Column:
@@ -25,9 +27,15 @@ def hash_bucket(order: Column, buckets: int = HASH_BUCKETS) -> Column:
     return F.shiftright(order, shift) + F.lit(buckets // 2)
 
 
-def unit_bucket(score: Column, buckets: int = HASH_BUCKETS) -> Column:
-    """An order-preserving bucket of a score in [0, 1]; others clip to the ends."""
-    return F.least(F.greatest(F.floor(score * buckets), F.lit(0)), F.lit(buckets - 1))
+def value_bucket(value: Column) -> Column:
+    """An order-preserving bucket of any number, infinite ones included."""
+    size = F.floor((F.least(F.ln(F.abs(value)), F.lit(710.0)) + 746) * STEPS)
+    return F.when(value == 0, F.lit(0)).otherwise(F.signum(value).cast("long") * (1 + size))
+
+
+def share_bucket(score: Column) -> Column:
+    """An order-preserving bucket of a score from 0 to 1, finer towards both ends, where most scores of a sure model lie."""
+    return F.when(score < 0.5, value_bucket(score)).otherwise(F.lit(1 << 20) - value_bucket(1 - score))
 
 
 def preceding_sum(

@@ -92,11 +92,11 @@ def test_holdout_quotas_are_exact_and_proportional(sizes, fraction):
 def test_bucketed_running_sum_matches_pandas(spark, data):
     from pyspark.sql import functions as F
 
-    from fleetlens.operators.ranking import preceding_sum, unit_bucket
+    from fleetlens.operators.ranking import preceding_sum, share_bucket
 
     rows = [(g, s, w, i) for i, (g, s, w) in enumerate(data)]
     df = spark.createDataFrame(rows, "g string, s double, w long, id long")
-    out = preceding_sum(df, ["g"], [F.col("s"), F.col("id")], unit_bucket(F.col("s"), buckets=8), F.col("w"), "before")
+    out = preceding_sum(df, ["g"], [F.col("s"), F.col("id")], share_bucket(F.col("s")), F.col("w"), "before")
     got = {r["id"]: r["before"] for r in out.collect()}
     pdf = pd.DataFrame(rows, columns=["g", "s", "w", "id"]).sort_values(["g", "s", "id"])
     pdf["before"] = pdf.groupby("g")["w"].cumsum() - pdf["w"]
