@@ -81,15 +81,11 @@ def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True, accu
     """
     spark = df.sparkSession
     long = to_long(df.select(*[col(c) for c in columns]), columns).filter(F.col("value").isNotNull())
-    moments = [
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    ]
+    moments = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
     if exact:
-        stats = long.groupBy("column_name").agg(*moments).collect()
+        values = [nan_to_null(col(c).cast("double")) for c in columns]
+        row = df.agg(*[f(v) for v in values for f in moments.values()]).first()
+        stats = [(c, *row[i * len(moments) : (i + 1) * len(moments)]) for i, c in enumerate(columns)]
         qs = exact_quantiles(long, "column_name", "value", QUANTILES)
         stats = spark.createDataFrame(stats, "column_name string, count bigint, mean double, std double, min double, max double")
         quartiles = spark.createDataFrame(
@@ -98,7 +94,7 @@ def describe_numeric(df: DataFrame, columns: list[str], exact: bool = True, accu
         stats = stats.join(quartiles, "column_name", "left")
     else:
         q = F.percentile_approx(F.col("value"), F.array(*[F.lit(p) for p in QUANTILES]), accuracy)
-        stats = long.groupBy("column_name").agg(*moments, q.alias("_q"))
+        stats = long.groupBy("column_name").agg(*[f("value").alias(name) for name, f in moments.items()], q.alias("_q"))
     all_columns = spark.createDataFrame([(c,) for c in columns], "column_name string")
     out = all_columns.join(stats, "column_name", "left").select(
         "column_name",
