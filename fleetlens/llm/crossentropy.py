@@ -1,146 +1,141 @@
 """Cross-entropy difference of documents under a target and a background language model.
 
-Both are n-gram models over the same small vocabulary of characters, with the
-same order and smoothing; only the documents that they count differ. The
-difference of their losses, token by token, tells how much more a text
-resembles the target than the corpus at large.
-
-The models count every document. Each task adds up its n-grams before they are
-shuffled, and the finished table has a fixed number of cells, which bounds what
-the executors are sent.
+Both are word n-gram models over the same vocabulary, with the same order and
+smoothing; only the documents that they count differ. The difference of their
+losses, word by word, tells how much more a text resembles the target than the
+corpus at large.
+
+The models hold every n-gram of every document, so they grow with the corpus
+and are never gathered in one place. The n-grams are shuffled by their hash
+into shards, whose number grows with the corpus too. A word's loss is a term of
+its n-gram's count plus a term of its history's count, so each shard counts its
+own n-grams and adds up its own terms for every document, and the sums of all
+shards make the losses.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.shingles import raw_bytes
-from fleetlens.llm.tables import replacing, text_slices
+from fleetlens.llm.shingles import mixed, word_hashes
+from fleetlens.llm.tables import running, text_slices
 
-#: Symbols of the vocabulary, n-gram order, and the weight of the shorter history.
-SYMBOLS, ORDER, BACKOFF = 48, 4, 4.0
-READ = 1 << 20
+#: Words per n-gram, words of the vocabulary (others share a place by hash), and the weight of a word never seen after a history.
+ORDER, VOCABULARY, UNSEEN = 3, 1 << 20, 1.0
+#: Bytes of text whose n-grams make one shard, about, and those read at once.
+SHARD_BYTES, READ = 16 << 20, 4 << 20
 
 
-def vocabulary() -> np.ndarray:
-    """The symbol of each byte: letters without case, one for digits, white space, and groups of other signs.
-
-    Bytes above 127 share 11 symbols by value, so accented letters differ from each other for the most part.
-    """
-    table = np.empty(256, np.int32)
-    for byte in range(256):
-        sign = chr(byte)
-        if byte >= 128:
-            table[byte] = 37 + byte % 11
-        elif sign.isalpha():
-            table[byte] = 1 + ord(sign.lower()) - ord("a")
-        elif sign.isdigit():
-            table[byte] = 27
-        elif sign.isspace() or byte == 0:
-            table[byte] = 0
-        else:
-            table[byte] = 28 + ".,;:'\"!?".find(sign) if sign in ".,;:'\"!?" else 36
-    return table
-
-
-def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The n-gram that ends at each byte, as a number, and the bytes per text. A text begins after white space."""
-    raw, ends = raw_bytes(texts)
-    counts = np.diff(ends)
-    symbols = vocabulary()[raw]
-    place = np.arange(len(raw)) - np.repeat(ends[:-1], counts)
-    cells = symbols.copy()
-    for back in range(1, ORDER):
-        earlier = np.zeros_like(symbols)
-        earlier[back:] = symbols[:-back] if back < len(symbols) else 0
-        cells += np.where(place >= back, earlier, 0) * SYMBOLS**back
-    return cells, counts
-
-
-@dataclass
-class LossTables:
-    target: np.ndarray
-    background: np.ndarray
-
-
-def losses(counts: np.ndarray) -> np.ndarray:
-    """The loss of every n-gram's last symbol given those before, smoothed with ever shorter histories."""
-    share = np.full(SYMBOLS, 1 / SYMBOLS)
-    for length in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**length).sum(axis=0).reshape(-1, SYMBOLS)
-        shorter = np.tile(share.reshape(-1, SYMBOLS), (len(seen) // max(1, share.size // SYMBOLS), 1))
-        share = (seen + BACKOFF * shorter) / (seen.sum(axis=1, keepdims=True) + BACKOFF)
-    return -np.log(share).ravel().astype(np.float32)
-
-
-def learn_losses(df: DataFrame, target: str, text_col: str = "text") -> LossTables:
-    """Count the n-grams of all texts, and of those with a true ``target`` column, in one pass."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, SYMBOLS**ORDER), np.uint32)
-        for rows, texts in text_slices(batches, text=0, limit=READ):
-            cells, counts = ngram_cells(texts)
-            wanted = np.repeat(rows.column(1).to_numpy(zero_copy_only=False).astype(bool), counts)
-            for side, own in enumerate((cells, cells[wanted])):
-                cell, n = np.unique(own, return_counts=True)
-                seen[side, cell] += n.astype(np.uint32)
-        used = np.flatnonzero(seen[0])
-        yield pa.RecordBatch.from_pydict({
-            "cell": used, "background": seen[0, used].astype(np.int64), "target": seen[1, used].astype(np.int64),
-        })
-
-    rows = df.select(F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(target), F.lit(False)).alias("wanted"))
-    totals = (
-        rows.mapInArrow(count, "cell bigint, background bigint, target bigint")
-        .groupBy("cell").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow()
-    )
-    tables = []
-    for side in ("target", "background"):
-        counts = np.zeros(SYMBOLS**ORDER)
-        counts[totals["cell"].to_numpy()] = totals[side].to_numpy()
-        tables.append(losses(counts))
-    return LossTables(*tables)
+def ngram_hashes(words: np.ndarray, counts: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word's history (the ``order - 1`` words before it) and of its n-gram. Texts begin with empty words."""
+    place = np.arange(len(words)) - np.repeat(running(counts)[:-1], counts)
+    words = words % np.uint64(VOCABULARY) + np.uint64(1)
+    history = np.zeros(len(words), np.uint64)
+    for back in range(1, order):
+        earlier = np.zeros_like(words)
+        earlier[back:] = words[:-back]
+        history += mixed(np.where(place >= back, earlier, np.uint64(0)), back)
+    return mixed(history, order), mixed(history + mixed(words, order + 1), order + 2)
 
 
-def score_difference(df: DataFrame, tables: LossTables, text_col: str = "text") -> DataFrame:
-    """``df`` with ``n_tokens``, the mean losses ``target_loss`` and ``background_loss``, and their ``difference``.
+def shard_sums(codes: np.ndarray, owners: np.ndarray, wanted: np.ndarray, history: bool) -> np.ndarray:
+    """Each document's sum of terms under the target and the background model, from all places of a shard's n-grams.
 
-    The lower the difference, the closer the text is to the target. Null and empty texts have 0 everywhere.
+    A document's own places don't count for itself, or every text would be known.
     """
-    shared = df.sparkSession.sparkContext.broadcast(tables)
-
-    @F.arrow_udf("n_tokens bigint, target_loss double, background_loss double")
-    def score(text: pa.Array) -> pa.Array:
-        column = pa.RecordBatch.from_arrays([text], ["text"])
-        found = [(np.zeros(0, np.int64), np.zeros(0), np.zeros(0))]
-        for _, texts in text_slices([column], text=0, limit=READ):
-            cells, counts = ngram_cells(texts)
+    places, times = np.unique(owners.astype(np.uint64) << np.uint64(32) | codes, return_counts=True)
+    owner = (places >> np.uint64(32)).astype(np.int64)
+    _, gram = np.unique(places.astype(np.uint32), return_inverse=True)
+    sums = []
+    for own in (times * wanted[owner], times):
+        others = np.bincount(gram, own)[gram] - own
+        terms = np.log(others + UNSEEN) if history else -np.log(others + UNSEEN / VOCABULARY)
+        sums.append(np.bincount(owner, times * terms, len(wanted)))
+    return np.array(sums)
+
+
+def loss_differences(
+    df: DataFrame, target: str, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+) -> DataFrame:
+    """One row per row of ``df``: its id, ``n_tokens``, mean losses ``target_loss`` and ``background_loss``, ``difference``.
+
+    The target model counts the rows with a true ``target`` column, the
+    background model counts all; neither counts the scored row itself. The lower
+    the difference, the closer a text is to the target. Words are parted by white
+    space. Null, empty and blank texts have 0 everywhere; a null target is false.
+    """
+    rows = df.select(
+        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+        F.coalesce(F.col(target), F.lit(False)).alias("wanted"),
+    )
+    kind = rows.schema["id"].dataType.simpleString()
+    shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId() << 32
+        for number, (batch, texts) in enumerate(text_slices(batches, limit=READ)):
+            words, counts = word_hashes(texts)
             owner = np.repeat(np.arange(len(counts)), counts)
-            mean = lambda table: np.bincount(owner, table[cells], len(counts)) / np.maximum(1, counts)
-            found.append((counts, mean(shared.value.target), mean(shared.value.background)))
-        columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "target_loss", "background_loss"])
-
-    found = F.col("_losses")
-    return df.withColumn("_losses", score(F.col(text_col).cast("string"))).select(
-        replacing(df, {
-            "n_tokens": found.n_tokens, "target_loss": found.target_loss, "background_loss": found.background_loss,
-            "difference": found.target_loss - found.background_loss,
+            wanted = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
+            found = [(-1 - part - number, batch.column(0).to_pylist(), counts.astype(np.int64).tobytes(), b"", b"")]
+            for side, hashes in enumerate(ngram_hashes(words, counts, order)):
+                shard = (hashes >> np.uint64(32)) % np.uint64(shards)
+                by_shard = np.argsort(shard * np.uint64(len(counts)) + owner.astype(np.uint64), kind="stable")
+                cuts = np.searchsorted(shard[by_shard], np.arange(shards + 1, dtype=np.uint64))
+                for s in np.flatnonzero(np.diff(cuts)):
+                    own = by_shard[cuts[s] : cuts[s + 1]]
+                    docs, per_doc = np.unique(owner[own], return_counts=True)
+                    heads = np.stack([docs, per_doc, wanted[docs]]).astype(np.uint32)
+                    found.append((2 * int(s) + side, None, b"", heads.tobytes(), hashes[own].astype(np.uint32).tobytes()))
+            shard, ids, tokens, heads, codes = zip(*found)
+            yield pa.RecordBatch.from_pydict({
+                "shard": pa.array(shard, pa.int64()), "slice": pa.array([part + number] * len(found), pa.int64()),
+                "ids": pa.array(ids, pa.list_(batch.schema.field(0).type)), "tokens": pa.array(tokens, pa.binary()),
+                "heads": pa.array(heads, pa.binary()), "codes": pa.array(codes, pa.binary()),
+            })
+
+    def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return rows.select(["slice", "ids", "tokens"]).append_column("docs", pa.array([b""])).append_column("sums", pa.array([b""]))
+        heads = [np.frombuffer(h, np.uint32).reshape(3, -1) for h in rows["heads"].to_pylist()]
+        docs, counts, wanted = np.concatenate(heads, axis=1)
+        codes = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in rows["codes"]])
+        sums = shard_sums(codes, np.repeat(np.arange(len(docs)), counts), wanted, key[0].as_py() % 2 == 0).astype(np.float32)
+        cuts = running(np.array([h.shape[1] for h in heads]))
+        return pa.table({
+            "slice": rows["slice"], "ids": pa.nulls(len(heads), rows.schema.field("ids").type), "tokens": [b""] * len(heads),
+            "docs": [h[0].tobytes() for h in heads], "sums": [sums[:, a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
         })
+
+    def finish(rows: pa.Table) -> pa.Table:
+        at = int(np.flatnonzero(rows["ids"].is_valid().to_numpy())[0])
+        counts = np.frombuffer(rows["tokens"][at].as_py(), np.int64)
+        total = np.zeros((2, len(counts)))
+        for docs, sums in zip(rows["docs"].to_pylist(), rows["sums"].to_pylist()):
+            total[:, np.frombuffer(docs, np.uint32)] += np.frombuffer(sums, np.float32).reshape(2, -1)
+        one, two = total / np.maximum(1, counts)
+        return pa.table({"id": rows["ids"][at].values, "n_tokens": counts, "target_loss": one, "background_loss": two, "difference": one - two})
+
+    # Equal rows aside, the order is fixed, so a task that runs again makes the same slices.
+    ordered = rows.select("id", "text", "wanted").sortWithinPartitions("id", "text", "wanted")
+    places = ordered.mapInArrow(spread, f"shard bigint, slice bigint, ids array<{kind}>, tokens binary, heads binary, codes binary")
+    sums = places.groupBy("shard").applyInArrow(add_up, f"slice bigint, ids array<{kind}>, tokens binary, docs binary, sums binary")
+    found = sums.groupBy("slice").applyInArrow(
+        finish, f"id {kind}, n_tokens bigint, target_loss double, background_loss double, difference double"
     )
+    return found.withColumnRenamed("id", id_col)
 
 
 def document_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by how much more it resembles those labelled as good than the whole corpus."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    # Labels grow with the corpus, so they are not broadcast; hashing their few bytes spares sorting the texts.
-    tables = learn_losses(documents.join(good.hint("shuffle_hash"), "doc_id", "left"), "good")
-    return score_difference(documents, tables).drop("text")
+    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    # Labels grow with the corpus, so they are not broadcast.
+    return loss_differences(documents.join(good.hint("merge"), "doc_id", "left"), "good")

@@ -1,6 +1,7 @@
 """Classifiers, language models, scans and searches, on small made-up rows and held-out documents."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,22 +72,44 @@ def test_a_leading_byte_hardly_moves_the_quality():
     assert np.abs(plain - moved).max() < 0.05 and (later >= inner - 1e-4).mean() > 0.95
 
 
-def test_losses_follow_the_target(spark, odd_documents, no_documents):
-    rows = [(i, ["abab abab ", "xyxy xyxy "][i % 2] * 20, i % 2 == 0) for i in range(20)] + [(99, None, None), (98, "", True)]
-    df = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean")
-    found = {r.doc_id: r for r in crossentropy.score_difference(df, crossentropy.learn_losses(df, "wanted")).collect()}
-    assert found[0].difference < 0 < 0.1 < found[1].difference and found[0].n_tokens == 200
-    assert found[99].n_tokens == found[98].n_tokens == 0 and found[99].difference == 0
-    tables = crossentropy.learn_losses(odd_documents.withColumn("wanted", F.lit(True)), "wanted")
-    assert np.array_equal(tables.target, tables.background)
-    scored = crossentropy.score_difference(odd_documents, tables)
-    assert scored.count() == odd_documents.count() and crossentropy.score_difference(no_documents, tables).count() == 0
-
-
-def test_losses_are_those_of_one_distribution_per_history():
-    counts = np.random.default_rng(1).integers(0, 3, crossentropy.SYMBOLS**crossentropy.ORDER)
-    shares = np.exp(-crossentropy.losses(counts)).reshape(-1, crossentropy.SYMBOLS).sum(axis=1)
-    assert np.allclose(shares, 1, atol=1e-4)
+def plain_losses(rows, order):
+    """Losses of ``(id, text, wanted)`` rows by counting tuples of words, each row without its own counts."""
+    def grams(text):
+        words = [""] * (order - 1) + (text or "").split()
+        return [tuple(words[i - order + 1 : i + 1]) for i in range(order - 1, len(words))]
+
+    found = {}
+    for i, text, _ in rows:
+        means = []
+        for only_wanted in (True, False):
+            others = [g for j, t, w in rows if j != i and (w or not only_wanted) for g in grams(t)]
+            full, history = Counter(others), Counter(g[:-1] for g in others)
+            seen = [(full[g] + 1 / crossentropy.VOCABULARY) / (history[g[:-1]] + 1) for g in grams(text)]
+            means.append(-sum(map(math.log, seen)) / max(1, len(seen)))
+        found[i] = (len(grams(text)), *means)
+    return found
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+@pytest.mark.parametrize("shard_bytes", [100, 1 << 20])
+def test_losses_equal_those_of_counted_words(spark, monkeypatch, order, shard_bytes):
+    monkeypatch.setattr(crossentropy, "SHARD_BYTES", shard_bytes)
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(list("abcdefé"), rng.integers(1, 40))), bool(i % 3 == 0)) for i in range(40)]
+    rows += [(50, rows[1][1], None), (51, None, None), (52, "", True), (53, " \n", False)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(3)
+    found = {r[0]: r for r in crossentropy.loss_differences(df, "wanted", order=order).collect()}
+    wanted = plain_losses(rows, order)
+    assert found.keys() == wanted.keys()
+    for i, (n, target, background) in wanted.items():
+        assert found[i].n_tokens == n
+        assert np.allclose(found[i][2:], [target, background, target - background], atol=1e-4)
+
+
+def test_losses_of_odd_rows(odd_documents, no_documents):
+    found = crossentropy.loss_differences(odd_documents.withColumn("wanted", F.lit(True)), "wanted").collect()
+    assert len(found) == odd_documents.count() and all(r.difference == 0 for r in found)
+    assert crossentropy.loss_differences(no_documents.withColumn("wanted", F.lit(True)), "wanted").count() == 0
 
 
 def test_licences(spark):
