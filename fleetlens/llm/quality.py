@@ -12,17 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.shingles import raw_bytes
-from fleetlens.llm.tables import text_slices
+from fleetlens.llm.tables import text_slices, written
 
 #: Bytes per chunk (the next begins half a chunk on), bytes a filter spans, and from one of its places to the next.
 CHUNK, SPAN, STRIDE = 256, 8, 1
 FILTERS = 12
 #: Labelled documents of each class that a fit learns from, at most.
 FIT_ROWS = 1000
+#: Bytes of text of each class that a fit learns from, at most; beyond that the longest texts are left out.
+FIT_BYTES = 24 << 20
 READ = 1 << 18
 
 
@@ -55,6 +57,16 @@ class Network:
     def pooled(self, top: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.add.reduceat(np.maximum(top, 0), np.cumsum(counts) - counts) / counts[:, None]
 
+    def strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every filter's strongest answer in each chunk and its place, found a few hundred chunks at a time."""
+        found = []
+        for part in np.array_split(rows, 1 + len(rows) // 512):
+            answers = self.answers(part)
+            at = answers.argmax(axis=1)
+            found.append((np.take_along_axis(answers, at[:, None], axis=1)[:, 0], at))
+        top, at = zip(*found)
+        return np.concatenate(top), np.concatenate(at)
+
     def scores(self, texts: pa.Array) -> np.ndarray:
         rows, counts = chunks(texts)
         top = np.concatenate([self.answers(part).max(axis=1) for part in np.array_split(rows, 1 + len(rows) // 512)])
@@ -96,9 +108,7 @@ def fit_network(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: in
 
 
 def _gradients(net: Network, rows: np.ndarray, counts: np.ndarray, labels: np.ndarray, cost: np.ndarray) -> list:
-    answers = net.answers(rows)
-    at = answers.argmax(axis=1)
-    top = np.take_along_axis(answers, at[:, None], axis=1)[:, 0]
+    top, at = net.strongest(rows)
     pooled = net.pooled(top, counts)
     error = (sigmoid(pooled @ net.weights + net.intercept) - labels) * cost / len(labels)
     back = np.repeat(error / counts, counts)[:, None] * net.weights * (top > 0)
@@ -112,12 +122,14 @@ def _gradients(net: Network, rows: np.ndarray, counts: np.ndarray, labels: np.nd
 
 def learn_quality(
     df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-    most: int = FIT_ROWS,
+    most: int = FIT_ROWS, most_bytes: int = FIT_BYTES,
 ) -> Network:
     """Fit the network on whole texts of ``df`` that ``labels`` marks 0 or 1.
 
     It learns from about ``most`` labelled ids of each kind, chosen by a hash; other labels and null ids are left out.
+    Of those it takes the shortest texts first, up to ``most_bytes`` of each kind, which bounds the memory of the fit.
     """
+    shortest_first = Window.partitionBy("label").orderBy(F.octet_length("text"), "row").rowsBetween(Window.unboundedPreceding, 0)
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     known = known.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -125,7 +137,9 @@ def learn_quality(
     chance = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
     picked = known.where(chance < share).orderBy(F.xxhash64("id")).limit(3 * most)
     texts = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = sorted(texts.join(F.broadcast(picked), "id").collect())
+    sample = written(texts.join(F.broadcast(picked), "id").withColumn("row", F.monotonically_increasing_id()), "labelled")
+    sizes = sample.select("row", F.sum(F.octet_length("text")).over(shortest_first).alias("bytes"))
+    rows = sorted(sample.join(F.broadcast(sizes.where(F.col("bytes") <= most_bytes)), "row").select("id", "text", "label").collect())
     return fit_network([r["text"] for r in rows], np.array([r["label"] for r in rows]))
 
 

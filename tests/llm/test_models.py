@@ -51,6 +51,14 @@ def test_quality_of_odd_rows(spark, odd_documents, no_documents):
     assert quality.score_quality(no_documents, net).count() == 0
 
 
+def test_quality_learns_within_a_bound_of_bytes(spark):
+    rows = [(i, ["good words here ", "$$$ ## "][i % 2] * (1 + i // 2), i % 2) for i in range(20)] + [(20, "x" * 3_000_000, 1)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    bounded = quality.learn_quality(df, df, most_bytes=2000)
+    fitting = quality.learn_quality(df.where("doc_id < 20"), df.where("doc_id < 20"), most_bytes=2000)
+    assert np.array_equal(bounded.filters, fitting.filters)
+
+
 def test_the_whole_text_counts_for_quality():
     import pyarrow as pa
 
