@@ -8,10 +8,12 @@ through.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm.bitfilter import BitFilter
+from fleetlens.llm.bitfilter import BITS_PER_ROW, MOST_BITS, BitFilter
 from fleetlens.llm.tables import written
 
 
@@ -20,19 +22,30 @@ def text_digest(text: str) -> Column:
     return F.sha2(F.regexp_replace(F.coalesce(F.col(text).cast("string"), F.lit("")), r"[\x20\x09-\x0D]+", " "), 256)
 
 
-def repeated_texts(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_texts(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_rows: int = MOST_BITS // BITS_PER_ROW,
+) -> DataFrame:
     """One row per row of ``df``: its id, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of equal texts the row with the smallest id stays; null ids come last, and of
     rows with the same id and text just one stays. Null texts equal empty ones.
+    Larger tables are parted by hash, so that each part of about ``part_rows``
+    rows has a full filter of its own.
     """
+    parts = 1 + df.count() // part_rows
     digests = written(
         df.select(F.col(id_col).alias("id"), F.unhex(text_digest(text_col)).alias("digest"))
         .withColumn("hash", F.xxhash64("digest"))
-        .withColumn("row", F.monotonically_increasing_id()),
-        "digests",
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("part", F.pmod("hash", F.lit(parts)).cast("int")),
+        "digests", "part",
     )
-    marked = digests.withColumn("held", BitFilter(digests, "hash", least=2).may_hold("hash"))
+    marks = []
+    for part in range(parts):
+        own = digests.where(F.col("part") == part)
+        own = own.withColumn("held", BitFilter(own, "hash", least=2).may_hold("hash"))
+        marks.append(written(own, "marked") if parts > 1 else own)
+    marked = functools.reduce(DataFrame.unionByName, marks)
     often = marked.where("held").drop("held")
     groups = written(
         often.groupBy("digest").agg(

@@ -19,14 +19,14 @@ SLICE_BYTES = 4 << 20
 MMAP_THRESHOLD = -3
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to the shared folder and read back.
+def written(df: DataFrame, name: str, *folders: str) -> DataFrame:
+    """``df`` written to the shared folder, by ``folders`` columns if given, and read back.
 
     What reads it later neither repeats the work above it nor depends on the
     executors that did it.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

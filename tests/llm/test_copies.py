@@ -31,6 +31,11 @@ def test_repeated_texts(odd_documents, no_documents):
     assert repeated_texts(no_documents).count() == 0
 
 
+def test_parts_of_a_table_find_the_same_repeats(odd_documents):
+    whole, parted = (sorted(map(str, repeated_texts(odd_documents, part_rows=n).select("keep_id", "group_size", "text_sha256").collect())) for n in (1000, 7))
+    assert whole == parted
+
+
 def test_drop_repeats_keeps_rows_whole(odd_documents, no_documents):
     kept = drop_repeats(odd_documents)
     expected = sorted(str(r.doc_id) for r in repeated_texts(odd_documents).where("kept").collect())
