@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.bitfilter import BitFilter
 from fleetlens.llm.shingles import mixed, word_hashes
 from fleetlens.llm.tables import running, text_slices
 
@@ -60,20 +61,27 @@ def shard_sums(codes: np.ndarray, owners: np.ndarray, wanted: np.ndarray, histor
     return np.array(sums)
 
 
+def marked(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``rows`` with a column ``wanted``: whether their ``id`` stands in ``ids``. Only texts that may be wanted are shuffled."""
+    ids = ids.where("id is not null").distinct()
+    may_be = BitFilter(ids.select(F.xxhash64("id").alias("hash")), "hash").may_hold("hash")
+    held = rows.withColumn("hash", F.xxhash64("id")).withColumn("held", may_be).drop("hash")
+    found = held.where("held").join(ids.withColumn("wanted", F.lit(True)).hint("merge"), "id", "left")
+    found = found.withColumn("wanted", F.coalesce("wanted", F.lit(False)))
+    return held.where("not held").withColumn("wanted", F.lit(False)).unionByName(found).drop("held")
+
+
 def loss_differences(
-    df: DataFrame, target: str, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
+    df: DataFrame, target: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = ORDER,
 ) -> DataFrame:
     """One row per row of ``df``: its id, ``n_tokens``, mean losses ``target_loss`` and ``background_loss``, ``difference``.
 
-    The target model counts the rows with a true ``target`` column, the
+    The target model counts the rows whose id stands in ``target``, the
     background model counts all; neither counts the scored row itself. The lower
     the difference, the closer a text is to the target. Words are parted by white
-    space. Null, empty and blank texts have 0 everywhere; a null target is false.
+    space. Null, empty and blank texts have 0 everywhere; null ids are no target.
     """
-    rows = df.select(
-        F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-        F.coalesce(F.col(target), F.lit(False)).alias("wanted"),
-    )
+    rows = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     shards = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES
 
@@ -123,7 +131,7 @@ def loss_differences(
         return pa.table({"id": rows["ids"][at].values, "n_tokens": counts, "target_loss": one, "background_loss": two, "difference": one - two})
 
     # Equal rows aside, the order is fixed, so a task that runs again makes the same slices.
-    ordered = rows.select("id", "text", "wanted").sortWithinPartitions("id", "text", "wanted")
+    ordered = marked(rows, target.select(F.col(id_col).alias("id"))).select("id", "text", "wanted").sortWithinPartitions("id", "text", "wanted")
     places = ordered.mapInArrow(spread, f"shard bigint, slice bigint, ids array<{kind}>, tokens binary, heads binary, codes binary")
     sums = places.groupBy("shard").applyInArrow(add_up, f"slice bigint, ids array<{kind}>, tokens binary, docs binary, sums binary")
     found = sums.groupBy("slice").applyInArrow(
@@ -136,6 +144,4 @@ def document_losses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by how much more it resembles those labelled as good than the whole corpus."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    good = labels.where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    # Labels grow with the corpus, so they are not broadcast.
-    return loss_differences(documents.join(good.hint("merge"), "doc_id", "left"), "good")
+    return loss_differences(documents, labels.where("quality = 1"))

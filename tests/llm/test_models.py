@@ -106,7 +106,7 @@ def test_losses_equal_those_of_counted_words(spark, monkeypatch, order, shard_by
     rows = [(i, " ".join(rng.choice(list("abcdefé"), rng.integers(1, 40))), bool(i % 3 == 0)) for i in range(40)]
     rows += [(50, rows[1][1], None), (51, None, None), (52, "", True), (53, " \n", False)]
     df = spark.createDataFrame(rows, "doc_id long, text string, wanted boolean").repartition(3)
-    found = {r[0]: r for r in crossentropy.loss_differences(df, "wanted", order=order).collect()}
+    found = {r[0]: r for r in crossentropy.loss_differences(df, df.where("wanted"), order=order).collect()}
     wanted = plain_losses(rows, order)
     assert found.keys() == wanted.keys()
     for i, (n, target, background) in wanted.items():
@@ -115,9 +115,10 @@ def test_losses_equal_those_of_counted_words(spark, monkeypatch, order, shard_by
 
 
 def test_losses_of_odd_rows(odd_documents, no_documents):
-    found = crossentropy.loss_differences(odd_documents.withColumn("wanted", F.lit(True)), "wanted").collect()
-    assert len(found) == odd_documents.count() and all(r.difference == 0 for r in found)
-    assert crossentropy.loss_differences(no_documents.withColumn("wanted", F.lit(True)), "wanted").count() == 0
+    assert crossentropy.loss_differences(odd_documents, odd_documents).count() == odd_documents.count()
+    known = odd_documents.where("doc_id is not null")
+    assert all(r.difference == 0 for r in crossentropy.loss_differences(known, odd_documents).collect())
+    assert crossentropy.loss_differences(no_documents, odd_documents).count() == 0
 
 
 def test_licences(spark):
