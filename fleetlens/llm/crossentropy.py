@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.bitfilter import BitFilter
 from fleetlens.llm.shingles import mixed, word_hashes
-from fleetlens.llm.tables import running, text_slices
+from fleetlens.llm.tables import free_arrays_at_once, running, text_slices
 
 #: Words per n-gram, words of the vocabulary (others share a place by hash), and the weight of a word never seen after a history.
 ORDER, VOCABULARY, UNSEEN = 3, 1 << 20, 1.0
@@ -50,14 +50,28 @@ def shard_sums(codes: np.ndarray, owners: np.ndarray, wanted: np.ndarray, histor
 
     A document's own places don't count for itself, or every text would be known.
     """
-    places, times = np.unique(owners.astype(np.uint64) << np.uint64(32) | codes, return_counts=True)
-    owner = (places >> np.uint64(32)).astype(np.int64)
-    _, gram = np.unique(places.astype(np.uint32), return_inverse=True)
+    places = owners.astype(np.uint64)
+    places <<= np.uint64(32)
+    places |= codes
+    places.sort()
+    starts = np.flatnonzero(np.diff(places, prepend=~places[:1])).astype(np.int32)
+    times = np.diff(starts, append=np.int32(len(places)))
+    places = places[starts]
+    owner, codes = (places >> np.uint64(32)).astype(np.int32), places.astype(np.uint32)
+    del places, starts
+    order = np.argsort(codes).astype(np.int32)
+    codes = codes[order]
+    heads = np.flatnonzero(np.diff(codes, prepend=~codes[:1]))
+    sizes = np.diff(heads, append=len(codes))
+    owner, times = owner[order], times[order]
+    del order, codes
     sums = []
-    for own in (times * wanted[owner], times):
-        others = np.bincount(gram, own)[gram] - own
-        terms = np.log(others + UNSEEN) if history else -np.log(others + UNSEEN / VOCABULARY)
-        sums.append(np.bincount(owner, times * terms, len(wanted)))
+    for own in (times * wanted[owner].astype(np.int32), times):
+        others = (np.repeat(np.add.reduceat(own, heads, dtype=np.int64), sizes) - own).astype(np.float64)
+        others += UNSEEN if history else UNSEEN / VOCABULARY
+        terms = np.log(others, out=others)
+        terms *= times if history else -times
+        sums.append(np.bincount(owner, terms, len(wanted)))
     return np.array(sums)
 
 
@@ -111,10 +125,11 @@ def loss_differences(
     def add_up(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         if key[0].as_py() < 0:
             return rows.select(["slice", "ids", "tokens"]).append_column("docs", pa.array([b""])).append_column("sums", pa.array([b""]))
+        free_arrays_at_once()
         heads = [np.frombuffer(h, np.uint32).reshape(3, -1) for h in rows["heads"].to_pylist()]
         docs, counts, wanted = np.concatenate(heads, axis=1)
         codes = np.concatenate([np.frombuffer(c.as_buffer(), np.uint32) for c in rows["codes"]])
-        sums = shard_sums(codes, np.repeat(np.arange(len(docs)), counts), wanted, key[0].as_py() % 2 == 0).astype(np.float32)
+        sums = shard_sums(codes, np.repeat(np.arange(len(docs), dtype=np.uint32), counts), wanted, key[0].as_py() % 2 == 0).astype(np.float32)
         cuts = running(np.array([h.shape[1] for h in heads]))
         return pa.table({
             "slice": rows["slice"], "ids": pa.nulls(len(heads), rows.schema.field("ids").type), "tokens": [b""] * len(heads),
