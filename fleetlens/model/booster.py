@@ -53,7 +53,7 @@ class Booster:
         out = [np.searchsorted(b, x, "right") + 1 - (len(b) + 1) * np.isnan(x)
                for b, x in ((b, frame[c].to_numpy(float, na_value=np.nan)) for c, b in zip(self.numbers, self.borders))]
         out += [pd.Index(names).get_indexer(frame[c]) + 1 for c, names in zip(self.texts, self.categories)]
-        return np.stack(out, axis=1).astype(np.int32) if out else np.zeros((len(frame), 0), np.int32)
+        return np.stack(out).astype(np.int32).T if out else np.zeros((len(frame), 0), np.int32)
 
     def staged(self, frame: pd.DataFrame) -> Iterator[np.ndarray]:
         """The class probabilities after each round."""
@@ -79,18 +79,20 @@ class Booster:
 
 
 def softmax(raw: np.ndarray) -> np.ndarray:
-    e = np.exp(raw - raw.max(axis=1, keepdims=True))
-    return e / e.sum(axis=1, keepdims=True)
+    """Each row's probabilities, kept class by class: a few long columns are faster than many short rows."""
+    raw = np.ascontiguousarray(raw.T)
+    e = np.exp(raw - raw.max(axis=0))
+    return (e / e.sum(axis=0)).T
 
 
 def leaf_of(bins: np.ndarray, columns: np.ndarray, cuts: np.ndarray, numbers: int) -> np.ndarray:
     """The leaf of every row. A number above its cut and a category equal to it go right."""
-    node, rows = np.zeros(len(bins), np.int64), np.arange(len(bins))
-    for _ in range((len(columns) + 1).bit_length() - 1):
-        column, cut = columns[node], cuts[node]
-        value = bins[rows, column]
-        node = 2 * node + 1 + np.where(column < numbers, value > cut, value == cut)
-    return node - len(columns)
+    right = [bins[:, c] > cut if c < numbers else bins[:, c] == cut for c, cut in zip(columns, cuts)]
+    found = [np.full(len(bins), leaf, np.int32) for leaf in range(len(columns) + 1)]
+    while len(found) > 1:  # from the leaves to the root, two by two
+        above = len(found) // 2
+        found = [np.where(r, found[2 * i + 1], found[2 * i]) for i, r in enumerate(right[above - 1 : 2 * above - 1])]
+    return found[0].astype(np.int64)
 
 
 def border_ranks(distinct: int, params: BoostParams) -> np.ndarray:
@@ -125,7 +127,7 @@ def fit_booster(frame: pd.DataFrame, label: str, numbers: list[str], texts: list
     model = untrained(dict(zip(classes.tolist(), sizes)), borders, categories, params)
     bins = model.binned(frame)
     order = np.lexsort((*bins.T, y))
-    bins, truth = bins[order], np.eye(len(classes))[y[order]]
+    bins, truth = np.asfortranarray(bins[order]), np.eye(len(classes))[y[order]]
     layout = Layout(model)
     raw = np.tile(model.start, (len(bins), 1))
     for tree in range(params.iterations):
@@ -133,7 +135,7 @@ def fit_booster(frame: pd.DataFrame, label: str, numbers: list[str], texts: list
         node = np.zeros(len(bins), np.int64)
         for level in range(params.depth):
             total = by_node(node, values, 2**level)
-            layout.split(tree, level, layout.histogram(bins, node, values, 2**level), total, params)
+            layout.split(tree, level, [layout.best(0, layout.histogram(bins, node, values, 2**level), total, params)], total)
             node = leaf_of(bins, *model.splits(tree, level + 1), len(numbers))
         model.leaves[tree] = leaf_values(by_node(node, values, 2**params.depth), params)
         raw += model.leaves[tree][node]
@@ -142,8 +144,8 @@ def fit_booster(frame: pd.DataFrame, label: str, numbers: list[str], texts: list
 
 def gradients(raw: np.ndarray, truth: np.ndarray) -> np.ndarray:
     """Per row the slope and the curvature of the loss in each class, and 1."""
-    p = softmax(raw)
-    return np.concatenate([p - truth, p * (1 - p), np.ones((len(raw), 1))], axis=1)
+    p = softmax(raw).T
+    return np.concatenate([p - truth.T, p * (1 - p), np.ones((1, len(raw)))]).T
 
 
 def by_node(node: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
@@ -159,37 +161,50 @@ class Layout:
     """The flat histogram of all columns of a model: where each value counts, and which cuts a column allows."""
 
     def __init__(self, model: Booster):
-        self.model = model
-        sizes = np.array([len(b) + 2 for b in model.borders] + [len(c) + 1 for c in model.categories])
-        self.numbers, self.width = len(model.numbers), int(sizes.sum())
-        self.starts = np.cumsum(sizes) - sizes
-        self.column = np.repeat(np.arange(len(sizes)), sizes)
+        self.sizes = np.array([len(b) + 2 for b in model.borders] + [len(c) + 1 for c in model.categories])
+        self.model, self.width = model, int(self.sizes.sum())
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.column = np.repeat(np.arange(len(self.sizes)), self.sizes)
         self.cut = np.arange(self.width) - self.starts[self.column]
-        self.ordered = int(sizes[: self.numbers].sum())
+        self.ordered = int(self.sizes[: len(model.numbers)].sum())
         self.first = self.starts[self.column[: self.ordered]]
 
     def histogram(self, bins: np.ndarray, node: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
-        """Sums of ``values`` by node and cell."""
-        cells = (node[:, None] * self.width + bins + self.starts).ravel()
-        return np.stack([
-            np.bincount(cells, np.repeat(v, bins.shape[1]), nodes * self.width) for v in values.T
-        ], axis=1).reshape(nodes, self.width, -1)
-
-    def split(self, tree: int, level: int, sums: np.ndarray, total: np.ndarray, params: BoostParams) -> np.ndarray:
-        """Give each node of a level its best split; returns the sums of the nodes below, two by two."""
-        nodes, classes, penalty = 2**level, total.shape[1] // 2, params.l2_leaf_reg + 1e-9
+        """Sums of ``values`` by node and cell. One column at a time, since its few sums stay in the processor's cache."""
+        sums, weights = np.empty((nodes, self.width, values.shape[1])), np.ascontiguousarray(values.T)
+        for column, (start, size) in enumerate(zip(self.starts, self.sizes)):
+            cells = node * size + bins[:, column]
+            for k, weight in enumerate(weights):
+                sums[:, start : start + size, k] = np.bincount(cells, weight, nodes * size).reshape(nodes, size)
+        return sums
+
+    def best(self, start: int, sums: np.ndarray, total: np.ndarray, params: BoostParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best split among the cells from ``start``, where a column begins or categories stand.
+
+        Returns its gain, its cell and the sums of the rows that go right.
+        """
+        classes, penalty = total.shape[1] // 2, params.l2_leaf_reg + 1e-9
         total, right = total[:, None], sums.copy()
-        running = np.cumsum(sums[:, : self.ordered], axis=1)
-        before = running[:, self.first] - sums[:, self.first]
-        right[:, : self.ordered] = total - (running - before)
+        first = self.first[start : start + sums.shape[1]] - start
+        ordered = len(first)
+        running = np.cumsum(sums[:, :ordered], axis=1)
+        before = running[:, first] - sums[:, first]
+        right[:, :ordered] = total - (running - before)
         left = total - right
         worth = lambda s: (s[..., :classes] ** 2 / (np.maximum(s[..., classes:-1], 0) + penalty)).sum(axis=-1)
         gain = worth(left) + worth(right) - worth(total)
         gain[(left[..., -1] < 0.5) | (right[..., -1] < 0.5)] = -1
-        best, each = np.round(gain, 9).argmax(axis=1), np.arange(nodes)
-        useful = gain[each, best] > 1e-9
+        best, each = np.round(gain, 9).argmax(axis=1), np.arange(len(gain))
+        return gain[each, best], start + best, right[each, best]
+
+    def split(self, tree: int, level: int, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], total: np.ndarray) -> np.ndarray:
+        """Give each node of a level the best of the splits ``found`` in parts of the cells; returns the sums of the nodes below, two by two."""
+        gains, cells, rights = map(np.stack, zip(*found))
+        nodes = 2**level
+        best, each = np.round(gains, 9).argmax(axis=0), np.arange(nodes)
+        useful, cell = gains[best, each] > 1e-9, cells[best, each]
         at = slice(nodes - 1, 2 * nodes - 1)
-        self.model.columns[tree, at] = np.where(useful, self.column[best], 0)
-        self.model.cuts[tree, at] = np.where(useful, self.cut[best], np.iinfo(np.int32).max)
-        over = np.where(useful[:, None], right[each, best], 0)
-        return np.stack([total[:, 0] - over, over], axis=1).reshape(2 * nodes, -1)
+        self.model.columns[tree, at] = np.where(useful, self.column[cell], 0)
+        self.model.cuts[tree, at] = np.where(useful, self.cut[cell], np.iinfo(np.int32).max)
+        over = np.where(useful[:, None], rights[best, each], 0)
+        return np.stack([total - over, over], axis=1).reshape(2 * nodes, -1)

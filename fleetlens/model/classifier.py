@@ -2,7 +2,7 @@
 
 Every fit uses all labelled rows. Up to ``ONE_TASK_ROWS`` of them are sent to every
 task, and many fits run side by side, each as one task; beyond that, tasks add up
-each fit's gradient histograms. Both ways give the same trees. Scoring is
+the gradient histograms of all fits together. Both ways give the same trees. Scoring is
 distributed over the table to score.
 """
 
@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens.model.booster import Booster, BoostParams, fit_booster
-from fleetlens.model.distributed import fit_distributed
+from fleetlens.model.distributed import Fit, fit_side_by_side
 
 #: Labelled rows up to which a fit is one task.
 ONE_TASK_ROWS = 50_000
@@ -35,26 +34,26 @@ def feature_columns(df: DataFrame, exclude=NOT_FEATURES) -> tuple[list[str], lis
 
 
 def fit_models(
-    train: DataFrame, jobs: list[tuple[BoostParams, int | None]], label: str = "target_class", part: str | None = None, exclude=NOT_FEATURES
+    train: DataFrame, jobs: list[tuple], label: str = "target_class", part: str | None = None, exclude=NOT_FEATURES
 ) -> list[Booster]:
     """Fit one classifier per job on the labelled rows of ``train``.
 
-    A job is the settings and the value of the column ``part`` whose rows it leaves out, if any.
+    A job is the settings, the value of the column ``part`` whose rows it leaves out (or None) and, if any, the features that it does without.
     """
     spark, labelled = train.sparkSession, train.where(F.col(label).isNotNull())
     texts, numbers = feature_columns(train, exclude | ({part} if part else set()))
+    used = lambda names, without=(): [c for c in names if c not in without]
+    fits = [Fit(params, used(numbers, *without), used(texts, *without), left_out) for params, left_out, *without in jobs]
     if labelled.count() > ONE_TASK_ROWS:
-        rows = lambda left_out: labelled if left_out is None else labelled.where(F.col(part) != left_out)
-        with ThreadPoolExecutor(4) as side_by_side:
-            return list(side_by_side.map(lambda job: fit_distributed(rows(job[1]), label, numbers, texts, job[0]), jobs))
+        return fit_side_by_side(labelled, label, fits, part)
     frame = spark.sparkContext.broadcast(labelled.toArrow().to_pandas())
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for number in batch["id"]:
-                params, left_out = jobs[number]
-                rows = frame.value if left_out is None else frame.value[frame.value[part] != left_out]
-                yield pd.DataFrame({"job": [number], "model": [pickle.dumps(fit_booster(rows, label, numbers, texts, params))]})
+                own = fits[number]
+                rows = frame.value if own.left_out is None else frame.value[frame.value[part] != own.left_out]
+                yield pd.DataFrame({"job": [number], "model": [pickle.dumps(fit_booster(rows, label, own.numbers, own.texts, own.params))]})
 
     found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInPandas(fit, "job bigint, model binary").collect()
     return [pickle.loads(r["model"]) for r in sorted(found)]

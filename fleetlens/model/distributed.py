@@ -1,32 +1,67 @@
 """Boosted trees on labelled tables of any size: tasks add up gradient histograms for each tree level.
 
-The rows are written once as blocks of binned values. For every level of a tree,
-tasks sum the gradients of their blocks by node and bin, the sums are added up in
-slabs, and the driver picks the splits from one histogram, whose size depends on the
-columns, not on the rows. The trees are those of a fit in one task.
+Any number of fits grow side by side, level by level, each on tasks of its own,
+which keep its rows as blocks of binned values. For every level, tasks sum the
+gradients of their blocks by node and bin, the sums are added up in slabs, and each
+slab's best splits go to the driver: a few numbers, whatever the rows and columns.
+The trees are those of a fit in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.model.booster import (
-    Booster, BoostParams, Layout, border_ranks, gradients, leaf_of, leaf_values, untrained,
+    Booster, BoostParams, Layout, border_ranks, by_node, gradients, leaf_of, leaf_values, untrained,
 )
 from fleetlens.operators.quantiles import ranked_values
-from fleetlens.session import run_dir
 
-#: Trees that tasks apply anew before the blocks are written again with the scores so far.
-REPLAYED = 25
-#: Histogram cells that one task adds up.
-SLAB = 1 << 15
-BLOCKS = "bins binary, truth binary, raw binary"
+#: Trees that tasks apply anew before the blocks are kept again with the scores so far.
+REPLAYED = 15
+#: Numbers in the part of a histogram that one task adds up; a number's borders stay together.
+SLAB = 1 << 18
+
+
+class Fit(NamedTuple):
+    """One of several fits on a table: its settings and columns, and the value of the parting column whose rows it leaves out."""
+
+    params: BoostParams
+    numbers: list[str]
+    texts: list[str]
+    left_out: int | None = None
+
+
+class Block(NamedTuple):
+    """Some rows of one fit: bins by column, classes, and scores after the trees so far."""
+
+    fit: int
+    bins: np.ndarray
+    truth: np.ndarray
+    raw: np.ndarray
+
+
+Tree = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+class Growth(NamedTuple):
+    """What tasks need to know of a fit at some level."""
+
+    params: BoostParams
+    #: Splits and leaves of the trees that the blocks' scores don't hold yet.
+    trees: list[Tree]
+    #: Splits of the tree that grows.
+    columns: np.ndarray
+    cuts: np.ndarray
+    #: Where slabs begin, and the end.
+    slabs: list[int]
 
 
 def _borders(train: DataFrame, numbers: list[str], params: BoostParams) -> dict[str, np.ndarray]:
@@ -35,7 +70,7 @@ def _borders(train: DataFrame, numbers: list[str], params: BoostParams) -> dict[
         return {}
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").cast("double").alias("value")) for c in numbers]))
     distinct = train.select(pairs.alias("own")).select("own.*").distinct()
-    ranked = ranked_values(distinct, ["name"], "value")
+    ranked = ranked_values(distinct, ["name"], "value").persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["name"]: r["count"] for r in ranked.groupBy("name").count().collect()}
     wanted = [(c, int(rank)) for c, n in sizes.items() for rank in border_ranks(n, params)]
     found = {c: [] for c in numbers}
@@ -43,94 +78,145 @@ def _borders(train: DataFrame, numbers: list[str], params: BoostParams) -> dict[
         picked = ranked.join(F.broadcast(train.sparkSession.createDataFrame(wanted, "name string, before long")), ["name", "before"])
         for r in picked.orderBy("name", "before").collect():
             found[r["name"]].append(r["value"])
+    ranked.unpersist()
     return {c: np.array(v, float) for c, v in found.items()}
 
 
-def _categories(train: DataFrame, texts: list[str]) -> dict[str, list[str]]:
-    """The values of each text column; they are part of the model and must fit on the driver."""
-    return {c: sorted(r[0] for r in train.select(F.col(f"`{c}`")).distinct().collect() if r[0] is not None) for c in texts}
-
-
-def _arrays(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A block's bins, classes and scores."""
-    truth = np.frombuffer(row["truth"], np.int32)
-    return np.frombuffer(row["bins"], np.int32).reshape(len(truth), -1), truth, np.frombuffer(row["raw"]).reshape(len(truth), -1)
-
-
-def _raised(bins: np.ndarray, raw: np.ndarray, model: Booster, trees: range) -> np.ndarray:
-    """``raw`` after further trees."""
-    for tree in trees:
-        raw = raw + model.leaves[tree][leaf_of(bins, model.columns[tree], model.cuts[tree], len(model.numbers))]
-    return raw
+def _untrained(train: DataFrame, label: str, fits: list[Fit], part: str) -> list[Booster]:
+    """The models before their first tree. Categories are part of a model and must fit on the driver."""
+    kept = lambda fit, value: fit.left_out is None or (value is not None and value != fit.left_out)
+    sizes = train.groupBy(part, label).count().collect()
+    texts = {c: train.select(part, F.col(f"`{c}`")).where(F.col(f"`{c}`").isNotNull()).distinct().collect() for c in {c: 0 for f in fits for c in f.texts}}
+    learnt = {}
+    for f in fits:
+        learnt.setdefault((f.left_out, f.params.border_count), (f, {}))[1].update(dict.fromkeys(f.numbers))
+
+    def borders(own: tuple[Fit, dict]) -> dict[str, np.ndarray]:
+        rows = train if own[0].left_out is None else train.where(F.col(part) != own[0].left_out)
+        return _borders(rows, list(own[1]), own[0].params)
+
+    with ThreadPoolExecutor(4) as side_by_side:
+        learnt = dict(zip(learnt, side_by_side.map(borders, learnt.values())))
+    models = []
+    for f in fits:
+        classes: dict[str, int] = {}
+        for value, name, count in sizes:
+            if kept(f, value):
+                classes[name] = classes.get(name, 0) + count
+        numbers = learnt[f.left_out, f.params.border_count]
+        categories = {c: sorted({name for value, name in texts[c] if kept(f, value)}) for c in f.texts}
+        models.append(untrained(classes, {c: numbers[c] for c in f.numbers}, categories, f.params))
+    return models
+
+
+def _slabs(layout: Layout, nodes: int) -> list[int]:
+    """Where the slabs of a level's histogram begin, and its end. Numbers are cut between columns, categories anywhere."""
+    cells = max(1, SLAB // (nodes * (2 * len(layout.model.classes) + 1)))
+    edges = [0]
+    for at in [*layout.starts[1 : len(layout.model.numbers)], *range(layout.ordered, layout.width, cells), layout.width]:
+        if at == layout.width or at - edges[-1] >= cells:
+            edges.append(int(at))
+    return edges
 
 
 def fit_distributed(train: DataFrame, label: str, numbers: list[str], texts: list[str], params: BoostParams) -> Booster:
     """Fit on all rows of ``train`` with a label, whatever their number."""
-    spark = train.sparkSession
-    train = train.where(F.col(label).isNotNull())
-    sizes = {r[0]: r[1] for r in train.groupBy(label).count().collect()}
-    model = untrained(sizes, _borders(train, numbers, params), _categories(train, texts), params)
-    layout = Layout(model)
+    return fit_side_by_side(train, label, [Fit(params, numbers, texts)])[0]
+
+
+def fit_side_by_side(train: DataFrame, label: str, fits: list[Fit], part: str | None = None) -> list[Booster]:
+    """Fit several models on the rows of ``train`` with a label; a Spark job per tree level serves them all."""
+    context = train.sparkSession.sparkContext
+    columns = list(dict.fromkeys(c for f in fits for c in [*f.numbers, *f.texts]))
+    parted = F.col(part) if part else F.lit(None).cast("int")
+    place = F.xxhash64(*[F.col(f"`{c}`") for c in train.columns])
+    train = train.where(F.col(label).isNotNull()).select(
+        F.col(label).alias("_label"), parted.alias("_part"), place.alias("_place"), *[F.col(f"`{c}`") for c in columns]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    models = _untrained(train, "_label", fits, "_part")
+    layouts = [Layout(m) for m in models]
+    known = context.broadcast(layouts)
 
     def bin_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            truth = pd.Index(model.classes).get_indexer(frame[label]).astype(np.int32)
-            raw = np.tile(model.start, (len(frame), 1))
-            yield pd.DataFrame({"bins": [model.binned(frame).tobytes()], "truth": [truth.tobytes()], "raw": [raw.tobytes()]})
+            for fit, own in frame.groupby("_fit"):
+                model = known.value[fit].model
+                truth = pd.Index(model.classes).get_indexer(own["_label"]).astype(np.int32)
+                yield pd.DataFrame({"fit": [fit], "bins": [model.binned(own).T.tobytes()], "truth": [truth.tobytes()]})
+
+    def block(row) -> Block:
+        truth = np.frombuffer(row["truth"], np.int32)
+        return Block(row["fit"], np.frombuffer(row["bins"], np.int32).reshape(-1, len(truth)).T, truth, np.tile(known.value[row["fit"]].model.start, (len(truth), 1)))
+
+    tasks = -(-context.defaultParallelism // len(fits))
+    mine = F.explode(F.array(*[F.when(F.lit(True) if f.left_out is None else F.col("_part") != f.left_out, F.lit(i)) for i, f in enumerate(fits)]))
+    dealt = train.select("*", mine.alias("_fit")).where("_fit is not null")
+    dealt = dealt.repartitionById(tasks * len(fits), (F.col("_fit") * tasks + F.pmod("_place", F.lit(tasks))).cast("int"))
+    blocks = dealt.mapInPandas(bin_rows, "fit int, bins binary, truth binary").rdd.map(block).persist(StorageLevel.MEMORY_AND_DISK)
+    since, replaced = 0, None
+    for tree in range(max(f.params.iterations for f in fits)):
+        if tree - since == REPLAYED:
+            grown = context.broadcast([_trees(m, since, tree) for m in models])
+            replaced, blocks, since = blocks, blocks.map(_moved_on(known, grown)).persist(StorageLevel.MEMORY_AND_DISK), tree
+        growing = {i: f.params for i, f in enumerate(fits) if tree < f.params.iterations}
+        for level in range(max(p.depth for p in growing.values())):
+            state = {
+                i: Growth(p, _trees(models[i], since, tree), *models[i].splits(tree, level), _slabs(layouts[i], 2**level))
+                for i, p in growing.items() if level < p.depth
+            }
+            for i, (total, found) in _best_splits(blocks, known, state).items():
+                below = layouts[i].split(tree, level, found, total)
+                if level + 1 == growing[i].depth:
+                    models[i].leaves[tree] = leaf_values(below, growing[i])
+        if replaced is not None:
+            replaced.unpersist()
+            replaced = None
+    blocks.unpersist()
+    train.unpersist()
+    return models
+
+
+def _trees(model: Booster, first: int, end: int) -> list[Tree]:
+    return [(model.columns[t], model.cuts[t], model.leaves[t]) for t in range(first, min(end, len(model.leaves)))]
+
+
+def _raised(block: Block, trees: list[Tree], numbers: int) -> np.ndarray:
+    """A block's scores after further trees."""
+    raw = block.raw
+    for columns, cuts, leaves in trees:
+        raw = raw + leaves[leaf_of(block.bins, columns, cuts, numbers)]
+    return raw
 
-    def write(blocks: DataFrame) -> DataFrame:
-        path = run_dir(spark, "boosting")
-        blocks.write.parquet(path)
-        return spark.read.schema(BLOCKS).parquet(path)
 
-    blocks, since = write(train.select(label, *[F.col(f"`{c}`") for c in [*numbers, *texts]]).mapInPandas(bin_rows, BLOCKS)), 0
-    for tree in range(params.iterations):
-        if tree - since == REPLAYED:
-            blocks, since = write(blocks.mapInArrow(_moved_on(model, range(since, tree)), BLOCKS)), tree
-        total = None
-        for level in range(params.depth):
-            sums = _added_up(blocks, layout, range(since, tree), tree, level)
-            total = sums[:, : len(layout.column[layout.column == 0])].sum(axis=1) if total is None else total
-            total = layout.split(tree, level, sums, total, params)
-        model.leaves[tree] = leaf_values(total, params)
-    return model
-
-
-def _moved_on(model: Booster, trees: range):
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                bins, _, raw = _arrays(row)
-                yield pa.RecordBatch.from_pylist([{**row, "raw": _raised(bins, raw, model, trees).tobytes()}])
-
-    return move
-
-
-def _added_up(blocks: DataFrame, layout: Layout, done: range, tree: int, level: int) -> np.ndarray:
-    """The histogram of a tree's level over all blocks, by node, cell and gradient."""
-    nodes, model = 2**level, layout.model
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            for row in batch.to_pylist():
-                bins, truth, raw = _arrays(row)
-                values = gradients(_raised(bins, raw, model, done), np.eye(len(model.classes))[truth])
-                node = leaf_of(bins, *model.splits(tree, level), len(model.numbers))
-                sums = layout.histogram(bins, node, values, nodes)
-                total = sums if total is None else total + sums
-        if total is not None:
-            flat = total.ravel()
-            slabs = range(0, len(flat), SLAB)
-            yield pa.RecordBatch.from_pydict({"slab": pa.array(slabs, pa.int64()), "sums": [flat[s : s + SLAB].tobytes() for s in slabs]})
-
-    def add(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
-        for batch in parts:
-            for sums in batch.column("sums"):
-                total = total + np.frombuffer(sums.as_py())
-        yield pa.RecordBatch.from_pydict({"slab": pa.array([key[0].as_py()], pa.int64()), "sums": [total.tobytes()]})
-
-    slabs = blocks.mapInArrow(count, "slab bigint, sums binary").groupBy("slab").applyInArrow(add, "slab bigint, sums binary").collect()
-    flat = np.concatenate([np.frombuffer(r["sums"]) for r in sorted(slabs)])
-    return flat.reshape(nodes, layout.width, -1)
+def _moved_on(known: Broadcast, grown: Broadcast) -> Callable[[Block], Block]:
+    return lambda b: b._replace(raw=_raised(b, grown.value[b.fit], len(known.value[b.fit].model.numbers)))
+
+
+def _best_splits(blocks: RDD, known: Broadcast, state: dict[int, Growth]) -> dict[int, tuple[np.ndarray, list[tuple]]]:
+    """For each fit that grows, the sums of each node of its level and the best splits of each slab of its histogram."""
+
+    def count(own: Iterator[Block]) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+        sums: dict[int, np.ndarray] = {}
+        for b in own:
+            if b.fit in state:
+                grows, layout = state[b.fit], known.value[b.fit]
+                numbers, nodes = len(layout.model.numbers), len(grows.columns) + 1
+                values = gradients(_raised(b, grows.trees, numbers), np.eye(len(layout.model.classes))[b.truth])
+                node = leaf_of(b.bins, grows.columns, grows.cuts, numbers)
+                found = np.concatenate([by_node(node, values, nodes)[:, None], layout.histogram(b.bins, node, values, nodes)], axis=1)
+                sums[b.fit] = sums[b.fit] + found if b.fit in sums else found
+        for fit, found in sums.items():
+            slabs = state[fit].slabs
+            for start, end in zip(slabs, slabs[1:]):
+                yield (fit, start), np.concatenate([found[:, :1], found[:, 1 + start : 1 + end]], axis=1)
+
+    def best(slab: tuple[tuple[int, int], np.ndarray]) -> tuple[int, int, np.ndarray, tuple]:
+        (fit, start), sums = slab
+        total = sums[:, 0]
+        return fit, start, total, known.value[fit].best(start, sums[:, 1:], total, state[fit].params)
+
+    tasks = min(blocks.getNumPartitions(), sum(len(s.slabs) - 1 for s in state.values()))
+    found: dict[int, tuple[np.ndarray, list[tuple]]] = {}
+    for fit, _, total, split in sorted(blocks.mapPartitions(count).reduceByKey(np.add, tasks).map(best).collect(), key=lambda r: r[:2]):
+        found.setdefault(fit, (total, []))[1].append(split)
+    return found

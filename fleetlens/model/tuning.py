@@ -27,20 +27,21 @@ def candidate_grid(param_grid: DataFrame) -> list[tuple[int, BoostParams]]:
 
 def cross_validate(
     train: DataFrame, candidates: list[tuple[int, BoostParams]], label: str = "target_class", key: str = "car_id",
-    folds: int = 3, seed: int = 42,
+    folds: int = 3, seed: int = 42, without: dict[int, list[str]] | None = None,
 ) -> DataFrame:
     """Macro recall of every candidate on each held-out fold, their mean and rank.
 
     Rank 1 is the largest mean; ties go to the lower candidate id. What a
     category or a border is, each fit learns from its own training folds.
+    ``without`` names the features that a candidate does without, if any.
     """
     spark = train.sparkSession
-    families: dict[BoostParams, list[tuple[int, int]]] = {}
+    families: dict[tuple[BoostParams, tuple[str, ...]], list[tuple[int, int]]] = {}
     for cid, p in candidates:
-        families.setdefault(replace(p, iterations=0), []).append((cid, p.iterations))
+        families.setdefault((replace(p, iterations=0), tuple((without or {}).get(cid, ()))), []).append((cid, p.iterations))
     jobs = [(family, members, fold) for family, members in families.items() for fold in range(folds)]
     folded = stratified_folds(train, label, key, folds, seed)
-    fits = [(replace(family, iterations=max(n for _, n in members)), fold) for family, members, fold in jobs]
+    fits = [(replace(family, iterations=max(n for _, n in members)), fold, unused) for (family, unused), members, fold in jobs]
     models = spark.sparkContext.broadcast(fit_models(folded, fits, label, "fold"))
 
     def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -15,7 +15,7 @@ from fleetlens.operators.joins import attach_features
 from fleetlens.operators.quantiles import group_medians
 from fleetlens.plans.activity import rider_features
 from fleetlens.plans.features import build_features
-from fleetlens.plans.training import DEFAULT_CANDIDATE, default_params, labelled_train_features
+from fleetlens.plans.training import default_params, labelled_train_features
 from fleetlens.session import run_dir
 from fleetlens.sources.sinks import write_parquet
 from fleetlens.sources.tables import read_rides
@@ -31,6 +31,7 @@ def feature_set_trial(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The groups are the riders of a car and its driving style. All sets see the
     same folds and settings, so ``gain`` over ``base`` is due to the features.
+    All fits run side by side.
     """
     riders = rider_features(spark, base_dir)
     rides = ride_outlier_filter(read_rides(spark, base_dir))
@@ -40,12 +41,12 @@ def feature_set_trial(spark: SparkSession, base_dir: str) -> DataFrame:
     cars = spark.read.parquet(write_parquet(everything, run_dir(spark, "feature-trial")))
     about_riders, about_driving = riders.drop("car_id").columns, output_names(DRIVING_SPEC) + medians.drop("car_id").columns
     left_out = {"base": about_riders + about_driving, "riders": about_driving, "driving": about_riders, "all": []}
-    candidates = [(DEFAULT_CANDIDATE, default_params(spark, base_dir))]
-    rows = []
-    for name, columns in left_out.items():
-        tried = cars.drop(*columns)
-        found = cross_validate(tried, candidates).first()
-        rows.append((name, sum(map(len, feature_columns(tried))), found.fold_0, found.fold_1, found.fold_2, found.mean_cv_recall))
+    params = default_params(spark, base_dir)
+    tried = cross_validate(cars, [(k, params) for k in range(len(left_out))], without=dict(enumerate(left_out.values())))
+    rows = [
+        (name, sum(map(len, feature_columns(cars.drop(*columns)))), found.fold_0, found.fold_1, found.fold_2, found.mean_cv_recall)
+        for (name, columns), found in zip(left_out.items(), sorted(tried.collect(), key=lambda r: r.candidate_id))
+    ]
     return spark.createDataFrame(
         [(*row, row[-1] - rows[0][-1]) for row in rows],
         "feature_set string, features int, fold_0 double, fold_1 double, fold_2 double, mean_cv_recall double, gain double",

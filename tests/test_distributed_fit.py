@@ -55,3 +55,20 @@ def test_all_rows_count_beyond_one_task(spark, cars, monkeypatch):
     assert measured() == small
     held = cars.where("valid and target_class is not null").count()
     assert sum(r[3] for r in small[1] if r[:2] == (1, True)) == held
+
+
+def test_fits_share_the_jobs_of_each_level(spark, cars, monkeypatch):
+    monkeypatch.setattr(distributed, "SLAB", 100)
+    cars = cars.withColumn("fold", F.pmod(F.xxhash64("car_id"), F.lit(2)).cast("int"))
+    deep, flat = BoostParams(4, 3, 0.3, 3.0, 16), BoostParams(3, 2, 0.3, 3.0, 8)
+    fits = [distributed.Fit(deep, NUMBERS, TEXTS, 0), distributed.Fit(flat, NUMBERS[:2], TEXTS[:1], 1), distributed.Fit(flat, NUMBERS, TEXTS)]
+    jobs = []
+    collect = distributed._best_splits
+    monkeypatch.setattr(distributed, "_best_splits", lambda *a: jobs.append(1) or collect(*a))
+    many = distributed.fit_side_by_side(cars, "target_class", fits, "fold")
+    assert len(jobs) == 4 * 3
+    frame = cars.toPandas()
+    for fit, found in zip(fits, many):
+        one = fit_booster(frame[frame["fold"] != fit.left_out], "target_class", fit.numbers, fit.texts, fit.params)
+        assert one.classes == found.classes and one.categories == found.categories
+        assert (one.columns == found.columns).all() and (one.cuts == found.cuts).all() and np.allclose(one.leaves, found.leaves, atol=1e-12)
