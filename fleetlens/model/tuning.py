@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.model.booster import BoostParams
+from fleetlens.model.booster import Booster, BoostParams
 from fleetlens.model.classifier import fit_models
 from fleetlens.operators.sampling import stratified_folds
 
@@ -76,13 +76,15 @@ def best_candidate(results: DataFrame, candidates: list[tuple[int, BoostParams]]
     return next((cid, p) for cid, p in candidates if cid == best)
 
 
-def round_by_round(df: DataFrame, params: BoostParams, valid: str, label: str = "target_class", key: str = "car_id") -> DataFrame:
-    """Fit on rows where the column ``valid`` is false and follow each class on both sides after every round.
+def round_by_round(
+    df: DataFrame, params: BoostParams, valid: str, label: str = "target_class", key: str = "car_id", model: Booster | None = None
+) -> DataFrame:
+    """Fit on rows where the column ``valid`` is false, unless ``model`` is that fit, and follow each class on both sides after every round.
 
     Columns: ``iteration, valid, class_label, cars, loss`` (sum of -ln p of the true class) and ``correct``.
     """
     parted = df.where(F.col(label).isNotNull()).withColumn("fold", F.col(valid).cast("int"))
-    fitted = df.sparkSession.sparkContext.broadcast(fit_models(parted.drop(valid), [(params, 1)], label, "fold")[0])
+    fitted = df.sparkSession.sparkContext.broadcast(model or fit_models(parted.drop(valid), [(params, 1)], label, "fold")[0])
 
     def follow(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = fitted.value

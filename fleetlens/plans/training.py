@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import segment_of
 from fleetlens.model.booster import Booster, BoostParams
-from fleetlens.model.classifier import fit_classifier, load_model, model_classes, save_model, score
+from fleetlens.model.classifier import fit_classifier, fit_models, load_model, model_classes, save_model, score
 from fleetlens.model.tuning import (
     as_records, best_candidate, candidate_grid, cross_validate, losses_by_round, round_by_round,
 )
@@ -75,9 +75,10 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     candidates = candidate_grid(read_table(spark, base_dir, "param_grid"))
     cv = cross_validate(train, candidates)
     cid, best = best_candidate(cv, candidates)
-    curve = losses_by_round(round_by_round(with_validation(train, seed=43), best, "valid"))
-    rounds = curve.orderBy("valid_loss", "iteration").first()["iteration"]
-    model = fit_classifier(train, best).cut_to(rounds)
+    parted = with_validation(train, seed=43)
+    checked, model = fit_models(parted.withColumn("fold", F.col("valid").cast("int")).drop("valid"), [(best, 1), (best, None)], part="fold")
+    curve = losses_by_round(round_by_round(parted, best, "valid", model=checked))
+    model = model.cut_to(curve.orderBy("valid_loss", "iteration").first()["iteration"])
     save_model(model, f"{out_dir}/model")
     metrics = metrics_report(score(model, holdout, drop=("target_reg",)))
     write_record(metrics, f"{out_dir}/metrics")
@@ -268,10 +269,11 @@ def validation_curve(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out_dir = out_dir or run_dir(spark, "validation-curve")
     params = default_params(spark, base_dir)
     split = with_validation(labelled_train_features(spark, base_dir, f"{out_dir}/features"))
-    write_record(round_by_round(split, params, "valid"), f"{out_dir}/rounds")
+    model = fit_classifier(split.where("not valid").drop("valid"), params)
+    write_record(round_by_round(split, params, "valid", model=model), f"{out_dir}/rounds")
     curve = losses_by_round(read_record(spark, f"{out_dir}/rounds"))
     best = curve.orderBy("valid_loss", "iteration").first()["iteration"]
-    save_model(fit_classifier(split.where("not valid").drop("valid"), params).cut_to(best), f"{out_dir}/model")
+    save_model(model.cut_to(best), f"{out_dir}/model")
     return curve.select(
         F.col("iteration").cast("int").alias("iteration"), "train_loss", "valid_loss", (F.col("iteration") == best).alias("best")
     )

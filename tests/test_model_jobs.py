@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlens.model import tuning
 from fleetlens.plans import selection, training
 
 GRID = [(1, 3, 1, 0.3, 3.0, 16), (2, 5, 2, 0.3, 3.0, 16), (5, 6, 2, 0.3, 1.0, 16)]
@@ -133,3 +134,12 @@ def test_importance_of_every_feature(spark, tables, monkeypatch):
     monkeypatch.setattr(selection, "EXCHANGED", 5)
     blocks = selection.feature_importance(spark, tables).collect()
     assert len(blocks) == 30 and blocks[0].baseline_recall == found[0].baseline_recall
+
+
+def test_curves_and_tuning_fit_no_model_twice(spark, tables, monkeypatch):
+    fits, fit = [], tuning.fit_models
+    monkeypatch.setattr(tuning, "fit_models", lambda *a: fits.append(a) or fit(*a))
+    training.validation_curve(spark, tables).collect()
+    assert len(fits) == 0  # the saved model is the one that was followed
+    training.tune_model(spark, tables).collect()
+    assert len(fits) == 1  # cross-validation
