@@ -126,18 +126,23 @@ def fit_booster(frame: pd.DataFrame, label: str, numbers: list[str], texts: list
     categories = {c: sorted(frame[c].dropna().unique()) for c in texts}
     model = untrained(dict(zip(classes.tolist(), sizes)), borders, categories, params)
     bins = model.binned(frame)
-    order = np.lexsort((*bins.T, y))
-    bins, truth = np.asfortranarray(bins[order]), np.eye(len(classes))[y[order]]
+    # Sorted, then mixed: sums are slow where neighbouring rows fall into the same cells.
+    order = np.random.default_rng(0).permutation(len(bins))
+    order = np.lexsort((*bins.T, y))[order]
+    bins, truth = np.asfortranarray(bins[order], np.int64), np.eye(len(classes))[y[order]]
     layout = Layout(model)
     raw = np.tile(model.start, (len(bins), 1))
     for tree in range(params.iterations):
         values = gradients(raw, truth)
         node = np.zeros(len(bins), np.int64)
+        total = by_node(node, values, 1)
+        sums = layout.histogram(bins, node, values, 1) if params.depth else None
         for level in range(params.depth):
-            total = by_node(node, values, 2**level)
-            layout.split(tree, level, [layout.best(0, layout.histogram(bins, node, values, 2**level), total, params)], total)
+            if level:
+                sums = layout.halved(sums, bins, node, values, total)
+            total = layout.split(tree, level, [layout.best(0, sums, total, params)], total)
             node = leaf_of(bins, *model.splits(tree, level + 1), len(numbers))
-        model.leaves[tree] = leaf_values(by_node(node, values, 2**params.depth), params)
+        model.leaves[tree] = leaf_values(total, params)
         raw += model.leaves[tree][node]
     return model
 
@@ -157,6 +162,12 @@ def leaf_values(total: np.ndarray, params: BoostParams) -> np.ndarray:
     return -params.learning_rate * total[:, :classes] / (total[:, classes:-1] + params.l2_leaf_reg + 1e-9)
 
 
+def first_best(gains: np.ndarray) -> np.ndarray:
+    """Where each row's largest gain stands first; gains that only rounding tells apart are equal."""
+    top = gains.max(axis=1, keepdims=True)
+    return (gains >= top - 1e-9 * np.maximum(top, 1)).argmax(axis=1)
+
+
 class Layout:
     """The flat histogram of all columns of a model: where each value counts, and which cuts a column allows."""
 
@@ -178,6 +189,18 @@ class Layout:
                 sums[:, start : start + size, k] = np.bincount(cells, weight, nodes * size).reshape(nodes, size)
         return sums
 
+    def halved(self, above: np.ndarray, bins: np.ndarray, node: np.ndarray, values: np.ndarray, total: np.ndarray) -> np.ndarray:
+        """The histogram of a level from the one above it. Of two nodes with one parent, only the smaller one's rows are summed."""
+        pairs = total[:, -1].reshape(-1, 2)
+        small = 2 * np.arange(len(pairs)) + pairs.argmin(axis=1)
+        rows = np.flatnonzero(node == small[node >> 1])
+        sums = np.empty((len(total), *above.shape[1:]))
+        sums[small] = self.histogram(bins.T[:, rows].T, node[rows] >> 1, values.T[:, rows].T, len(pairs))
+        rest = above - sums[small]
+        rest[rest[..., -1] < 0.5] = 0  # without rows there is nothing left but rounding
+        sums[small ^ 1] = rest
+        return sums
+
     def best(self, start: int, sums: np.ndarray, total: np.ndarray, params: BoostParams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best split among the cells from ``start``, where a column begins or categories stand.
 
@@ -194,14 +217,14 @@ class Layout:
         worth = lambda s: (s[..., :classes] ** 2 / (np.maximum(s[..., classes:-1], 0) + penalty)).sum(axis=-1)
         gain = worth(left) + worth(right) - worth(total)
         gain[(left[..., -1] < 0.5) | (right[..., -1] < 0.5)] = -1
-        best, each = np.round(gain, 9).argmax(axis=1), np.arange(len(gain))
+        best, each = first_best(gain), np.arange(len(gain))
         return gain[each, best], start + best, right[each, best]
 
     def split(self, tree: int, level: int, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], total: np.ndarray) -> np.ndarray:
         """Give each node of a level the best of the splits ``found`` in parts of the cells; returns the sums of the nodes below, two by two."""
         gains, cells, rights = map(np.stack, zip(*found))
         nodes = 2**level
-        best, each = np.round(gains, 9).argmax(axis=0), np.arange(nodes)
+        best, each = first_best(gains.T), np.arange(nodes)
         useful, cell = gains[best, each] > 1e-9, cells[best, each]
         at = slice(nodes - 1, 2 * nodes - 1)
         self.model.columns[tree, at] = np.where(useful, self.column[cell], 0)

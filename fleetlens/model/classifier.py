@@ -1,9 +1,9 @@
 """The breakdown classifier on Spark tables: fitting, scoring, saving and loading.
 
-Every fit uses all labelled rows. Up to ``ONE_TASK_ROWS`` of them are sent to every
-task, and many fits run side by side, each as one task; beyond that, tasks add up
-the gradient histograms of all fits together. Both ways give the same trees. Scoring is
-distributed over the table to score.
+Every fit uses all of its labelled rows. Up to ``ONE_TASK_ROWS`` of them go to one task,
+and many fits run side by side; beyond that, tasks add up the gradient histograms of
+all fits together. Both ways give the same trees, and no rows pass through the driver.
+Scoring is distributed over the table to score.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +22,9 @@ from pyspark.sql import types as T
 from fleetlens.model.booster import Booster, BoostParams, fit_booster
 from fleetlens.model.distributed import Fit, fit_side_by_side
 
-#: Labelled rows up to which a fit is one task.
-ONE_TASK_ROWS = 50_000
+#: Labelled rows up to which a fit is one task: a tree then takes about as long as the Spark jobs that
+#: would grow it over many tasks, and the rows take some hundred megabytes.
+ONE_TASK_ROWS = 250_000
 NOT_FEATURES = {"car_id", "car_set", "target_reg", "target_class", "split", "fold", "segment", "prediction"}
 
 
@@ -40,22 +42,30 @@ def fit_models(
 
     A job is the settings, the value of the column ``part`` whose rows it leaves out (or None) and, if any, the features that it does without.
     """
-    spark, labelled = train.sparkSession, train.where(F.col(label).isNotNull())
+    labelled = train.where(F.col(label).isNotNull())
     texts, numbers = feature_columns(train, exclude | ({part} if part else set()))
     used = lambda names, without=(): [c for c in names if c not in without]
     fits = [Fit(params, used(numbers, *without), used(texts, *without), left_out) for params, left_out, *without in jobs]
-    if labelled.count() > ONE_TASK_ROWS:
+    sizes = {r[0]: r[1] for r in labelled.groupBy(F.col(part) if part else F.lit(None)).count().collect()}
+    if max(sum(sizes.values()) - (0 if f.left_out is None else sizes.get(f.left_out, 0)) for f in fits) > ONE_TASK_ROWS:
         return fit_side_by_side(labelled, label, fits, part)
-    frame = spark.sparkContext.broadcast(labelled.toArrow().to_pandas())
-
-    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for number in batch["id"]:
-                own = fits[number]
-                rows = frame.value if own.left_out is None else frame.value[frame.value[part] != own.left_out]
-                yield pd.DataFrame({"job": [number], "model": [pickle.dumps(fit_booster(rows, label, own.numbers, own.texts, own.params))]})
-
-    found = spark.range(0, len(jobs), 1, max(1, len(jobs))).mapInPandas(fit, "job bigint, model binary").collect()
+    mine = F.explode(F.array_compact(F.array(*[
+        F.lit(i) if f.left_out is None else F.when(~F.col(part).eqNullSafe(f.left_out), i) for i, f in enumerate(fits)
+    ])))
+    used_by_any = list(dict.fromkeys(c for f in fits for c in [*f.numbers, *f.texts]))
+    dealt = labelled.select(F.col(f"`{label}`"), *[F.col(f"`{c}`") for c in used_by_any], mine.alias("_fit"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """All rows of a task belong to one fit."""
+        if own := list(batches):
+            rows = pa.Table.from_batches(own).to_pandas()
+            job = int(rows["_fit"].iloc[0])
+            model = fit_booster(rows, label, fits[job].numbers, fits[job].texts, fits[job].params)
+            yield pa.RecordBatch.from_pydict({"job": [job], "model": [pickle.dumps(model)]})
+
+    found = dealt.repartitionById(len(fits), F.col("_fit")).mapInArrow(fit, "job bigint, model binary").collect()
+    if len(found) < len(fits):
+        raise ValueError("need at least two classes to train, found no labelled rows")
     return [pickle.loads(r["model"]) for r in sorted(found)]
 
 

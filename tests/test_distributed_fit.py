@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens.model import classifier, distributed
-from fleetlens.model.booster import BoostParams, fit_booster
+from fleetlens.model.booster import BoostParams, Layout, fit_booster
 from fleetlens.model.classifier import fit_classifier
 from fleetlens.model.tuning import cross_validate, round_by_round
 
@@ -72,3 +72,23 @@ def test_fits_share_the_jobs_of_each_level(spark, cars, monkeypatch):
         one = fit_booster(frame[frame["fold"] != fit.left_out], "target_class", fit.numbers, fit.texts, fit.params)
         assert one.classes == found.classes and one.categories == found.categories
         assert (one.columns == found.columns).all() and (one.cuts == found.cuts).all() and np.allclose(one.leaves, found.leaves, atol=1e-12)
+
+
+def test_fits_that_each_suit_one_task_need_no_jobs_per_level(spark, cars, monkeypatch):
+    """The limit is on the rows that a fit uses, not on the whole table."""
+    cars = cars.withColumn("fold", F.pmod(F.xxhash64("car_id"), F.lit(3)).cast("int"))
+    monkeypatch.setattr(classifier, "ONE_TASK_ROWS", 300)
+    monkeypatch.setattr(classifier, "fit_side_by_side", None)
+    params, frame = BoostParams(3, 2, 0.3, 3.0, 16), cars.toPandas()
+    for fold, found in enumerate(classifier.fit_models(cars, [(params, fold) for fold in range(3)], part="fold")):
+        one = fit_booster(frame[frame["fold"] != fold], "target_class", NUMBERS, TEXTS, params)
+        assert (one.columns == found.columns).all() and (one.cuts == found.cuts).all() and np.allclose(one.leaves, found.leaves, atol=1e-12)
+
+
+def test_no_level_sums_more_than_half_of_the_rows_again(cars, monkeypatch):
+    summed, histogram = [], Layout.histogram
+    monkeypatch.setattr(Layout, "histogram", lambda self, bins, *rest: summed.append(len(bins)) or histogram(self, bins, *rest))
+    frame = cars.toPandas()
+    fit_booster(frame, "target_class", NUMBERS, TEXTS, BoostParams(2, 3, 0.3, 3.0, 16))
+    labelled = int(frame["target_class"].notna().sum())
+    assert summed[::3] == [labelled] * 2 and all(n <= labelled / 2 for i, n in enumerate(summed) if i % 3)
