@@ -57,7 +57,7 @@ def with_validation(df: DataFrame, seed: int = 42) -> DataFrame:
     return split.withColumn("valid", F.col("_split") == "holdout").drop("_split")
 
 
-def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, feats: DataFrame | None = None) -> DataFrame:
     """Tune over the candidate grid, refit the winner, report holdout metrics, save everything.
 
     A stratified holdout of ceil(0.2 n) labelled cars is set aside; candidates
@@ -65,10 +65,12 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     cars. A stratified fifth of those (never the holdout) finds the number of
     rounds after which the winner no longer improves; it is then refit on all of
     them and scored on the holdout. Writes ``params``, ``metrics`` and ``model``
-    under ``out_dir``, where later jobs of any process find them.
+    under ``out_dir``, where later jobs of any process find them. ``feats`` are the
+    features of the labelled cars, if they are built already.
     """
     out_dir = out_dir or run_dir(spark, "tuning")
-    feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
+    if feats is None:
+        feats = labelled_train_features(spark, base_dir, f"{out_dir}/features")
     split = stratified_split(feats, seed=42)
     train = split.filter(F.col("split") == "train").drop("split")
     holdout = split.filter(F.col("split") == "holdout").drop("split")
@@ -197,9 +199,9 @@ def end_to_end_model_run(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out_dir = out_dir or run_dir(spark, "workflow")
     feats = build_features(spark, base_dir, f"{out_dir}/features")
-    tune_model(spark, base_dir, f"{out_dir}/tuning")
-    params = read_params_record(spark, f"{out_dir}/tuning/params")
     train = feats.filter((F.col("car_set") == "train") & F.col("target_class").isNotNull()).drop("car_set")
+    tune_model(spark, base_dir, f"{out_dir}/tuning", train)
+    params = read_params_record(spark, f"{out_dir}/tuning/params")
     model = fit_classifier(train, params)
     save_model(model, f"{out_dir}/model")
     remember(spark, base_dir, "model", f"{out_dir}/model")

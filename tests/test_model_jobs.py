@@ -84,8 +84,11 @@ def test_validation_and_recall_curves(spark, tables, classes):
         assert r.recall is None or abs(r.recall * r.valid_cars - round(r.recall * r.valid_cars)) < 1e-9
 
 
-def test_whole_workflow_gate_and_calibration(spark, tables):
+def test_whole_workflow_gate_and_calibration(spark, tables, monkeypatch):
+    built, build = [], training.build_features
+    monkeypatch.setattr(training, "build_features", lambda *a, **k: built.append(a) or build(*a, **k))
     gate = {r.metric: r for r in training.end_to_end_model_run(spark, tables).collect()}
+    assert len(built) == 1  # tuning uses the features of the run
     saved = training.gate_saved_model(spark, tables).collect()
     assert gate["accuracy"].value == pytest.approx(saved[0].accuracy) and gate["accuracy"].threshold == 0.9
     labelled = table(spark, tables, "model_test").where("target_class is not null").count()
