@@ -8,12 +8,16 @@ a split takes one category out, so their number is not limited.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
 
+#: Joint cells of a group of columns: their sums stay in the processor's cache.
+JOINT = 1 << 14
+
 
 @dataclass(frozen=True)
 class BoostParams:
@@ -55,18 +59,18 @@ class Booster:
         out += [pd.Index(names).get_indexer(frame[c]) + 1 for c, names in zip(self.texts, self.categories)]
         return np.stack(out).astype(np.int32).T if out else np.zeros((len(frame), 0), np.int32)
 
-    def staged(self, frame: pd.DataFrame) -> Iterator[np.ndarray]:
-        """The class probabilities after each round."""
+    def raised(self, frame: pd.DataFrame) -> Iterator[np.ndarray]:
+        """The scores after each round, of which :func:`softmax` makes class probabilities."""
         bins, raw = self.binned(frame), np.tile(self.start, (len(frame), 1))
         for columns, cuts, leaves in zip(self.columns, self.cuts, self.leaves):
             raw = raw + leaves[leaf_of(bins, columns, cuts, len(self.numbers))]
-            yield softmax(raw)
+            yield raw
 
     def probabilities(self, frame: pd.DataFrame) -> np.ndarray:
-        found = softmax(np.tile(self.start, (len(frame), 1)))
-        for found in self.staged(frame):
+        raw = np.tile(self.start, (len(frame), 1))
+        for raw in self.raised(frame):
             pass
-        return found
+        return softmax(raw)
 
     def splits(self, tree: int, levels: int) -> tuple[np.ndarray, np.ndarray]:
         """The splits of a tree's first levels."""
@@ -181,14 +185,33 @@ class Layout:
         self.first = self.starts[self.column[: self.ordered]]
 
     def histogram(self, bins: np.ndarray, node: np.ndarray, values: np.ndarray, nodes: int) -> np.ndarray:
-        """Sums of ``values`` by node and cell. One column at a time, since its few sums stay in the processor's cache."""
+        """Sums of ``values`` by node and cell.
+
+        Rows are summed by the joint cells of a few columns, whose own sums follow from those without another look at the rows.
+        """
         sums, weights = np.empty((nodes, self.width, values.shape[1])), np.ascontiguousarray(values.T)
-        for column, (start, size) in enumerate(zip(self.starts, self.sizes)):
-            cells = node * size + bins[:, column]
-            for k, weight in enumerate(weights):
-                sums[:, start : start + size, k] = np.bincount(cells, weight, nodes * size).reshape(nodes, size)
+        for group in self.groups(min(JOINT, len(bins) // 2) // nodes):
+            cells, shape = node, (len(weights), nodes, *self.sizes[group])
+            for column in group:
+                cells = cells * self.sizes[column] + bins[:, column]
+            joint = np.stack([np.bincount(cells, weight, nodes * math.prod(shape[2:])) for weight in weights]).reshape(shape)
+            for axis, column in enumerate(group, 2):
+                own = joint.sum(axis=tuple(a for a in range(2, len(shape)) if a != axis))
+                sums[:, self.starts[column] : self.starts[column] + self.sizes[column]] = own.transpose(1, 2, 0)
         return sums
 
+    def groups(self, cells: int) -> list[list[int]]:
+        """The columns in groups of at most so many joint cells, unless a column alone has more."""
+        found, room = [], 0
+        for column in np.argsort(self.sizes, kind="stable").tolist():
+            size = int(self.sizes[column])
+            if size > room:
+                found.append([])
+                room = cells
+            found[-1].append(column)
+            room //= size
+        return found
+
     def halved(self, above: np.ndarray, bins: np.ndarray, node: np.ndarray, values: np.ndarray, total: np.ndarray) -> np.ndarray:
         """The histogram of a level from the one above it. Of two nodes with one parent, only the smaller one's rows are summed."""
         pairs = total[:, -1].reshape(-1, 2)

@@ -74,6 +74,11 @@ def fit_classifier(train: DataFrame, params: BoostParams, label: str = "target_c
     return fit_models(train, [(params, None)], label, exclude=exclude)[0]
 
 
+def over_all_cores(df: DataFrame, key: str = "car_id") -> DataFrame:
+    """The rows dealt over all cores. Many trees take long over a table that is small enough in bytes to be one task."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def model_classes(model: Booster) -> list[str]:
     return model.classes
 

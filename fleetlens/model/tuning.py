@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlens.model.booster import Booster, BoostParams
-from fleetlens.model.classifier import fit_models
+from fleetlens.model.booster import Booster, BoostParams, softmax
+from fleetlens.model.classifier import fit_models, over_all_cores
 from fleetlens.operators.sampling import stratified_folds
 
 
@@ -39,7 +39,9 @@ def cross_validate(
     families: dict[tuple[BoostParams, tuple[str, ...]], list[tuple[int, int]]] = {}
     for cid, p in candidates:
         families.setdefault((replace(p, iterations=0), tuple((without or {}).get(cid, ()))), []).append((cid, p.iterations))
-    jobs = [(family, members, fold) for family, members in families.items() for fold in range(folds)]
+    # Tasks start in this order, so the longest fits come first.
+    longest = sorted(families.items(), key=lambda f: -max(n for _, n in f[1]) * f[0][0].depth)
+    jobs = [(family, members, fold) for family, members in longest for fold in range(folds)]
     folded = stratified_folds(train, label, key, folds, seed)
     fits = [(replace(family, iterations=max(n for _, n in members)), fold, unused) for (family, unused), members, fold in jobs]
     models = spark.sparkContext.broadcast(fit_models(folded, fits, label, "fold"))
@@ -48,13 +50,13 @@ def cross_validate(
         for frame in frames:
             for (_, members, fold), model in zip(jobs, models.value):
                 own = frame[frame["fold"] == fold]
-                for rounds, p in enumerate(model.staged(own), 1) if len(own) else ():
+                for rounds, raw in enumerate(model.raised(own), 1) if len(own) else ():
                     for cid in [cid for cid, n in members if n == rounds]:
-                        correct = np.array(model.classes)[p.argmax(axis=1)] == own[label]
+                        correct = np.array(model.classes)[softmax(raw).argmax(axis=1)] == own[label]
                         counts = correct.astype(int).groupby(own[label]).agg(["size", "sum"]).reset_index()
                         yield counts.set_axis(["truth", "cars", "correct"], axis=1).assign(candidate_id=cid, fold=fold)
 
-    found = folded.mapInPandas(measure, "truth string, cars bigint, correct bigint, candidate_id bigint, fold int")
+    found = over_all_cores(folded, key).mapInPandas(measure, "truth string, cars bigint, correct bigint, candidate_id bigint, fold int")
     recalls = (
         found.groupBy("candidate_id", "fold", "truth").agg((F.sum("correct") / F.sum("cars")).alias("recall"))
         .groupBy("candidate_id").pivot("fold", list(range(folds))).agg(F.avg("recall"))
@@ -91,17 +93,22 @@ def round_by_round(
         for frame in frames:
             truth = pd.Index(model.classes).get_indexer(frame[label])
             known = np.maximum(truth, 0)
-            for rounds, p in enumerate(model.staged(frame), 1) if len(frame) else ():
+            sides = frame.groupby([valid, label])
+            side, cars = sides.ngroup().to_numpy(), sides.size().rename("cars").rename_axis(["valid", "class_label"]).reset_index()
+            found = []
+            for rounds, raw in enumerate(model.raised(frame), 1) if len(frame) else ():
+                p = softmax(raw)
                 own = np.where(truth >= 0, p[np.arange(len(p)), known], 0)
-                rows = pd.DataFrame({
-                    "valid": frame[valid].to_numpy(), "class_label": frame[label].to_numpy(), "cars": 1,
-                    "loss": -np.log(np.maximum(own, 1e-300)), "correct": (p.argmax(axis=1) == truth).astype(int),
-                })
-                yield rows.groupby(["valid", "class_label"], as_index=False).sum().assign(iteration=rounds)
+                loss = np.bincount(side, -np.log(np.maximum(own, 1e-300)), len(cars))
+                correct = np.bincount(side[p.argmax(axis=1) == truth], minlength=len(cars))
+                found.append(cars.assign(loss=loss, correct=correct, iteration=rounds))
+            if found:
+                yield pd.concat(found)
 
     schema = "valid boolean, class_label string, cars bigint, loss double, correct bigint, iteration int"
     sums = [F.sum(c).alias(c) for c in ("cars", "loss", "correct")]
-    return parted.drop("fold").mapInPandas(follow, schema).groupBy("iteration", "valid", "class_label").agg(*sums)
+    followed = over_all_cores(parted.drop("fold").where(F.col(valid).isNotNull()), key)
+    return followed.mapInPandas(follow, schema).groupBy("iteration", "valid", "class_label").agg(*sums)
 
 
 def losses_by_round(followed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.columns import segment_of
 from fleetlens.model.booster import Booster, BoostParams
-from fleetlens.model.classifier import fit_classifier, fit_models, load_model, model_classes, save_model, score
+from fleetlens.model.classifier import fit_classifier, fit_models, load_model, model_classes, over_all_cores, save_model, score
 from fleetlens.model.tuning import (
     as_records, best_candidate, candidate_grid, cross_validate, losses_by_round, round_by_round,
 )
@@ -82,8 +82,9 @@ def tune_model(spark: SparkSession, base_dir: str, out_dir: str | None = None, f
     curve = losses_by_round(round_by_round(parted, best, "valid", model=checked))
     model = model.cut_to(curve.orderBy("valid_loss", "iteration").first()["iteration"])
     save_model(model, f"{out_dir}/model")
-    metrics = metrics_report(score(model, holdout, drop=("target_reg",)))
-    write_record(metrics, f"{out_dir}/metrics")
+    # Stored, since the metrics read it several times.
+    scored = write_parquet(score(model, over_all_cores(holdout), drop=("target_reg",)), f"{out_dir}/holdout")
+    write_record(metrics_report(spark.read.parquet(scored)), f"{out_dir}/metrics")
     write_record(as_records(spark, best, cid), f"{out_dir}/params")
     remember(spark, base_dir, "params", f"{out_dir}/params")
     remember(spark, base_dir, "model", f"{out_dir}/model")

@@ -92,3 +92,24 @@ def test_no_level_sums_more_than_half_of_the_rows_again(cars, monkeypatch):
     fit_booster(frame, "target_class", NUMBERS, TEXTS, BoostParams(2, 3, 0.3, 3.0, 16))
     labelled = int(frame["target_class"].notna().sum())
     assert summed[::3] == [labelled] * 2 and all(n <= labelled / 2 for i, n in enumerate(summed) if i % 3)
+
+
+def test_one_look_at_the_rows_serves_several_columns(cars, monkeypatch):
+    frame = cars.where("target_class is not null").toPandas()
+    model = fit_booster(frame, "target_class", NUMBERS, TEXTS, BoostParams(1, 1, 0.3, 3.0, 16))
+    layout, bins, node = Layout(model), model.binned(frame).astype(np.int64), np.arange(len(frame)) % 2
+    values = np.random.default_rng(1).integers(0, 9, (len(frame), 3)).astype(float)
+    expected = np.zeros((2, layout.width, 3))
+    for column, start in enumerate(layout.starts):
+        np.add.at(expected, (node, start + bins[:, column]), values)
+    looks, count = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda *a, **k: looks.append(1) or count(*a, **k))
+    assert (layout.histogram(bins, node, values, 2) == expected).all()
+    assert len(looks) < bins.shape[1] * values.shape[1]
+
+
+def test_curves_are_followed_on_all_cores(spark, cars, capsys):
+    """A small table of one part would keep a single core busy for all rounds."""
+    followed = round_by_round(cars.coalesce(1).withColumn("valid", F.xxhash64("car_id") % 4 == 0), BoostParams(2, 1, 0.3, 3.0, 16), "valid")
+    followed.explain()
+    assert f"{spark.sparkContext.defaultParallelism}), REPARTITION_BY_NUM" in capsys.readouterr().out
