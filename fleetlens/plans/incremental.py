incremental_feature_upsert: each run reads new rides twice, not four times

Symptom: incremental_feature_upsert read the ride table up to four times for each run over its batches, and once more in a last run that had nothing to do.
Evidence: over 2.3 million rides it read 26.5 million rows. Rows were read for the batch sizes, for the range sampling before the write, for the write, and for the list of touched cars.
Fix: batch sizes are counted once for all runs; the store is written by batch without sampling, where a big batch still spans several tasks; touched cars come from the stored rows of the new batches. The store keeps only the columns that the features need.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 966 s, shuffle 3.85 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.87 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4574 -> 4341 s, shuffle 28.07 -> 29.47 GB, spill 0.00 -> 0.00 GB, read 34.50 -> 17.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 185 -> 235 MB; with hot keys, at 1 GB of input CPU 957 -> 914 s, shuffle 3.64 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 2.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,12 +1,13 @@
 """Keep the three car feature tables current from newly arrived rides and repairs.
 
 Rides arrive in daily batches (by load date), repairs in one batch. A run
-takes every batch not yet applied, appends its kept rides (or repairs) to a
-store partitioned by batch, recomputes the features of the cars those batches
-touched from the store (exact medians need all of a car's values), and writes
-a new snapshot in which only those cars' rows change. Applied batches are
-recorded after the snapshot is written, so a stopped run resumes at the first
-unapplied batch and a repeated batch is never applied twice.
+takes every batch not yet applied, appends the measures of its kept rides to a
+store partitioned by batch (repairs have a store of their own), recomputes the
+features of the cars those batches touched from the stores (exact medians need
+all of a car's values), and writes a new snapshot in which only those cars'
+rows change. Applied batches are recorded after the snapshot is written, so a
+stopped run resumes at the first unapplied batch and a repeated batch is never
+applied twice.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators.aggregate import REPAIR_SPEC, RIDE_SPEC, spec_items
 from fleetlens.operators.filters import ride_outlier_filter
 from fleetlens.operators.joins import union_car_sets
 from fleetlens.plans.features import CAR_OUTPUT_COLUMNS, FEATURES, repair_rollup, ride_rollup
@@ -30,6 +32,12 @@ def ride_batch(rides: DataFrame) -> DataFrame:
     return rides.withColumn("batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
 
 
+def batch_sizes(rides: DataFrame, repairs: DataFrame) -> dict[str, int]:
+    """The number of rows of every batch: repairs first, then the ride batches by date."""
+    counted = ride_batch(rides).groupBy("batch").count().collect()
+    return {REPAIR_BATCH: repairs.count()} | dict(sorted((r["batch"], r["count"]) for r in counted if r["batch"] is not None))
+
+
 def applied_batches(spark: SparkSession, state_dir: str) -> dict[str, int]:
     """Batches applied so far, with the number of rows that they had then."""
     applied = read_if_there(spark, f"{state_dir}/_applied")
@@ -48,8 +56,6 @@ def _snapshot(spark: SparkSession, state_dir: str) -> DataFrame | None:
 
 def _feature_types() -> dict[str, str]:
     """Output type of each feature: counts and sums of whole numbers are bigint."""
-    from fleetlens.operators.aggregate import REPAIR_SPEC, RIDE_SPEC, spec_items
-
     longs = {("destroy_degree", "count"), ("work_duration", "sum"), ("ride_duration", "sum"),
              ("stop_times", "sum"), ("refueling", "sum")}
     return {f"{c}_{r.name}": ("bigint" if (c, r.name) in longs else "double")
@@ -69,57 +75,58 @@ def apply_pending_batches(
     repairs: DataFrame,
     state_dir: str,
     max_batches: int | None = None,
+    sizes: dict[str, int] | None = None,
 ) -> list[str]:
     """Apply up to ``max_batches`` batches with new rows, oldest first; return the ones applied.
 
     A batch that has got more rows since it was applied is applied again as a
-    whole. Cars that the feature tables lack are added in every run.
+    whole. Cars that the feature tables lack are added in every run. ``sizes``
+    are the ``batch_sizes`` of these rides and repairs, if they are known.
     """
     done = applied_batches(spark, state_dir)
-    tagged = ride_batch(rides)
-    sizes = {r["batch"]: r["count"] for r in tagged.groupBy("batch").count().collect() if r["batch"] is not None}
-    sizes = {REPAIR_BATCH: repairs.count()} | dict(sorted(sizes.items()))
+    sizes = batch_sizes(rides, repairs) if sizes is None else sizes
     pending = [b for b, size in sizes.items() if size > done.get(b, -1)][:max_batches]
     version = _version(spark, state_dir)
     version = 0 if version is None else version + 1
+    known = _snapshot(spark, state_dir)
+    stacked = union_car_sets(cars)
+    touched = stacked.select("car_id")
+    if known is not None:
+        touched = touched.join(known.select("car_id"), "car_id", "left_anti")
+        if not pending and touched.isEmpty():
+            return []
+
     days = [b for b in pending if b != REPAIR_BATCH]
     loaded = F.col("ingested_at")
     # The range of load times reaches the scan; the batch itself is computed from them.
+    tagged = ride_batch(rides)
     wanted = tagged.filter((loaded >= F.lit(min(days)).cast("date")) & (loaded < F.date_add(F.lit(max(days)).cast("date"), 1))) if days else tagged.filter("false")
-    new_rides = ride_outlier_filter(wanted.filter(F.col("batch").isin(days)))
-    # Contiguous batches per task: each task writes few batch folders, and a big batch spans several tasks.
-    write_parquet(new_rides.repartitionByRange("batch", "car_id"), f"{state_dir}/ride_store", partition_by=["batch"])
-    touched = new_rides.select("car_id")
+    new_rides = ride_outlier_filter(wanted.filter(F.col("batch").isin(days))).select("car_id", *RIDE_SPEC, "batch")
+    # One task writes a batch, or several if it is big.
+    write_parquet(new_rides.hint("rebalance", "batch"), f"{state_dir}/ride_store", partition_by=["batch"])
+    store = spark.read.schema(new_rides.schema).parquet(f"{state_dir}/ride_store")
     if REPAIR_BATCH in pending:
         write_parquet(repairs, f"{state_dir}/repair_store")
-        touched = touched.unionByName(repairs.select("car_id"))
-    known = _snapshot(spark, state_dir)
-    new_cars = union_car_sets(cars).select("car_id")
-    if known is not None:
-        new_cars = new_cars.join(known.select("car_id"), "car_id", "left_anti")
-        if not pending and new_cars.isEmpty():
-            return []
-    touched = touched.unionByName(new_cars).distinct()
-    touched = spark.read.parquet(write_parquet(touched, f"{state_dir}/touched/version={version}"))
+    if known is not None:  # else every car is new
+        touched = touched.unionByName(store.filter(F.col("batch").isin(days)).select("car_id"))
+        if REPAIR_BATCH in pending:
+            touched = touched.unionByName(repairs.select("car_id"))
+    touched = spark.read.parquet(write_parquet(touched.distinct(), f"{state_dir}/touched/version={version}"))
 
-    stacked = union_car_sets(cars)
     for name, dtype in TARGET_COLUMNS:
         if name not in stacked.columns:
             stacked = stacked.withColumn(name, F.lit(None).cast(dtype))
-    current = _snapshot(spark, state_dir)
-    if current is None:
-        current = _typed_features(stacked)
-    store = spark.read.schema(new_rides.schema).parquet(f"{state_dir}/ride_store").join(touched, "car_id", "left_semi")
-    rollups = [ride_rollup(store)]
+    rollups = [ride_rollup(store.join(touched, "car_id", "left_semi"))]
     if REPAIR_BATCH in done or REPAIR_BATCH in pending:
         stored_repairs = spark.read.parquet(f"{state_dir}/repair_store").join(touched, "car_id", "left_semi")
         rollups.insert(0, repair_rollup(stored_repairs))
-    changed = stacked.join(touched, "car_id", "left_semi")
+    outdated = stacked.join(touched, "car_id", "left_semi")
+    changed = outdated
     for r in rollups:
         changed = changed.join(r, "car_id", "left")
-    changed = _typed_features(changed)
-    current = _typed_features(current)
-    merged = current.join(changed.select("car_set", "car_id"), ["car_set", "car_id"], "left_anti").unionByName(changed)
+    current = _typed_features(stacked if known is None else known)
+    kept = current.join(outdated.select("car_set", "car_id"), ["car_set", "car_id"], "left_anti")
+    merged = kept.unionByName(_typed_features(changed))
     write_parquet(merged, f"{state_dir}/features/version={version}")
     spark.createDataFrame([(version,)], "version bigint").write.mode("append").parquet(f"{state_dir}/_snapshots")
     spark.createDataFrame([(b, sizes[b]) for b in pending], "batch string, row_count bigint").write.mode("append").parquet(f"{state_dir}/_applied")
@@ -140,6 +147,7 @@ def incremental_feature_upsert(
     """
     state_dir = state_dir or run_dir(spark, "incremental-features")
     cars, rides, repairs = read_cars(spark, base_dir), read_rides(spark, base_dir), read_repairs(spark, base_dir)
-    while apply_pending_batches(spark, cars, rides, repairs, state_dir, batches_per_run):
+    sizes = batch_sizes(rides, repairs)
+    while apply_pending_batches(spark, cars, rides, repairs, state_dir, batches_per_run, sizes):
         pass
     return _typed_features(read_current_features(spark, state_dir))

@@ -1,9 +1,12 @@
 """The incremental feature tables lose neither cars nor late rides."""
 
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.plans.features import build_features
+from fleetlens.plans.features import build_features, feature_frame
 from fleetlens.plans.incremental import apply_pending_batches, read_current_features
 from fleetlens.session import read_if_there, run_dir
 from fleetlens.sources.tables import read_cars, read_repairs, read_rides
@@ -43,6 +46,35 @@ def test_one_batch_at_a_time(spark, raw):
     assert read_current_features(spark, state).count() == sum(c.count() for c in cars.values())
 
 
+def test_a_run_reads_the_rides_twice(spark, raw):
+    """Once to size the batches and once to store them."""
+    cars, rides, repairs = raw
+    state, read = run_dir(spark, "test-upsert"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    for runs, most in enumerate((100, None), 1):
+        assert apply_pending_batches(spark, cars, rides.mapInArrow(counted, rides.schema), repairs, state, most)
+        assert read.value == 2 * runs * rides.count()
+
+
+def test_odd_late_rides_count_as_in_a_rebuild(spark, raw):
+    cars, rides, repairs = raw
+    day = F.to_date("ingested_at")
+    early, late = rides.where(day < "2025-03-04"), rides.where(day == "2025-03-04")
+    changes = {"rating": F.lit(float("nan")), "distance": F.lit(None), "car_id": F.lit("in no car table, made up for this test")}
+    odd = [late.withColumn(c, v.cast(late.schema[c].dataType)) for c, v in changes.items()] + [late.withColumn("car_id", F.lit(None).cast("string"))]
+    after = reduce(DataFrame.unionByName, [early, late, late, *odd])
+    state = run_dir(spark, "test-upsert")
+    apply_pending_batches(spark, cars, early, repairs, state)
+    assert apply_pending_batches(spark, cars, after, repairs, state) == ["2025-03-04"]
+    whole = feature_frame(cars, after, repairs)
+    assert rows(read_current_features(spark, state).select(whole.columns)) == rows(whole)
+
+
 def test_a_failed_read_is_not_taken_for_a_missing_table(spark, tmp_path):
     assert read_if_there(spark, str(tmp_path / "none")) is None
     (tmp_path / "broken").mkdir()
