@@ -206,6 +206,19 @@ def test_ride_dates(spark):
     assert got[3:] == [None] * 8
 
 
+def test_a_ride_date_is_cast_once(spark):
+    """Its parts are not read one by one, since every ride passes through this."""
+    df = spark.createDataFrame([("2025-03-01 10:00:00",)], "t string").repartition(1).select(parse_ride_date(F.col("t")))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("cast(") == 1
+
+
+def test_impossible_times_do_not_parse(spark):
+    texts = ["2025-02-29", "2025-13-01", "2025-03-01 24:00:00", "2025-03-01 10:60:00", "2025-03-01 10:00:60", "31.04.2025 10:00", "01.03.2025 24:00", "2024-02-29", None]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    assert [r["t"] for r in df.where(parse_ride_date(F.col("t")).isNotNull()).collect()] == ["2024-02-29"]
+
+
 def test_python_predicate_equals_column_predicate(spark):
     df = spark.createDataFrame([("a", 10, 1.0, 100.0, 1.0), ("b", 60, 1.0, 10.0, 1.0)], RIDES)
     py = row_predicate_filter(df, lambda b: b["distance"] > b["ride_duration"] * 2, ["distance", "ride_duration"])
