incremental_feature_upsert: the ride store keeps all columns again

Symptom: with only the needed columns in the ride store, a task that writes it took more memory on large tables.
Evidence: over 23 million rides the largest such task used 302 MB, and 185 MB before the columns were cut, since more rows fit into a task.
Fix: all ride columns are stored again. The rides are still read fewer times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1021 -> 966 s, shuffle 3.85 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 2.87 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4574 -> 4341 s, shuffle 28.07 -> 29.47 GB, spill 0.00 -> 0.00 GB, read 34.50 -> 17.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 185 -> 235 MB; with hot keys, at 1 GB of input CPU 957 -> 914 s, shuffle 3.64 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 2.82 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -1,7 +1,7 @@
 """Keep the three car feature tables current from newly arrived rides and repairs.
 
 Rides arrive in daily batches (by load date), repairs in one batch. A run
-takes every batch not yet applied, appends the measures of its kept rides to a
+takes every batch not yet applied, appends its kept rides to a
 store partitioned by batch (repairs have a store of their own), recomputes the
 features of the cars those batches touched from the stores (exact medians need
 all of a car's values), and writes a new snapshot in which only those cars'
@@ -101,7 +101,7 @@ def apply_pending_batches(
     # The range of load times reaches the scan; the batch itself is computed from them.
     tagged = ride_batch(rides)
     wanted = tagged.filter((loaded >= F.lit(min(days)).cast("date")) & (loaded < F.date_add(F.lit(max(days)).cast("date"), 1))) if days else tagged.filter("false")
-    new_rides = ride_outlier_filter(wanted.filter(F.col("batch").isin(days))).select("car_id", *RIDE_SPEC, "batch")
+    new_rides = ride_outlier_filter(wanted.filter(F.col("batch").isin(days)))
     # One task writes a batch, or several if it is big.
     write_parquet(new_rides.hint("rebalance", "batch"), f"{state_dir}/ride_store", partition_by=["batch"])
     store = spark.read.schema(new_rides.schema).parquet(f"{state_dir}/ride_store")
